@@ -1,0 +1,19 @@
+"""DuckDB reference SQL for queries whose result SQL can state exactly.
+
+Each ``<query>.sql`` file in this folder computes the same result as the
+Spark job of that name, over views named like the input tables.  The tests
+compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Map of query name to DuckDB SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
