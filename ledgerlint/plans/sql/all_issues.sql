@@ -1,0 +1,115 @@
+WITH
+cw_edits AS (
+  SELECT DISTINCT seq, user_id, regexp_replace(coalesce(from_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS f, regexp_replace(coalesce(to_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t FROM unit_code_edits
+),
+cw AS (
+  SELECT user_id, f, arg_max(t, seq) AS t FROM cw_edits WHERE f <> '' AND t <> '' GROUP BY user_id, f
+),
+m AS (
+  SELECT submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS cons_unit, regexp_replace(coalesce(country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, company_name
+  FROM entity_master
+),
+ex_raw AS (
+  SELECT 'leases' AS dataset, submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS raw_code FROM lease_rows
+  UNION ALL SELECT 'employees', submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') FROM headcount_rows
+  UNION ALL SELECT 'production_sites', submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') FROM site_rows
+),
+ex AS (
+  SELECT x.dataset, x.submission_id, x.row_no, x.raw_code, coalesce(cw.t, x.raw_code) AS cons_unit,
+         cw.t IS NOT NULL AS remapped
+  FROM ex_raw x LEFT JOIN submissions s ON s.submission_id = x.submission_id
+  LEFT JOIN cw ON cw.user_id = s.user_id AND cw.f = x.raw_code
+),
+mk AS (
+  SELECT submission_id, cons_unit, count(*) AS master_rows, arg_min(country, row_no) AS master_country
+  FROM m GROUP BY submission_id, cons_unit
+),
+ek AS (SELECT DISTINCT dataset, submission_id, cons_unit FROM ex),
+r_cu AS (
+  SELECT m.submission_id, 'CU_001' AS rule_id, 'HIGH' AS severity, 'consolidation_units' AS dataset,
+         m.cons_unit, m.cons_unit AS record_id, m.country, m.row_no
+  FROM m JOIN mk USING (submission_id, cons_unit) WHERE mk.master_rows > 1
+),
+r_ds AS (
+  SELECT ek.submission_id, 'DS_001' AS rule_id, 'HIGH' AS severity, ek.dataset, ek.cons_unit,
+         ek.cons_unit AS record_id, '' AS country, CAST(NULL AS BIGINT) AS row_no
+  FROM ek WHERE NOT EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)
+),
+r_cov AS (
+  SELECT mk.submission_id, 'COV_001' AS rule_id, 'MEDIUM' AS severity, 'consolidation_units' AS dataset,
+         mk.cons_unit, mk.cons_unit AS record_id, mk.master_country AS country, CAST(NULL AS BIGINT) AS row_no
+  FROM mk WHERE NOT EXISTS (SELECT 1 FROM ek WHERE ek.submission_id = mk.submission_id AND ek.cons_unit = mk.cons_unit)
+),
+emp AS (
+  SELECT h.submission_id, h.row_no,
+         (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS fte_total
+  FROM headcount_rows h
+),
+r_emp AS (
+  SELECT e.submission_id, 'EMP_001' AS rule_id, 'LOW' AS severity, 'employees' AS dataset, x.cons_unit,
+         x.cons_unit AS record_id, '' AS country, e.row_no
+  FROM emp e JOIN ex x ON x.dataset = 'employees' AND x.submission_id = e.submission_id AND x.row_no = e.row_no
+  WHERE e.fte_total <= 0
+),
+r_lease AS (
+  SELECT l.submission_id, 'LEASE_001' AS rule_id, 'LOW' AS severity, 'leases' AS dataset, x.cons_unit,
+         regexp_replace(coalesce(l.contract_name, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS record_id, regexp_replace(coalesce(l.country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, l.row_no
+  FROM lease_rows l JOIN ex x ON x.dataset = 'leases' AND x.submission_id = l.submission_id AND x.row_no = l.row_no
+  WHERE regexp_replace(coalesce(l.facility_type, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = ''
+),
+r_site AS (
+  SELECT st.submission_id, 'SITE_001' AS rule_id, 'LOW' AS severity, 'production_sites' AS dataset, x.cons_unit,
+         'row_' || CAST(st.row_no AS VARCHAR) AS record_id, regexp_replace(coalesce(st.country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, st.row_no
+  FROM site_rows st JOIN ex x ON x.dataset = 'production_sites' AND x.submission_id = st.submission_id AND x.row_no = st.row_no
+  WHERE regexp_replace(coalesce(st.site_name, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = ''
+),
+issues AS (
+  SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY
+      CASE rule_id WHEN 'CU_001' THEN 0 WHEN 'DS_001' THEN 1 WHEN 'COV_001' THEN 2 WHEN 'EMP_001' THEN 3
+                   WHEN 'LEASE_001' THEN 4 ELSE 5 END,
+      CASE WHEN rule_id = 'DS_001' THEN CASE dataset WHEN 'leases' THEN 0 WHEN 'employees' THEN 1 ELSE 2 END ELSE 0 END,
+      CASE WHEN rule_id IN ('DS_001', 'COV_001') THEN cons_unit ELSE '' END,
+      row_no) AS issue_no
+  FROM (SELECT * FROM r_cu UNION ALL SELECT * FROM r_ds UNION ALL SELECT * FROM r_cov
+        UNION ALL SELECT * FROM r_emp UNION ALL SELECT * FROM r_lease UNION ALL SELECT * FROM r_site) u
+),
+cov AS (
+  SELECT s.submission_id, d.dataset,
+         (SELECT count(*) FROM mk WHERE mk.submission_id = s.submission_id) AS master_total,
+         (SELECT count(*) FROM ek WHERE ek.submission_id = s.submission_id AND ek.dataset = d.dataset
+              AND EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)) AS matched,
+         (SELECT count(*) FROM ek WHERE ek.submission_id = s.submission_id AND ek.dataset = d.dataset
+              AND NOT EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)) AS unknown
+  FROM submissions s CROSS JOIN (VALUES ('leases'), ('employees'), ('production_sites')) d(dataset)
+),
+score AS (
+  SELECT s.submission_id,
+         coalesce((SELECT sum(CASE upper(severity) WHEN 'HIGH' THEN 10.0 WHEN 'MEDIUM' THEN 5.0 WHEN 'LOW' THEN 1.0 ELSE 0.0 END)
+                   FROM issues i WHERE i.submission_id = s.submission_id), 0.0) AS issue_points,
+         (SELECT sum(10.0 * (1.0 - matched / greatest(master_total, 1))) FROM cov c WHERE c.submission_id = s.submission_id) AS coverage_points,
+         (SELECT count(*) FROM mk WHERE mk.submission_id = s.submission_id) AS master_units,
+         (SELECT count(*) FROM issues i WHERE i.submission_id = s.submission_id) AS issues_count
+  FROM submissions s
+)
+SELECT submission_id, issue_no, severity, rule_id,
+  CASE rule_id WHEN 'CU_001' THEN 'Duplicate unit code in the master'
+               WHEN 'DS_001' THEN 'Unit code missing from the master'
+               WHEN 'COV_001' THEN 'Master unit without operational data'
+               WHEN 'EMP_001' THEN 'Employee row with no positive FTE'
+               WHEN 'LEASE_001' THEN 'Lease without facility type'
+               ELSE 'Production site without a name' END AS title,
+  cons_unit, dataset, record_id, country,
+  CASE rule_id WHEN 'CU_001' THEN 'Unit code ''' || cons_unit || ''' occurs on more than one master row.'
+               WHEN 'DS_001' THEN 'Unit code ''' || cons_unit || ''' is used in ' || dataset || ' but missing from the master.'
+               WHEN 'COV_001' THEN 'Master unit ''' || cons_unit || ''' has no rows in leases, employees or production sites.'
+               WHEN 'EMP_001' THEN 'Employee row of unit ''' || cons_unit || ''' has a total FTE of zero or less.'
+               WHEN 'LEASE_001' THEN 'Lease of unit ''' || cons_unit || ''' has no facility type.'
+               ELSE 'Production site of unit ''' || cons_unit || ''' has no site name.' END AS details,
+  CASE rule_id WHEN 'CU_001' THEN 'Remove the duplicate master rows or explain why the code repeats.'
+               WHEN 'DS_001' THEN 'Correct the code in the extract, add a crosswalk entry, or add the unit to the master.'
+               WHEN 'COV_001' THEN 'Confirm whether the unit is dormant or a holding; otherwise find the missing extract rows.'
+               WHEN 'EMP_001' THEN 'Recheck the HR extract: drop empty rows or supply the FTE split.'
+               WHEN 'LEASE_001' THEN 'Classify the facility (office, warehouse, production, ...) in the extract or the mapping.'
+               ELSE 'Supply the site name in the source extract.' END AS suggested_action,
+  row_no
+FROM issues
