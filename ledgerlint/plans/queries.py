@@ -247,3 +247,183 @@ def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     check = _ws(spark, tables_dir).check
     return reports.approx_distinct_units(check.remap_pairs, check.submissions)
 
+
+
+# ---- stored runs -------------------------------------------------------------------
+def check_submissions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check every submission and store its run; returns the stored run headers."""
+    from ledgerlint.plans.store import open_store
+    store = open_store(spark, tables_dir, store_dir)
+    store.save(_ws(spark, tables_dir))
+    return store.headers()
+
+
+def save_runs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store every run (snapshots, issues, header); returns rows per snapshot."""
+    from ledgerlint.plans.store import open_store
+    store = open_store(spark, tables_dir, store_dir)
+    store.save(_ws(spark, tables_dir))
+    return store.snapshot_counts()
+
+
+def resume_checks_after_stop(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check only submissions without a stored header; returns all headers."""
+    from ledgerlint.plans.store import ensure_saved
+    return ensure_saved(spark, tables_dir, store_dir).headers()
+
+
+def load_run_snapshot(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                      table_name: str = "coverage_matrix", store_dir: str | None = None) -> DataFrame:
+    """Rows of one stored table of one run (default: the newest run's
+    coverage matrix).  Unknown runs or tables give an empty result."""
+    from ledgerlint.plans.store import ensure_saved
+    store = ensure_saved(spark, tables_dir, store_dir)
+    empty_cols = _ws(spark, tables_dir).check.coverage_matrix.limit(0)
+    snap = store.snapshot(table_name)
+    if snap is None:
+        return empty_cols
+    runs = store.headers().where(~F.col("blocked"))
+    if run_id is None:
+        target = runs.agg(F.max("submission_id").alias("submission_id"))
+    else:
+        target = runs.where(F.col("submission_id") == F.lit(run_id)).select("submission_id")
+    cols = [c for c in empty_cols.columns] if table_name == "coverage_matrix" else snap.columns
+    return snap.join(target, "submission_id", "left_semi").select(*cols)
+
+
+def snapshot_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.sources.snapshots import master_records
+    ws = _ws(spark, tables_dir)
+    return master_records(ws.check.master.join(ws.run_ids, "submission_id", "left_semi"))
+
+
+def snapshot_from_json(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the JSON records of every run's master rows and restore them."""
+    from ledgerlint.plans.store import open_store
+    from ledgerlint.sources.snapshots import read_master_records, write_records
+    ws = _ws(spark, tables_dir)
+    records = snapshot_to_json(spark, tables_dir)
+    path = open_store(spark, tables_dir, store_dir).path("json_snapshots", "consolidation_units")
+    write_records(records, path)
+    return read_master_records(spark, path)
+
+
+# ---- run comparison and history ---------------------------------------------------
+def baseline_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import baseline_pairs
+    return baseline_pairs(_ws(spark, tables_dir).run_ids)
+
+
+def compare_runs_with_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import baseline_pairs, diff_matrices
+    ws = _ws(spark, tables_dir)
+    pairs = baseline_pairs(ws.run_ids)
+    matrix = ws.check.coverage_matrix.join(ws.run_ids, "submission_id", "left_semi")
+    return diff_matrices(pairs, matrix, "baseline_submission_id")
+
+
+def diff_with_previous_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import diff_matrices, previous_pairs, sequence_runs
+    ws = _ws(spark, tables_dir)
+    pairs = previous_pairs(sequence_runs(ws.run_ids))
+    matrix = ws.check.coverage_matrix.join(ws.run_ids, "submission_id", "left_semi")
+    return diff_matrices(pairs, matrix, "previous_submission_id")
+
+
+def units_added_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import previous_pairs, sequence_runs, units_added_removed as added
+    ws = _ws(spark, tables_dir)
+    pairs = previous_pairs(sequence_runs(ws.run_ids)).select("submission_id", "previous_submission_id")
+    return added(pairs, ws.check.master, "previous_submission_id")
+
+
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.history import run_history as history
+    return history(_ws(spark, tables_dir).runs)
+
+
+def latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.history import latest_run as latest
+    return latest(_ws(spark, tables_dir).run_ids)
+
+
+def coverage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import sequence_runs
+    from ledgerlint.operators.history import coverage_trend as trend
+    ws = _ws(spark, tables_dir)
+    seq = sequence_runs(ws.runs.select("user_id", "submission_id", "risk_score"))
+    return trend(seq, ws.check.extract_coverage)
+
+
+def persistent_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.compare import sequence_runs
+    from ledgerlint.operators.history import persistent_issues as persistent
+    ws = _ws(spark, tables_dir)
+    return persistent(sequence_runs(ws.run_ids), ws.run_issues)
+
+
+def unit_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.history import latest_run as latest, unit_presence_history as presence
+    ws = _ws(spark, tables_dir)
+    return presence(ws.run_ids, ws.check.master, latest(ws.run_ids))
+
+
+def stale_crosswalk_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.history import latest_run as latest, stale_crosswalk_entries as stale
+    ws = _ws(spark, tables_dir)
+    return stale(ws.check.crosswalk, ws.check.remap_pairs, ws.tables.submissions, latest(ws.run_ids),
+                 ws.check.master)
+
+
+# ---- issue review -------------------------------------------------------------------
+def _review(spark: SparkSession, tables_dir: str):
+    from ledgerlint.operators import review as rv
+    ws = _ws(spark, tables_dir)
+    classified = rv.classify_actions(rv.distinct_actions(ws.tables.issue_actions))
+    return ws, rv, classified
+
+
+def review_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    return rv.review_issues(ws.run_issues, rv.reference_state(classified))
+
+
+def run_issue_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    issues = ws.run_issues
+    reviewed = rv.review_issues(issues, rv.reference_state(classified)).select(
+        "submission_id", "issue_no", "status", "owner")
+    counts = issues.groupBy("submission_id").agg(F.max("issue_no").alias("_n"))
+    return (issues.join(counts, "submission_id").join(reviewed, ["submission_id", "issue_no"])
+            .select("submission_id", (F.col("_n") - F.col("issue_no") + 1).alias("list_pos"), "issue_no",
+                    "severity", "rule_id", "title", "cons_unit", "dataset", "status", "owner"))
+
+
+def issue_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    out = rv.status_updates(classified, rv.issues_per_reference(ws.run_issues))
+    return out.select("action_id", "submission_id", "rule_id", "dataset", "record_id", "status",
+                      "issues_affected", "outcome")
+
+
+def append_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    out = rv.comment_outcomes(classified, rv.issues_per_reference(ws.run_issues))
+    return out.select("action_id", "submission_id", "user_id", "comment", "accepted", "reason")
+
+
+def issue_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    return rv.comment_threads(rv.comment_outcomes(classified, rv.issues_per_reference(ws.run_issues)))
+
+
+def issue_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    updates = rv.status_updates(classified, rv.issues_per_reference(ws.run_issues))
+    return rv.resolution_times(updates, ws.tables.submissions)
+
+
+def owner_open_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws, rv, classified = _review(spark, tables_dir)
+    reviewed = rv.review_issues(ws.run_issues, rv.reference_state(classified))
+    return rv.owner_workload(reviewed, ws.run_issues)
