@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 STRIP_CLASS = (r"[\t\n\u000B\f\r\u001C-\u0020\u0085\u00A0\u1680\u2000-\u200A"
                r"\u2028\u2029\u202F\u205F\u3000]")
 _EDGE_SPACE = f"^{STRIP_CLASS}+|{STRIP_CLASS}+$"
+# The same characters as a plain set for Spark's btrim (no regex engine).
+STRIP_CHARS = ("\t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 # Unicode White_Space code points alone, removed anywhere when folding keys.
 _WHITE_SPACE = (r"[\t\n\u000B\f\r\u0020\u0085\u00A0\u1680\u2000-\u200A"
                 r"\u2028\u2029\u202F\u205F\u3000]+")
@@ -31,12 +35,12 @@ def _col(c) -> Column:
 def strip_text(c) -> Column:
     """Trimmed text of a cell: null becomes '', Unicode white space is removed
     from both ends; case and inner text stay.  Idempotent."""
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), _EDGE_SPACE, "")
+    return F.btrim(F.coalesce(_col(c), F.lit("")), F.lit(STRIP_CHARS))
 
 
 def strip_keep_null(c) -> Column:
     """Like :func:`strip_text` but a null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(STRIP_CHARS))
 
 
 def is_blank(c) -> Column:

@@ -10,6 +10,7 @@ numbers rows locally, and adds per-partition offsets computed from a tiny
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,15 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list, name:
     order = [_as_col(c) for c in order_cols]
     keys = [F.col(g) for g in group_cols] + order
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = (df.repartitionByRange(n, *keys)
+    # Range partitioning samples its input before shuffling it; keep the
+    # input so it is computed once (lost blocks are recomputed from lineage).
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = (source.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    source.unpersist()
     blocks = (tagged.groupBy(*group_cols, "_part")
               .agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows")))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -123,18 +123,23 @@ def issue_sort_columns() -> list:
     return [rule_rank, ds_rank, F.when(keyed, F.col("cons_unit")).otherwise(F.lit("")), F.col("row_no")]
 
 
-def all_issues(rule_outputs: list[DataFrame]) -> DataFrame:
-    """Union the rule outputs, add fixed texts and number each submission's
-    issues from 1 in emission order (balanced even for a huge submission)."""
+def issue_union(rule_outputs: list[DataFrame]) -> DataFrame:
+    """Union of the rule outputs in the shared issue layout, unnumbered
+    (enough for counts, summaries and scores)."""
     union = rule_outputs[0]
     for df in rule_outputs[1:]:
         union = union.unionByName(df)
-    title, action = _rule_texts()
-    union = union.withColumns({
+    return union.withColumns({
         "cons_unit": F.coalesce("cons_unit", F.lit("")),
         "record_id": F.coalesce("record_id", F.lit("")),
         "country": F.coalesce("country", F.lit("")),
     })
+
+
+def all_issues(union: DataFrame) -> DataFrame:
+    """Add fixed texts and number each submission's issues from 1 in
+    emission order (balanced even for a huge submission)."""
+    title, action = _rule_texts()
     numbered = number_within(union, ["submission_id"], issue_sort_columns(), "issue_no")
     return numbered.select(
         "submission_id", "issue_no", "severity", "rule_id", title.alias("title"), "cons_unit", "dataset",

@@ -139,17 +139,22 @@ class ReconciliationCheck:
         raise KeyError(rule_id)
 
     @cached_property
-    def all_issues(self) -> DataFrame:
+    def issue_union(self) -> DataFrame:
+        """Findings of the six rules in the shared issue layout, unnumbered."""
         outs = [self.rule(r) for r in ("CU_001", "DS_001", "COV_001", "EMP_001", "LEASE_001", "SITE_001")]
-        return rules.all_issues(outs)
+        return rules.issue_union(outs)
+
+    @cached_property
+    def all_issues(self) -> DataFrame:
+        return rules.all_issues(self.issue_union)
 
     @cached_property
     def issue_summary(self) -> DataFrame:
-        return cov.issue_summary(self.all_issues)
+        return cov.issue_summary(self.issue_union)
 
     @cached_property
     def issue_counts(self) -> DataFrame:
-        return cov.issue_counts(self.all_issues)
+        return cov.issue_counts(self.issue_union)
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -52,11 +52,9 @@ class RunStore:
         return _exists(self.spark, self.path(*parts))
 
     def _write(self, df: DataFrame, *parts: str) -> None:
-        # Range-partition on (run, order) so a huge run is written by many
-        # tasks and small runs share files.
-        order = [c for c in ("row_no", "issue_no", "dataset", "severity") if c in df.columns]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        (df.repartitionByRange(n, "submission_id", *order)
+        # Rebalance by run: few files per run, and adaptive execution splits
+        # a huge run over several tasks instead of one.
+        (df.hint("rebalance", "submission_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("submission_id").parquet(self.path(*parts)))
 
