@@ -427,3 +427,30 @@ def owner_open_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws, rv, classified = _review(spark, tables_dir)
     reviewed = rv.review_issues(ws.run_issues, rv.reference_state(classified))
     return rv.owner_workload(reviewed, ws.run_issues)
+
+
+# ---- streams ------------------------------------------------------------------------
+def _state_dir(spark: SparkSession, tables_dir: str, store_dir: str | None) -> str:
+    from ledgerlint.session import default_store
+    return store_dir or default_store(spark, tables_dir)
+
+
+def stream_issue_actions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    from ledgerlint.streaming.jobs import run_issue_action_stream
+    return run_issue_action_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/streams")
+
+
+def stream_crosswalk_edits(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    from ledgerlint.streaming.jobs import run_crosswalk_stream
+    return run_crosswalk_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/streams")
+
+
+def stream_daily_action_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    from ledgerlint.streaming.jobs import run_daily_action_counts
+    return run_daily_action_counts(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/streams")
+
+
+def stream_submission_checks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check submissions from a stream into a run store of its own."""
+    from ledgerlint.streaming.jobs import run_submission_stream
+    return run_submission_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/stream_runs")

@@ -18,10 +18,12 @@ HEADER_COLUMNS = ["submission_id", "user_id", "uploaded_at", "reporting_date", "
 class Workspace:
     """Entry point to every plan over one folder of submission tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, scope: DataFrame | None = None):
+        """``scope``: optional DataFrame of submission_id values to restrict
+        every submission table to (user-owned edit tables stay whole)."""
         self.spark = spark
         self.tables_dir = tables_dir
-        self.tables = SubmissionTables(spark, tables_dir)
+        self.tables = SubmissionTables(spark, tables_dir, scope)
         self.check = ReconciliationCheck(self.tables)
         self.mapping = MappingPlan(self.tables)
 

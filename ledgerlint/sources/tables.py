@@ -27,11 +27,19 @@ class SubmissionTables:
 
     spark: SparkSession
     base_dir: str
+    scope: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
+    # Tables owned by users rather than submissions; never narrowed by scope.
+    USER_TABLES = ("unit_code_edits", "template_edits")
+
     def table(self, name: str) -> DataFrame:
+        """The table, narrowed to the submissions in ``scope`` if one is set."""
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            df = read_table(self.spark, self.base_dir, name)
+            if self.scope is not None and name not in self.USER_TABLES:
+                df = df.join(self.scope.select("submission_id"), "submission_id", "left_semi")
+            self._cache[name] = df
         return self._cache[name]
 
     @property
