@@ -454,3 +454,22 @@ def stream_submission_checks(spark: SparkSession, tables_dir: str, store_dir: st
     """Check submissions from a stream into a run store of its own."""
     from ledgerlint.streaming.jobs import run_submission_stream
     return run_submission_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/stream_runs")
+
+
+# ---- crosswalk graphs ---------------------------------------------------------------
+def crosswalk_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.graph import resolve_chains
+    return resolve_chains(fold_crosswalk(SubmissionTables(spark, tables_dir).unit_code_edits))
+
+
+def unit_code_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.graph import alias_groups
+    return alias_groups(fold_crosswalk(SubmissionTables(spark, tables_dir).unit_code_edits))
+
+
+def nearest_master_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.similarity import nearest_codes
+    check = _ws(spark, tables_dir).check
+    unknown = (check.rule("DS_001").where(F.col("cons_unit") != "")
+               .select("submission_id", "dataset", F.col("cons_unit").alias("unknown_code")))
+    return nearest_codes(unknown, check.master.select("submission_id", "cons_unit"))
