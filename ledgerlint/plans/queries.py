@@ -473,3 +473,21 @@ def nearest_master_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = (check.rule("DS_001").where(F.col("cons_unit") != "")
                .select("submission_id", "dataset", F.col("cons_unit").alias("unknown_code")))
     return nearest_codes(unknown, check.master.select("submission_id", "cons_unit"))
+
+
+def _lease_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlint.operators.classify import facility_label
+    check = _ws(spark, tables_dir).check
+    leases = check.translate(check.leases, LEASES)
+    owners = check.submissions.select("submission_id", "user_id")
+    return leases.join(owners, "submission_id").select(
+        "submission_id", "row_no", "user_id", "cons_unit", facility_label().alias("label"))
+
+
+def facility_type_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggest a facility type for every lease without one, learned from the
+    labelled leases of the same unit."""
+    from ledgerlint.operators.classify import predict_facility, train_facility_model
+    rows = _lease_labels(spark, tables_dir)
+    model = train_facility_model(rows.where(F.col("label") != ""))
+    return predict_facility(model, rows.where(F.col("label") == ""))
