@@ -103,12 +103,17 @@ def run_crosswalk_stream(spark: SparkSession, tables_dir: str, state_dir: str,
     return _read_or_empty(spark, table, CROSSWALK_SCHEMA)
 
 
+def utc_day(col: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_action_counts(actions: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Distinct actions per (UTC day, kind, status), accepting late rows up
     to ``lateness`` behind the latest time seen."""
     return (actions.withWatermark("acted_at", lateness)
             .dropDuplicates(["action_id", "acted_at"])
-            .groupBy(F.to_date("acted_at").alias("day"), "kind", "status")
+            .groupBy(utc_day("acted_at").alias("day"), "kind", "status")
             .agg(F.count(F.lit(1)).alias("actions")))
 
 
