@@ -43,6 +43,15 @@ def upsert_crosswalk(edits: DataFrame) -> DataFrame:
             .select("user_id", "from_cons_unit", "w.to_cons_unit", "w.note", "w.seq", "w.created_at"))
 
 
+def current_targets(edits: DataFrame) -> DataFrame:
+    """(user_id, from_cons_unit, to_cons_unit) of the current crosswalk only;
+    reads just the code columns, which is all that code translation needs."""
+    t = edits.select("seq", "user_id", strip_text("from_cons_unit").alias("from_cons_unit"),
+                     strip_text("to_cons_unit").alias("to_cons_unit"))
+    t = t.where((F.col("from_cons_unit") != "") & (F.col("to_cons_unit") != ""))
+    return t.groupBy("user_id", "from_cons_unit").agg(F.max_by("to_cons_unit", "seq").alias("to_cons_unit"))
+
+
 def remap_codes(pairs: DataFrame, submissions: DataFrame, crosswalk: DataFrame,
                 code_col: str = "raw_code") -> DataFrame:
     """Translate ``code_col`` of (submission_id, code) rows through the

@@ -24,7 +24,7 @@ from ledgerlint.contracts import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.operators import coverage as cov
 from ledgerlint.operators import rules
-from ledgerlint.operators.crosswalk import remap_codes, upsert_crosswalk
+from ledgerlint.operators.crosswalk import current_targets, remap_codes, upsert_crosswalk
 from ledgerlint.operators.normalize import (normalize_headcount, normalize_leases, normalize_master,
                                             normalize_sites)
 from ledgerlint.sources.tables import SubmissionTables
@@ -79,7 +79,7 @@ class ReconciliationCheck:
         translated ``cons_unit``."""
         pairs = (self.extract_codes.groupBy("dataset", "submission_id", "raw_code")
                  .agg(F.count(F.lit(1)).alias("rows")))
-        return remap_codes(pairs, self.submissions, self.crosswalk)
+        return remap_codes(pairs, self.submissions, current_targets(self.tables.unit_code_edits))
 
     def translate(self, rows: DataFrame, dataset: str) -> DataFrame:
         """Replace ``cons_unit`` of canonical extract rows by its translation."""
