@@ -251,10 +251,12 @@ def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- stored runs -------------------------------------------------------------------
 def check_submissions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Check every submission and store its run; returns the stored run headers."""
-    from ledgerlint.plans.store import open_store
-    store = open_store(spark, tables_dir, store_dir)
-    store.save(_ws(spark, tables_dir))
+    """Check every submission and store its issues (status OPEN, no owner),
+    coverage matrix, issue summary and run header; returns the stored headers.
+    Checks keep their own store, apart from fully saved runs."""
+    from ledgerlint.plans.store import CHECK_TABLES, RunStore
+    store = RunStore(spark, _state_dir(spark, tables_dir, store_dir) + "/checks")
+    store.save(_ws(spark, tables_dir), tables=CHECK_TABLES)
     return store.headers()
 
 

@@ -4,8 +4,7 @@ Layout under ``store_dir`` (Parquet, each table partitioned by run id):
 
 * ``snapshots/<table_name>/submission_id=<run>/`` for the seven snapshots
   (consolidation_units, leases, employees, production_sites,
-  coverage_matrix, issues, summary);
-* ``run_issues/submission_id=<run>/``: the issues with review status;
+  coverage_matrix, issues, summary); the issues carry their review status;
 * ``run_headers/submission_id=<run>/``: one header per checked submission.
 
 Writes use dynamic partition overwrite, so saving a run again replaces its
@@ -29,6 +28,8 @@ from ledgerlint.session import default_store
 
 SNAPSHOT_TABLES = ["consolidation_units", "leases", "employees", "production_sites", "coverage_matrix",
                    "issues", "summary"]
+# What a check writes when the mapped inputs are not kept.
+CHECK_TABLES = ["coverage_matrix", "issues", "summary"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -52,9 +53,12 @@ class RunStore:
         return _exists(self.spark, self.path(*parts))
 
     def _write(self, df: DataFrame, *parts: str) -> None:
-        # Rebalance by run: few files per run, and adaptive execution splits
-        # a huge run over several tasks instead of one.
-        (df.hint("rebalance", "submission_id")
+        # Range-partition on (run, row order): each task writes a contiguous
+        # range of runs (about one file per run), and a huge run is split
+        # over several tasks instead of landing in one.
+        order = [c for c in ("row_no", "issue_no", "dataset", "severity") if c in df.columns]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        (df.repartitionByRange(n, "submission_id", *order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("submission_id").parquet(self.path(*parts)))
 
@@ -72,36 +76,35 @@ class RunStore:
         return df.withColumn("submission_id", F.col("submission_id").cast("bigint"))
 
     def run_issues(self) -> DataFrame | None:
-        if not self.has("run_issues"):
-            return None
-        df = self.spark.read.parquet(self.path("run_issues"))
-        return df.withColumn("submission_id", F.col("submission_id").cast("bigint"))
+        """Stored issues of every run with their review status and owner."""
+        return self.snapshot("issues")
 
     # ---- writes -----------------------------------------------------------------
-    def save(self, ws: Workspace, only_missing: bool = False) -> int:
+    def save(self, ws: Workspace, only_missing: bool = False, tables: list[str] | None = None) -> int:
         """Check and store every submission (or only those without a header).
 
-        Returns the number of headers written."""
+        ``tables`` limits which snapshots are written (default: all seven);
+        the issues snapshot carries each issue's review status (OPEN) and
+        owner (none).  Returns the number of headers written."""
+        names = tables or SNAPSHOT_TABLES
+        # Shared intermediates of every snapshot, kept across the writes;
+        # lost blocks are recomputed from lineage.
+        cached = [ws.check.presence.persist(StorageLevel.MEMORY_AND_DISK),
+                  ws.check.remap_pairs.persist(StorageLevel.MEMORY_AND_DISK)]
         headers = ws.run_headers
         if only_missing and self.has("run_headers"):
             # Checkpointed so the plan that writes run_headers does not read it.
             done = self.headers().select("submission_id").checkpoint(eager=True)
             headers = headers.join(done, "submission_id", "left_anti")
         headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
-        pending = headers.count()
-        if pending == 0:
-            headers.unpersist()
-            return 0
-        runs = headers.where(~F.col("blocked")).select("submission_id")
-        snaps = SnapshotPlan(ws)
-        cached = [ws.check.presence.persist(StorageLevel.MEMORY_AND_DISK),
-                  ws.check.remap_pairs.persist(StorageLevel.MEMORY_AND_DISK)]
         try:
-            for name in SNAPSHOT_TABLES:
+            pending = headers.count()
+            if pending == 0:
+                return 0
+            runs = headers.where(~F.col("blocked")).select("submission_id")
+            snaps = SnapshotPlan(ws)
+            for name in names:
                 self._write(snaps.table(name).join(runs, "submission_id", "left_semi"), "snapshots", name)
-            issues = (ws.check.all_issues.join(runs, "submission_id", "left_semi")
-                      .withColumns({"status": F.lit("OPEN"), "owner": F.lit(None).cast("string")}))
-            self._write(issues, "run_issues")
             self._write(headers, "run_headers")
         finally:
             for df in cached:
@@ -155,7 +158,8 @@ class SnapshotPlan:
         if name == "coverage_matrix":
             return self.ws.check.coverage_matrix
         if name == "issues":
-            return self.ws.check.all_issues
+            return self.ws.check.all_issues.withColumns(
+                {"status": F.lit("OPEN"), "owner": F.lit(None).cast("string")})
         if name == "summary":
             return self.ws.check.issue_summary
         raise KeyError(name)
