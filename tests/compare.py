@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
     try:
