@@ -1,0 +1,241 @@
+WITH
+cw_edits AS (
+  SELECT DISTINCT seq, user_id, regexp_replace(coalesce(from_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS f, regexp_replace(coalesce(to_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t FROM unit_code_edits
+),
+cw AS (
+  SELECT user_id, f, arg_max(t, seq) AS t FROM cw_edits WHERE f <> '' AND t <> '' GROUP BY user_id, f
+),
+m AS (
+  SELECT submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS cons_unit, regexp_replace(coalesce(country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, company_name
+  FROM entity_master
+),
+ex_raw AS (
+  SELECT 'leases' AS dataset, submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS raw_code FROM lease_rows
+  UNION ALL SELECT 'employees', submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') FROM headcount_rows
+  UNION ALL SELECT 'production_sites', submission_id, row_no, regexp_replace(coalesce(cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') FROM site_rows
+),
+ex AS (
+  SELECT x.dataset, x.submission_id, x.row_no, x.raw_code, coalesce(cw.t, x.raw_code) AS cons_unit,
+         cw.t IS NOT NULL AS remapped
+  FROM ex_raw x LEFT JOIN submissions s ON s.submission_id = x.submission_id
+  LEFT JOIN cw ON cw.user_id = s.user_id AND cw.f = x.raw_code
+),
+mk AS (
+  SELECT submission_id, cons_unit, count(*) AS master_rows, arg_min(country, row_no) AS master_country
+  FROM m GROUP BY submission_id, cons_unit
+),
+ek AS (SELECT DISTINCT dataset, submission_id, cons_unit FROM ex),
+r_cu AS (
+  SELECT m.submission_id, 'CU_001' AS rule_id, 'HIGH' AS severity, 'consolidation_units' AS dataset,
+         m.cons_unit, m.cons_unit AS record_id, m.country, m.row_no
+  FROM m JOIN mk USING (submission_id, cons_unit) WHERE mk.master_rows > 1
+),
+r_ds AS (
+  SELECT ek.submission_id, 'DS_001' AS rule_id, 'HIGH' AS severity, ek.dataset, ek.cons_unit,
+         ek.cons_unit AS record_id, '' AS country, CAST(NULL AS BIGINT) AS row_no
+  FROM ek WHERE NOT EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)
+),
+r_cov AS (
+  SELECT mk.submission_id, 'COV_001' AS rule_id, 'MEDIUM' AS severity, 'consolidation_units' AS dataset,
+         mk.cons_unit, mk.cons_unit AS record_id, mk.master_country AS country, CAST(NULL AS BIGINT) AS row_no
+  FROM mk WHERE NOT EXISTS (SELECT 1 FROM ek WHERE ek.submission_id = mk.submission_id AND ek.cons_unit = mk.cons_unit)
+),
+emp AS (
+  SELECT h.submission_id, h.row_no,
+         (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) + (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS fte_total
+  FROM headcount_rows h
+),
+r_emp AS (
+  SELECT e.submission_id, 'EMP_001' AS rule_id, 'LOW' AS severity, 'employees' AS dataset, x.cons_unit,
+         x.cons_unit AS record_id, '' AS country, e.row_no
+  FROM emp e JOIN ex x ON x.dataset = 'employees' AND x.submission_id = e.submission_id AND x.row_no = e.row_no
+  WHERE e.fte_total <= 0
+),
+r_lease AS (
+  SELECT l.submission_id, 'LEASE_001' AS rule_id, 'LOW' AS severity, 'leases' AS dataset, x.cons_unit,
+         regexp_replace(coalesce(l.contract_name, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS record_id, regexp_replace(coalesce(l.country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, l.row_no
+  FROM lease_rows l JOIN ex x ON x.dataset = 'leases' AND x.submission_id = l.submission_id AND x.row_no = l.row_no
+  WHERE regexp_replace(coalesce(l.facility_type, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = ''
+),
+r_site AS (
+  SELECT st.submission_id, 'SITE_001' AS rule_id, 'LOW' AS severity, 'production_sites' AS dataset, x.cons_unit,
+         'row_' || CAST(st.row_no AS VARCHAR) AS record_id, regexp_replace(coalesce(st.country, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS country, st.row_no
+  FROM site_rows st JOIN ex x ON x.dataset = 'production_sites' AND x.submission_id = st.submission_id AND x.row_no = st.row_no
+  WHERE regexp_replace(coalesce(st.site_name, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = ''
+),
+issues AS (
+  SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY
+      CASE rule_id WHEN 'CU_001' THEN 0 WHEN 'DS_001' THEN 1 WHEN 'COV_001' THEN 2 WHEN 'EMP_001' THEN 3
+                   WHEN 'LEASE_001' THEN 4 ELSE 5 END,
+      CASE WHEN rule_id = 'DS_001' THEN CASE dataset WHEN 'leases' THEN 0 WHEN 'employees' THEN 1 ELSE 2 END ELSE 0 END,
+      CASE WHEN rule_id IN ('DS_001', 'COV_001') THEN cons_unit ELSE '' END,
+      row_no) AS issue_no
+  FROM (SELECT * FROM r_cu UNION ALL SELECT * FROM r_ds UNION ALL SELECT * FROM r_cov
+        UNION ALL SELECT * FROM r_emp UNION ALL SELECT * FROM r_lease UNION ALL SELECT * FROM r_site) u
+),
+cov AS (
+  SELECT s.submission_id, d.dataset,
+         (SELECT count(*) FROM mk WHERE mk.submission_id = s.submission_id) AS master_total,
+         (SELECT count(*) FROM ek WHERE ek.submission_id = s.submission_id AND ek.dataset = d.dataset
+              AND EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)) AS matched,
+         (SELECT count(*) FROM ek WHERE ek.submission_id = s.submission_id AND ek.dataset = d.dataset
+              AND NOT EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = ek.submission_id AND mk.cons_unit = ek.cons_unit)) AS unknown
+  FROM submissions s CROSS JOIN (VALUES ('leases'), ('employees'), ('production_sites')) d(dataset)
+),
+score AS (
+  SELECT s.submission_id,
+         coalesce((SELECT sum(CASE upper(severity) WHEN 'HIGH' THEN 10.0 WHEN 'MEDIUM' THEN 5.0 WHEN 'LOW' THEN 1.0 ELSE 0.0 END)
+                   FROM issues i WHERE i.submission_id = s.submission_id), 0.0) AS issue_points,
+         (SELECT sum(10.0 * (1.0 - matched / greatest(master_total, 1))) FROM cov c WHERE c.submission_id = s.submission_id) AS coverage_points,
+         (SELECT count(*) FROM mk WHERE mk.submission_id = s.submission_id) AS master_units,
+         (SELECT count(*) FROM issues i WHERE i.submission_id = s.submission_id) AS issues_count
+  FROM submissions s
+),
+hdr AS (SELECT submission_id, sheet_pos, col_pos, sheet_name, regexp_replace(coalesce(header, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS header FROM sheet_headers),
+sheets AS (SELECT DISTINCT submission_id, sheet_pos, sheet_name FROM sheet_headers),
+bound AS (
+  SELECT submission_id, dataset, sheet_pos, sheet_name FROM (
+    SELECT submission_id, sheet_name AS dataset, 0 AS prio, sheet_pos, sheet_name FROM sheets
+    WHERE sheet_name IN ('consolidation_units', 'leases', 'employees', 'production_sites')
+    UNION ALL
+    SELECT submission_id, 'consolidation_units', 1, sheet_pos, sheet_name FROM sheets WHERE sheet_pos = 0) x
+  QUALIFY row_number() OVER (PARTITION BY submission_id, dataset ORDER BY prio, sheet_pos, sheet_name) = 1
+),
+bh AS (SELECT h.submission_id, h.sheet_pos, h.col_pos, h.header, b.dataset FROM hdr h JOIN bound b USING (submission_id, sheet_pos)),
+cands(dataset, field, cand_rank, cand) AS (VALUES ('consolidation_units', 'cons_unit', 0, 'consunit'), ('consolidation_units', 'cons_unit', 1, 'consolidationunit'), ('consolidation_units', 'cons_unit', 2, 'consolidationunits'), ('consolidation_units', 'cons_unit', 3, 'consunitcode'), ('consolidation_units', 'cons_unit', 4, 'unitcode'), ('consolidation_units', 'cons_unit', 5, 'consolidationunitcode'), ('consolidation_units', 'country', 0, 'country'), ('consolidation_units', 'company_name', 0, 'companyname'), ('consolidation_units', 'company_name', 1, 'company'), ('consolidation_units', 'company_name', 2, 'legalentity'), ('consolidation_units', 'company_name', 3, 'legalentityname'), ('consolidation_units', 'company_name', 4, 'entityname'), ('consolidation_units', 'cons_unit_name', 0, 'consunitname'), ('consolidation_units', 'cons_unit_name', 1, 'unitname'), ('consolidation_units', 'cons_unit_name', 2, 'consolidationunitname'), ('leases', 'cons_unit', 0, 'consunit'), ('leases', 'cons_unit', 1, 'consolidationunit'), ('leases', 'cons_unit', 2, 'consolidationunits'), ('leases', 'cons_unit', 3, 'consunitcode'), ('leases', 'cons_unit', 4, 'unitcode'), ('leases', 'cons_unit', 5, 'consolidationunitcode'), ('leases', 'country', 0, 'country'), ('leases', 'company_code', 0, 'companycode'), ('leases', 'company_code', 1, 'entitycode'), ('leases', 'company_code', 2, 'code'), ('leases', 'contract_name', 0, 'contractname'), ('leases', 'contract_name', 1, 'contract'), ('leases', 'contract_name', 2, 'leasecontract'), ('leases', 'contract_name', 3, 'leasecontractname'), ('leases', 'start_date', 0, 'startdate'), ('leases', 'start_date', 1, 'leasestart'), ('leases', 'start_date', 2, 'commencementdate'), ('leases', 'start_date', 3, 'start'), ('leases', 'end_date', 0, 'enddate'), ('leases', 'end_date', 1, 'leaseend'), ('leases', 'end_date', 2, 'expirydate'), ('leases', 'end_date', 3, 'end'), ('leases', 'facility_type', 0, 'facilitytype'), ('leases', 'facility_type', 1, 'sitetype'), ('leases', 'facility_type', 2, 'buildingtype'), ('leases', 'facility_type', 3, 'type'), ('employees', 'cons_unit', 0, 'consunit'), ('employees', 'cons_unit', 1, 'consolidationunit'), ('employees', 'cons_unit', 2, 'consolidationunits'), ('employees', 'cons_unit', 3, 'consunitcode'), ('employees', 'cons_unit', 4, 'unitcode'), ('employees', 'cons_unit', 5, 'consolidationunitcode'), ('employees', 'unit_name', 0, 'unitname'), ('employees', 'admin_FTEs', 0, 'adminftes'), ('employees', 'service_production_FTEs', 0, 'serviceproductionftes'), ('employees', 'legal_FTEs', 0, 'legalftes'), ('employees', 'rd_FTEs', 0, 'rdftes'), ('employees', 'sales_mkt_FTEs', 0, 'salesmktftes'), ('production_sites', 'cons_unit', 0, 'consunit'), ('production_sites', 'cons_unit', 1, 'consolidationunit'), ('production_sites', 'cons_unit', 2, 'consolidationunits'), ('production_sites', 'cons_unit', 3, 'consunitcode'), ('production_sites', 'cons_unit', 4, 'unitcode'), ('production_sites', 'cons_unit', 5, 'consolidationunitcode'), ('production_sites', 'country', 0, 'country'), ('production_sites', 'site_name', 0, 'sitename'), ('production_sites', 'site_name', 1, 'locationname'), ('production_sites', 'site_name', 2, 'plantname'), ('production_sites', 'site_name', 3, 'facilityname'), ('production_sites', 'site_name', 4, 'site')),
+fields(dataset, field, required) AS (VALUES ('consolidation_units', 'cons_unit', TRUE), ('consolidation_units', 'country', TRUE), ('consolidation_units', 'company_name', TRUE), ('consolidation_units', 'cons_unit_name', FALSE), ('leases', 'cons_unit', TRUE), ('leases', 'country', FALSE), ('leases', 'company_code', FALSE), ('leases', 'contract_name', FALSE), ('leases', 'start_date', FALSE), ('leases', 'end_date', FALSE), ('leases', 'facility_type', FALSE), ('employees', 'cons_unit', TRUE), ('employees', 'unit_name', FALSE), ('employees', 'admin_FTEs', FALSE), ('employees', 'service_production_FTEs', FALSE), ('employees', 'legal_FTEs', FALSE), ('employees', 'rd_FTEs', FALSE), ('employees', 'sales_mkt_FTEs', FALSE), ('production_sites', 'cons_unit', TRUE), ('production_sites', 'country', FALSE), ('production_sites', 'site_name', FALSE)),
+sugg AS (
+  SELECT bh.submission_id, bh.dataset, c.field, bh.header, bh.col_pos FROM bh
+  JOIN cands c ON c.dataset = bh.dataset AND c.cand = lower(regexp_replace(coalesce(bh.header, ''), '[^\p{L}\p{N}]', '', 'g'))
+  QUALIFY row_number() OVER (PARTITION BY bh.submission_id, bh.dataset, c.field ORDER BY c.cand_rank, bh.col_pos DESC) = 1
+),
+tpl_edits AS (
+  SELECT DISTINCT seq, user_id, regexp_replace(coalesce(template_name, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS template_name, mapping_json, created_at FROM template_edits
+),
+tpl AS (
+  SELECT * FROM tpl_edits
+  WHERE template_name <> '' AND coalesce(json_valid(mapping_json), false) AND json_type(mapping_json) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY user_id, template_name ORDER BY seq DESC) = 1
+),
+tpl_fields AS (
+  SELECT user_id, template_name, ds AS dataset, f AS field,
+         json_extract_string(json_extract(mapping_json, '$."' || ds || '"'), '$."' || f || '"') AS header, seq
+  FROM (SELECT t.*, unnest(json_keys(mapping_json)) AS ds FROM tpl t) a,
+       LATERAL (SELECT unnest(json_keys(json_extract(a.mapping_json, '$."' || a.ds || '"'))) AS f) b
+  WHERE json_type(json_extract(mapping_json, '$."' || ds || '"')) = 'OBJECT'
+    AND json_type(json_extract(json_extract(mapping_json, '$."' || ds || '"'), '$."' || f || '"')) = 'VARCHAR'
+),
+user_tpl AS (
+  SELECT * FROM tpl_fields WHERE (user_id, seq) IN (SELECT user_id, max(seq) FROM tpl GROUP BY user_id)
+),
+slots AS (
+  SELECT b.submission_id, b.dataset, f.field, f.required, s.user_id FROM bound b JOIN fields f USING (dataset)
+  JOIN submissions s USING (submission_id)
+),
+choice AS (
+  SELECT sl.*, ut.header AS choice FROM slots sl LEFT JOIN user_tpl ut
+    ON ut.user_id = sl.user_id AND ut.dataset = sl.dataset AND ut.field = sl.field
+    AND ut.header NOT IN ('', '(none)')
+),
+chosen AS (
+  SELECT c.submission_id, c.dataset, c.field, c.choice AS header, max(bh.col_pos) AS col_pos, 'template' AS source, c.required
+  FROM choice c JOIN bh ON bh.submission_id = c.submission_id AND bh.dataset = c.dataset AND bh.header = c.choice
+  WHERE c.choice IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT c.submission_id, c.dataset, c.field, sg.header, sg.col_pos, 'suggested', c.required
+  FROM choice c JOIN sugg sg USING (submission_id, dataset, field) WHERE c.choice IS NULL
+),
+missing AS (
+  SELECT b.submission_id, b.dataset, f.field FROM bound b JOIN fields f USING (dataset)
+  WHERE f.required AND NOT EXISTS (SELECT 1 FROM chosen c WHERE c.submission_id = b.submission_id
+                                   AND c.dataset = b.dataset AND c.field = f.field)
+  UNION ALL
+  SELECT s.submission_id, 'consolidation_units', f.field FROM submissions s JOIN fields f ON f.dataset = 'consolidation_units' AND f.required
+  WHERE NOT EXISTS (SELECT 1 FROM bound b WHERE b.submission_id = s.submission_id AND b.dataset = 'consolidation_units')
+),
+headers_out AS (
+  SELECT s.submission_id, s.user_id, s.uploaded_at, s.reporting_date, s.filename,
+         EXISTS (SELECT 1 FROM missing x WHERE x.submission_id = s.submission_id) AS blocked
+  FROM submissions s
+),
+run_hdr AS (
+  SELECT h.submission_id, h.user_id, h.uploaded_at, h.reporting_date, h.filename, h.blocked,
+         CASE WHEN NOT h.blocked THEN sc.master_units END AS master_units,
+         CASE WHEN NOT h.blocked THEN sc.issues_count END AS issues_count,
+         CASE WHEN NOT h.blocked THEN least(100.0, sc.issue_points + sc.coverage_points) END AS risk_score
+  FROM headers_out h JOIN score sc USING (submission_id)
+),
+runs AS (SELECT * FROM run_hdr WHERE NOT blocked),
+run_issues AS (SELECT i.* FROM issues i WHERE i.submission_id IN (SELECT submission_id FROM runs)),
+matrix AS (
+  SELECT m.submission_id, m.row_no, m.cons_unit,
+    EXISTS (SELECT 1 FROM ek WHERE ek.submission_id = m.submission_id AND ek.cons_unit = m.cons_unit AND ek.dataset = 'leases')::INT AS in_leases,
+    EXISTS (SELECT 1 FROM ek WHERE ek.submission_id = m.submission_id AND ek.cons_unit = m.cons_unit AND ek.dataset = 'employees')::INT AS in_employees,
+    EXISTS (SELECT 1 FROM ek WHERE ek.submission_id = m.submission_id AND ek.cons_unit = m.cons_unit AND ek.dataset = 'production_sites')::INT AS in_sites
+  FROM m
+),
+matrix2 AS (SELECT *, in_leases + in_employees + in_sites AS datasets_present FROM matrix),
+run_seq AS (SELECT submission_id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY submission_id) AS run_seq FROM runs),
+prev_pairs AS (
+  SELECT a.submission_id, b.submission_id AS other FROM run_seq a JOIN run_seq b ON a.user_id = b.user_id AND b.run_seq = a.run_seq - 1
+),
+base_pairs AS (
+  SELECT r.user_id, r.submission_id,
+         CASE WHEN r.submission_id = t.newest THEN t.second ELSE t.newest END AS other
+  FROM runs r JOIN (SELECT user_id, max(submission_id) AS newest,
+                           max(submission_id) FILTER (WHERE rk = 2) AS second, count(*) AS n
+                    FROM (SELECT user_id, submission_id, row_number() OVER (PARTITION BY user_id ORDER BY submission_id DESC) rk FROM runs)
+                    GROUP BY user_id) t USING (user_id)
+  WHERE t.n >= 2
+),
+acts AS (SELECT DISTINCT * FROM issue_actions),
+acts2 AS (
+  SELECT *, regexp_replace(coalesce(status, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS status_t, NULLIF(regexp_replace(coalesce(owner, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '') AS owner_t, regexp_replace(coalesce(comment, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS comment_t,
+         kind = 'status' AND regexp_replace(coalesce(status, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') IN ('OPEN', 'IN_REVIEW', 'RESOLVED', 'DISMISSED') AS valid_status,
+         kind = 'comment' AND regexp_replace(coalesce(comment, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') <> '' AS counted_comment
+  FROM acts
+),
+per_ref AS (SELECT submission_id, rule_id, dataset, record_id, count(*) AS issues_affected FROM run_issues GROUP BY ALL),
+ref_state AS (
+  SELECT submission_id, rule_id, dataset, record_id,
+         arg_max(status_t, action_id) FILTER (WHERE valid_status) AS status,
+         arg_max(owner_t, action_id) FILTER (WHERE valid_status) AS owner,
+         max(action_id) FILTER (WHERE valid_status) AS status_id,
+         count(*) FILTER (WHERE counted_comment) AS comments,
+         arg_max(acted_at, action_id) FILTER (WHERE valid_status OR counted_comment) AS last_action_at
+  FROM acts2 GROUP BY ALL
+),
+reviewed AS (
+  SELECT i.submission_id, i.issue_no, i.rule_id, i.dataset, i.record_id,
+         coalesce(r.status, 'OPEN') AS status,
+         CASE WHEN r.status IS NOT NULL THEN (SELECT owner_t FROM acts2 a WHERE a.action_id = r.status_id LIMIT 1) END AS owner,
+         coalesce(r.comments, 0) AS comments, r.last_action_at
+  FROM run_issues i LEFT JOIN ref_state r USING (submission_id, rule_id, dataset, record_id)
+),
+status_upd AS (
+  SELECT a.action_id, a.submission_id, a.rule_id, a.dataset, a.record_id, a.status,
+         coalesce(p.issues_affected, 0) AS issues_affected, a.valid_status, a.status_t, a.acted_at
+  FROM acts2 a LEFT JOIN per_ref p USING (submission_id, rule_id, dataset, record_id) WHERE a.kind = 'status'
+),
+status_out AS (
+  SELECT *, CASE WHEN issues_affected = 0 THEN 'unknown_issue' WHEN NOT valid_status THEN 'invalid_status'
+                 WHEN action_id = max(action_id) FILTER (WHERE valid_status AND issues_affected > 0)
+                      OVER (PARTITION BY submission_id, rule_id, dataset, record_id) THEN 'applied'
+                 ELSE 'superseded' END AS outcome
+  FROM status_upd
+),
+comment_out AS (
+  SELECT a.action_id, a.submission_id, a.user_id, a.comment_t AS comment, a.rule_id, a.dataset, a.record_id, a.acted_at,
+         CASE WHEN a.comment_t = '' THEN 'blank'
+              WHEN p.issues_affected IS NULL THEN 'unknown_issue' END AS reason
+  FROM acts2 a LEFT JOIN per_ref p USING (submission_id, rule_id, dataset, record_id) WHERE a.kind = 'comment'
+)
+SELECT submission_id, country, count(*) AS employee_rows, sum(admin_ftes) AS admin_ftes,
+  sum(service_production_ftes) AS service_production_ftes, sum(legal_ftes) AS legal_ftes, sum(r_and_d_ftes) AS r_and_d_ftes,
+  sum(sales_mkt_ftes) AS sales_mkt_ftes,
+  sum(admin_ftes + service_production_ftes + legal_ftes + r_and_d_ftes + sales_mkt_ftes) AS fte_total
+FROM (SELECT h.submission_id, mk.master_country AS country,
+    (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.admin_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS admin_ftes, (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.service_production_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS service_production_ftes,
+    (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.legal_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS legal_ftes, (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.rd_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS r_and_d_ftes, (CASE WHEN regexp_full_match(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(lower(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '[+-]?(inf|infinity)') THEN CASE WHEN starts_with(regexp_replace(coalesce(h.sales_mkt_ftes, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END ELSE 0.0 END) AS sales_mkt_ftes
+  FROM headcount_rows h JOIN ex x ON x.dataset = 'employees' AND x.submission_id = h.submission_id AND x.row_no = h.row_no
+  LEFT JOIN mk ON mk.submission_id = h.submission_id AND mk.cons_unit = x.cons_unit) GROUP BY ALL
