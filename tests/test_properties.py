@@ -157,3 +157,22 @@ def test_approximate_distinct_within_five_percent(spark):
              .groupBy("user_id", "dataset").agg(F.count_distinct("cons_unit").alias("exact")))
     j = approx.join(exact, ["user_id", "dataset"])
     assert j.where(F.abs(F.col("approx_codes") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_fte_percentiles_fall_within_rank_tolerance(spark):
+    from ledgerlint.contracts import EMPLOYEES
+    from ledgerlint.operators.reports import fte_with_country
+    approx = {r.country: r for r in queries.approx_fte_percentiles(spark, ODD).collect()}
+    check = Workspace(spark, ODD).check
+    rows = fte_with_country(check.translate(check.headcount, EMPLOYEES), check.presence)
+    values = {}
+    for r in rows.select("country", "fte_total").collect():
+        values.setdefault(r.country, []).append(r.fte_total)
+    assert set(values) == set(approx)
+    for country, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert approx[country].employee_rows == n
+        for q, got in ((0.5, approx[country].p50_fte), (0.9, approx[country].p90_fte)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (country, q)
