@@ -47,7 +47,9 @@ class Workspace:
 
     @cached_property
     def run_ids(self) -> DataFrame:
-        return self.runs.select("submission_id", "user_id")
+        """(submission_id, user_id) of runs: needs only the mapping, not the check."""
+        ok = self.mapping.blocked.where(~F.col("blocked")).select("submission_id")
+        return self.tables.submissions.select("submission_id", "user_id").join(ok, "submission_id", "left_semi")
 
     @cached_property
     def run_issues(self) -> DataFrame:
