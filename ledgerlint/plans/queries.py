@@ -65,8 +65,16 @@ def suggest_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ws(spark, tables_dir).mapping.suggestions
 
 
-def map_submission_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ws(spark, tables_dir).mapping.chosen
+def map_submission_columns(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Final header per canonical field of every bound sheet.  Also writes the
+    missing required fields and the blocked flag of every submission, which
+    the check uses to skip submissions it cannot read."""
+    from ledgerlint.plans.reference_store import ReferenceStore
+    mapping = _ws(spark, tables_dir).mapping
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    store.replace(mapping.missing_required, "missing_required_fields")
+    store.replace(mapping.blocked, "blocked_submissions")
+    return store.replace(mapping.chosen, "column_mapping")
 
 
 def missing_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +158,15 @@ def rule_count_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- crosswalk and templates ------------------------------------------------------
-def upsert_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_crosswalk(SubmissionTables(spark, tables_dir).unit_code_edits)
+def upsert_crosswalk(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fold crosswalk edits into the current crosswalk; edits with a blank
+    code go to a quarantine table.  Returns the stored current crosswalk."""
+    from ledgerlint.operators.crosswalk import rejected_crosswalk_edits
+    from ledgerlint.plans.reference_store import ReferenceStore
+    edits = SubmissionTables(spark, tables_dir).unit_code_edits
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    store.replace(rejected_crosswalk_edits(edits), "crosswalk_quarantine")
+    return store.replace(fold_crosswalk(edits), "crosswalk")
 
 
 def crosswalk_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +175,15 @@ def crosswalk_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listed.select("user_id", "list_pos", "from_cons_unit", "to_cons_unit", "note")
 
 
-def upsert_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_templates(SubmissionTables(spark, tables_dir).template_edits)
+def upsert_templates(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fold template saves into current templates; saves with a blank name or
+    a mapping that is not a JSON object go to a quarantine table."""
+    from ledgerlint.operators.templates import rejected_template_saves
+    from ledgerlint.plans.reference_store import ReferenceStore
+    edits = SubmissionTables(spark, tables_dir).template_edits
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    store.replace(rejected_template_saves(edits), "templates_quarantine")
+    return store.replace(fold_templates(edits), "templates")
 
 
 def list_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,9 +407,20 @@ def _review(spark: SparkSession, tables_dir: str):
     return ws, rv, classified
 
 
-def review_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_issues(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current status, owner and comment count of every issue of every run.
+
+    Writes the issue state table, and quarantines status actions with an
+    invalid status or naming no issue, and blank or orphan comments."""
+    from ledgerlint.plans.reference_store import ReferenceStore
     ws, rv, classified = _review(spark, tables_dir)
-    return rv.review_issues(ws.run_issues, rv.reference_state(classified))
+    per_ref = rv.issues_per_reference(ws.run_issues)
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    updates = rv.status_updates(classified, per_ref)
+    store.replace(updates.where(F.col("outcome").isin("invalid_status", "unknown_issue")), "status_quarantine")
+    comments = rv.comment_outcomes(classified, per_ref)
+    store.replace(comments.where(~F.col("accepted")), "comment_quarantine")
+    return store.replace(rv.review_issues(ws.run_issues, rv.reference_state(classified)), "issue_state")
 
 
 def run_issue_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,17 +434,30 @@ def run_issue_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "severity", "rule_id", "title", "cons_unit", "dataset", "status", "owner"))
 
 
-def issue_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def issue_status_updates(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Outcome of every status action; rejected ones (invalid status or no
+    such issue) are also written to a quarantine table."""
+    from ledgerlint.plans.reference_store import ReferenceStore
     ws, rv, classified = _review(spark, tables_dir)
-    out = rv.status_updates(classified, rv.issues_per_reference(ws.run_issues))
-    return out.select("action_id", "submission_id", "rule_id", "dataset", "record_id", "status",
-                      "issues_affected", "outcome")
-
-
-def append_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = rv.status_updates(classified, rv.issues_per_reference(ws.run_issues)).select(
+        "action_id", "submission_id", "rule_id", "dataset", "record_id", "status", "issues_affected", "outcome")
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    stored = store.replace(out, "status_updates")
+    store.replace(stored.where(F.col("outcome").isin("invalid_status", "unknown_issue")), "status_quarantine")
+    return stored
+
+
+def append_comments(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Accept trimmed, non-blank comments on existing issues into the comment
+    table and quarantine the rest with their reason; returns every outcome."""
+    from ledgerlint.plans.reference_store import ReferenceStore
     ws, rv, classified = _review(spark, tables_dir)
     out = rv.comment_outcomes(classified, rv.issues_per_reference(ws.run_issues))
-    return out.select("action_id", "submission_id", "user_id", "comment", "accepted", "reason")
+    store = ReferenceStore(spark, tables_dir, store_dir)
+    stored = store.replace(out, "comment_outcomes")
+    store.replace(stored.where(F.col("accepted")).drop("accepted", "reason"), "comments")
+    store.replace(stored.where(~F.col("accepted")), "comment_quarantine")
+    return stored.select("action_id", "submission_id", "user_id", "comment", "accepted", "reason")
 
 
 def issue_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,3 +176,19 @@ def test_fte_percentiles_fall_within_rank_tolerance(spark):
         for q, got in ((0.5, approx[country].p50_fte), (0.9, approx[country].p90_fte)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (country, q)
+
+
+def test_fold_jobs_write_tables_and_quarantines(spark, scratch):
+    from ledgerlint.functions.text import strip_text
+    from ledgerlint.plans.reference_store import ReferenceStore
+    current = queries.upsert_crosswalk(spark, ODD, store_dir=scratch)
+    store = ReferenceStore(spark, ODD, scratch)
+    rejected = spark.read.parquet(store.path("crosswalk_quarantine"))
+    assert rejected.count() > 0
+    assert rejected.where((strip_text("from_cons_unit") != "") & (strip_text("to_cons_unit") != "")).count() == 0
+    assert current.where((F.col("from_cons_unit") == "") | (F.col("to_cons_unit") == "")).count() == 0
+    queries.review_issues(spark, ODD, store_dir=scratch)
+    status_q = spark.read.parquet(store.path("status_quarantine"))
+    assert status_q.where(~F.col("outcome").isin("invalid_status", "unknown_issue")).count() == 0
+    comments_q = spark.read.parquet(store.path("comment_quarantine"))
+    assert comments_q.where(F.col("accepted")).count() == 0
