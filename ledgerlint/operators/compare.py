@@ -54,6 +54,8 @@ def diff_matrices(pairs: DataFrame, matrix: DataFrame, other_col: str) -> DataFr
     row per pair and changed field is returned.  A pair where either matrix
     is empty gives no rows.
     """
+    if "cons_unit" not in matrix.columns:
+        raise ValueError(f"a coverage matrix needs a cons_unit column; has {matrix.columns}")
     m = matrix.select("submission_id", "cons_unit",
                       *[F.col(f).cast("int").alias(f) for f in DIFF_FIELDS])
     with_rows = m.select("submission_id").distinct()

@@ -23,14 +23,24 @@ def clean_headers(sheet_headers: DataFrame) -> DataFrame:
                                 strip_text("header").alias("header"))
 
 
-def bind_sheets(sheet_headers: DataFrame) -> DataFrame:
+def bind_sheets(sheet_headers: DataFrame, choices: DataFrame | None = None) -> DataFrame:
     """Which sheet supplies each dataset of each submission.
 
     A dataset binds to the lowest-positioned sheet named exactly like it;
     without one, the master binds to the first sheet (position 0) and an
-    extract stays unbound.
+    extract stays unbound.  ``choices`` (submission_id, dataset, sheet_name)
+    are explicit picks that win over names; a pick naming a sheet the
+    submission lacks leaves that dataset unbound.
     """
     sheets = sheet_headers.select("submission_id", "sheet_pos", "sheet_name").distinct()
+    if choices is not None:
+        picked = (choices.select("submission_id", "dataset", "sheet_name")
+                  .join(sheets, ["submission_id", "sheet_name"], "left")
+                  .groupBy("submission_id", "dataset").agg(F.min(F.struct("sheet_pos", "sheet_name")).alias("b"))
+                  .select("submission_id", "dataset", "b.sheet_pos", "b.sheet_name"))
+        named = bind_sheets(sheet_headers).join(picked.select("submission_id", "dataset"),
+                                                ["submission_id", "dataset"], "left_anti")
+        return named.unionByName(picked.where(F.col("sheet_pos").isNotNull()))
     exact = (sheets.where(F.col("sheet_name").isin(*DATASETS))
              .select("submission_id", F.col("sheet_name").alias("dataset"), F.lit(0).alias("_prio"),
                      "sheet_pos", "sheet_name"))

@@ -141,3 +141,24 @@ def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) ->
         if key in fields:
             wide = wide.withColumn(key, strip_text(key))
     return wide.select("source", "row_no", *fields)
+
+
+def standard_sheets(cells: DataFrame) -> dict[str, DataFrame]:
+    """The four datasets from sheets named exactly like them, one column per
+    trimmed header (cells as text); a missing sheet gives an empty table.
+
+    Header names come from the data, so each sheet's distinct headers are
+    read first (a small aggregate) to fix the pivot's columns.
+    """
+    from ledgerlint.contracts import DATASETS
+    out = {}
+    for dataset in DATASETS:
+        sheet = cells.where((F.col("sheet_name") == dataset) & F.col("error").isNull())
+        headers = [r["header"] for r in sheet.where((F.col("row_no") == -1) & (F.col("header") != ""))
+                   .select("header").distinct().orderBy("header").collect()]
+        data = sheet.where(F.col("row_no") >= 0)
+        if headers:
+            out[dataset] = data.groupBy("source", "row_no").pivot("header", headers).agg(F.first("value"))
+        else:
+            out[dataset] = data.select("source", "row_no").limit(0)
+    return out
