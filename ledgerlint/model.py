@@ -1,4 +1,4 @@
-"""Declarative contracts: datasets, canonical fields, header aliases and rules."""
+"""Declarative data model: datasets, canonical fields, header aliases and rules."""
 
 from __future__ import annotations
 

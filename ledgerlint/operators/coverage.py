@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import (COVERAGE_POINTS_PER_EXTRACT, EMPLOYEES, EXTRACTS, LEASES, RISK_CAP,
+from ledgerlint.model import (COVERAGE_POINTS_PER_EXTRACT, EMPLOYEES, EXTRACTS, LEASES, RISK_CAP,
                                   SEVERITY_POINTS, SITES)
 
 FLAG_OF = {LEASES: "in_leases", EMPLOYEES: "in_employees", SITES: "in_sites"}

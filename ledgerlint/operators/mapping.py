@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import (CANONICAL_FIELDS, DATASETS, HEADER_ALIASES, MASTER, REQUIRED_FIELDS,
+from ledgerlint.model import (CANONICAL_FIELDS, DATASETS, HEADER_ALIASES, MASTER, REQUIRED_FIELDS,
                                   UNMAPPED_CHOICES)
 from ledgerlint.functions.text import header_norm, strip_text
 

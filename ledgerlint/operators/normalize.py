@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import EMPLOYEES, FTE_COLUMNS, LEASES, MASTER, SITES
+from ledgerlint.model import EMPLOYEES, FTE_COLUMNS, LEASES, MASTER, SITES
 from ledgerlint.functions.text import lenient_double, strip_text
 
 

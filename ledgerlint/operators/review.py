@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import CLOSED_STATUSES, ISSUE_STATUSES
+from ledgerlint.model import CLOSED_STATUSES, ISSUE_STATUSES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.operators.ordering import number_within
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import EMPLOYEES, EXTRACTS, LEASES, MASTER, RULES, SITES
+from ledgerlint.model import EMPLOYEES, EXTRACTS, LEASES, MASTER, RULES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.operators.ordering import number_within
 

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import EMPLOYEES, LEASES, SITES
+from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.operators import coverage as cov
 from ledgerlint.operators import rules

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import EMPLOYEES, LEASES, SITES
+from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.operators import normalize as norm
 from ledgerlint.operators import reports
 from ledgerlint.operators.crosswalk import upsert_crosswalk as fold_crosswalk

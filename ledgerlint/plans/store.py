@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import EMPLOYEES, LEASES, SITES
+from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
 from ledgerlint.session import default_store

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.contracts import SCHEMAS
+from ledgerlint.model import SCHEMAS
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

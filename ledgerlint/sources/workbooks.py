@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import CANONICAL_FIELDS, DERIVED_FIELDS
+from ledgerlint.model import CANONICAL_FIELDS, DERIVED_FIELDS
 from ledgerlint.functions.text import strip_text
 
 CELL_SCHEMA = ("source string, sheet_pos int, sheet_name string, row_no bigint, col_pos int, header string, "
@@ -150,7 +150,7 @@ def standard_sheets(cells: DataFrame) -> dict[str, DataFrame]:
     Header names come from the data, so each sheet's distinct headers are
     read first (a small aggregate) to fix the pivot's columns.
     """
-    from ledgerlint.contracts import DATASETS
+    from ledgerlint.model import DATASETS
     out = {}
     for dataset in DATASETS:
         sheet = cells.where((F.col("sheet_name") == dataset) & F.col("error").isNull())

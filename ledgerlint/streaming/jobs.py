@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import ISSUE_STATUSES
+from ledgerlint.model import ISSUE_STATUSES
 from ledgerlint.functions.text import strip_keep_null, strip_text
 from ledgerlint.streaming.sources import stream_table
 

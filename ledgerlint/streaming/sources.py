@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.contracts import SCHEMAS
+from ledgerlint.model import SCHEMAS
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from ledgerlint.contracts import SCHEMAS
+from ledgerlint.model import SCHEMAS
 
 
 def write_tables(spark, folder: str, tables: dict) -> str:

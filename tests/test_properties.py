@@ -160,7 +160,7 @@ def test_approximate_distinct_within_five_percent(spark):
 
 
 def test_fte_percentiles_fall_within_rank_tolerance(spark):
-    from ledgerlint.contracts import EMPLOYEES
+    from ledgerlint.model import EMPLOYEES
     from ledgerlint.operators.reports import fte_with_country
     approx = {r.country: r for r in queries.approx_fte_percentiles(spark, ODD).collect()}
     check = Workspace(spark, ODD).check

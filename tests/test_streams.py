@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerlint.contracts import SCHEMAS
+from ledgerlint.model import SCHEMAS
 from ledgerlint.operators.crosswalk import upsert_crosswalk
 from ledgerlint.sources.tables import read_table
 from ledgerlint.streaming.jobs import (issue_action_state, run_crosswalk_stream, run_daily_action_counts,
