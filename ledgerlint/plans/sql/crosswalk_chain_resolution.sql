@@ -1,0 +1,15 @@
+WITH RECURSIVE cwc AS (
+  SELECT user_id, f, t FROM (SELECT DISTINCT seq, user_id, regexp_replace(coalesce(from_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS f, regexp_replace(coalesce(to_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t FROM unit_code_edits)
+  WHERE f <> '' AND t <> '' QUALIFY row_number() OVER (PARTITION BY user_id, f ORDER BY seq DESC) = 1),
+walk(user_id, start, code, hops, path, cycle) AS (
+  SELECT user_id, f, f, 0, [f], false FROM cwc
+  UNION ALL
+  SELECT w.user_id, w.start, c.t, w.hops + 1, list_append(w.path, c.t), list_contains(w.path, c.t)
+  FROM walk w JOIN cwc c ON c.user_id = w.user_id AND c.f = w.code
+  WHERE c.t <> c.f AND NOT w.cycle
+)
+SELECT user_id, start AS from_cons_unit,
+  CASE WHEN bool_or(cycle) THEN NULL ELSE arg_max(code, hops) END AS final_code,
+  CASE WHEN bool_or(cycle) THEN NULL ELSE CAST(max(hops) AS INTEGER) END AS hops,
+  bool_or(cycle) AS cycle
+FROM walk GROUP BY user_id, start

@@ -1,0 +1,11 @@
+WITH RECURSIVE cwc AS (
+  SELECT user_id, f, t FROM (SELECT DISTINCT seq, user_id, regexp_replace(coalesce(from_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS f, regexp_replace(coalesce(to_cons_unit, ''), '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS t FROM unit_code_edits)
+  WHERE f <> '' AND t <> '' QUALIFY row_number() OVER (PARTITION BY user_id, f ORDER BY seq DESC) = 1),
+edges AS (SELECT user_id, f AS a, t AS b FROM cwc UNION SELECT user_id, t, f FROM cwc),
+reach(user_id, node, other) AS (
+  SELECT DISTINCT user_id, a, a FROM edges
+  UNION
+  SELECT r.user_id, r.node, e.b FROM reach r JOIN edges e ON e.user_id = r.user_id AND e.a = r.other
+)
+SELECT user_id, node AS code, min(other) AS group_code, count(DISTINCT other) AS group_size
+FROM reach GROUP BY user_id, node
