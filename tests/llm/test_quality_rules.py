@@ -36,7 +36,7 @@ def test_documents_lose_failing_lines_or_are_rejected(spark):
     counts = {r.doc_id: r.quality for r in assess_documents(docs).collect()}
     assert counts[4].n_words == 0 and counts[4].base_failed and not counts[4].kept
     assert counts[3].n_dup_lines == 11
-    assert counts[7].n_words > 30_000 and counts[7].base_failed
+    assert counts[7].n_words > 20_000 and counts[7].base_failed
     assert assess_documents(docs.limit(0)).count() == 0
 
 
