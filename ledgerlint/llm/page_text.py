@@ -35,10 +35,10 @@ SPACES = {"br", "td", "th"}
 
 #: Words in class, id or role that mark furniture; the second set also marks articles.
 LABELS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
     r"subscribe|signup|login|search|share|sharing|social|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|"
     r"related|recommended|widget|toolbar|footer|copyright|complementary|contentinfo)(?![a-z])")
-COMMENTS = re.compile(r"(?<![a-z])(?:comments?|commentlist|replies|respond|disqus|discussion)(?![a-z])")
+COMMENTS = re.compile(r"(?<![a-z])(?:comments?|commentlist|replies|respond|disqus|discussion)(?![a-z]|-(?:open|closed))")
 SITE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 MARKUP = re.compile(
