@@ -51,27 +51,46 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array's bytes, first bytes first: small numbers then compress well."""
+    return values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """Packed arrays end to end."""
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T for x in column]
+    return np.ascontiguousarray(np.concatenate([np.empty((0, size), np.uint8), *parts])).view(dtype).reshape(-1)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next, whose high bytes are mostly 0."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(column: pa.ChunkedArray) -> np.ndarray:
+    """Packed keys end to end."""
+    parts = [np.cumsum(unpack(column.slice(i, 1), "<u8"), dtype=np.uint64) for i in range(len(column))]
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
 def requests(block: int, buckets: int, keys: np.ndarray, first_bucket: int = 0, **columns: np.ndarray) -> pa.Table:
     """One row per bucket with the block's sorted keys and their further values."""
     bounds = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
     edges = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     used = np.flatnonzero(np.diff(edges))
-    packed = {name: pa.array([values[edges[b]:edges[b + 1]].tobytes() for b in used], pa.binary())
+    packed = {name: pa.array([pack_keys(values[edges[b]:edges[b + 1]]) if name == "keys" else
+                              pack(values[edges[b]:edges[b + 1]]) for b in used], pa.binary())
               for name, values in {"keys": keys, **columns}.items()}
     return pa.table({"block": pa.array(np.full(len(used), block, np.int32)),
                      "bucket": pa.array((used + first_bucket).astype(np.int32)), **packed})
 
 
-def unpack(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
-    """Packed arrays end to end."""
-    return np.frombuffer(b"".join(x.as_py() for x in column), dtype)
-
-
 def replies(rows: pa.Table, values: np.ndarray) -> pa.Table:
     """Answers to the requests ``rows``: one of ``values`` for each of their keys."""
     ends = np.cumsum([len(x.as_py()) // 8 for x in rows["keys"]])
     return pa.table({"block": rows["block"], "bucket": rows["bucket"],
-                     "reply": pa.array([x.tobytes() for x in np.split(values, ends[:-1])], pa.binary())})
+                     "reply": pa.array([pack(x) for x in np.split(values, ends[:-1])], pa.binary())})
 
 
 def answered(asked: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str = REPLY) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlint.llm.common import read_table
 from ledgerlint.llm.lookup import (
     BLOCK_BYTES, REPLY, REQUEST, answered, block_count, block_number, replies, reply_values, requests, sequence_hashes,
-    unpack, word_hashes)
+    unpack, unpack_keys, word_hashes)
 
 #: Stands for the end of a text and, as a context, for its start.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -75,7 +75,7 @@ class Block:
 def _add_counts(words: int):
     """Buckets below ``words`` hold words, the others pairs."""
     def add(rows: pa.Table) -> pa.Table:
-        keys, position = np.unique(unpack(rows["keys"], "<u8"), return_inverse=True)
+        keys, position = np.unique(unpack_keys(rows["keys"]), return_inverse=True)
         total = np.bincount(position, unpack(rows["count"], "<u4"))
         of_words = rows["bucket"][0].as_py() < words
         # Pairs are only put into ratios, for which single precision is enough.

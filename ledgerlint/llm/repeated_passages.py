@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerlint.llm.common import read_table
 from ledgerlint.llm.lookup import (
     BLOCK_BYTES, REPLY, REQUEST, answered, block_count, block_number, replies, reply_values, requests, sequence_hashes,
-    unpack, word_hashes)
+    unpack, unpack_keys, word_hashes)
 
 #: Words of a repeat, at least, and of the prefix by which suffixes are grouped.
 WINDOW = 13
@@ -141,7 +141,7 @@ def _cut(text: bytes, gone: np.ndarray) -> bytes:
 
 def _count_prefixes(group_suffixes: int):
     def count(rows: pa.Table) -> pa.Table:
-        keys, position = np.unique(unpack(rows["keys"], "<u8"), return_inverse=True)
+        keys, position = np.unique(unpack_keys(rows["keys"]), return_inverse=True)
         total = np.bincount(position, unpack(rows["count"], "<u4"))
         spread = np.bincount(position, 1 + unpack(rows["several"], "u1"))  # over 1: in two documents or blocks
         kinds = np.where(spread < 2, UNIQUE, np.where(total > group_suffixes, FREQUENT, SHARED)).astype(np.uint8)
