@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlint.llm.common import read_table
 from ledgerlint.llm.lookup import (
-    BLOCK_BYTES, REPLY, REQUEST, answered, block_count, block_number, replies, reply_values, requests, sequence_hashes,
+    REPLY, REQUEST, answered, block_count, block_number, replies, reply_values, requests, sequence_hashes,
     unpack, unpack_keys, word_hashes)
 
 #: Words of a repeat, at least, and of the prefix by which suffixes are grouped.
@@ -33,6 +33,8 @@ PREFIX = 7
 #: Places in a window where its prefix can begin, and words of such windows together.
 PLACES = WINDOW - PREFIX + 1
 SPAN = WINDOW + PLACES - 1
+#: Text that one task holds with all its suffixes, in bytes.
+BLOCK_BYTES = 4_000_000
 #: A prefix that occurs more often is replaced by the full window.
 GROUP_SUFFIXES = 100_000
 UNIQUE, SHARED, FREQUENT = 0, 1, 2
