@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a cell: every code point with the
 # Unicode White_Space property, plus the separators U+001C..U+001F.
-STRIP_CLASS = (r"[\t\n\u000B\f\r\u001C-\u0020\u0085\u00A0\u1680\u2000-\u200A"
-               r"\u2028\u2029\u202F\u205F\u3000]")
-_EDGE_SPACE = f"^{STRIP_CLASS}+|{STRIP_CLASS}+$"
-# The same characters as a plain set for Spark's btrim (no regex engine).
 STRIP_CHARS = ("\t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
                + "".join(chr(c) for c in range(0x2000, 0x200B))
                + "\u2028\u2029\u202f\u205f\u3000")
@@ -68,9 +64,3 @@ def lenient_double(c, default: float = 0.0) -> Column:
             .when(t.rlike(_INFINITY),
                   F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
             .otherwise(F.lit(default)))
-
-
-def whole_number_text(c) -> Column:
-    """Render a number as text without exponent (whole doubles via decimal)."""
-    col = _col(c)
-    return F.when(col == F.floor(col), col.cast("decimal(38,0)").cast("string")).otherwise(col.cast("string"))

@@ -85,15 +85,6 @@ RULES = [
      "title": "Production site without a name",
      "suggested_action": "Supply the site name in the source extract."},
 ]
-RULE_ORDER = {r["rule_id"]: i for i, r in enumerate(RULES)}
-
-# Row tables of a submission: table name -> dataset it carries.
-ROW_TABLES = {
-    "entity_master": MASTER,
-    "lease_rows": LEASES,
-    "headcount_rows": EMPLOYEES,
-    "site_rows": SITES,
-}
 
 FTE_COLUMNS = ["admin_ftes", "service_production_ftes", "legal_ftes", "r_and_d_ftes", "sales_mkt_ftes"]
 
@@ -179,6 +170,3 @@ SCHEMAS = {
         T.StructField("acted_at", T.TimestampType()),
     ]),
 }
-
-ISSUE_COLUMNS = ["submission_id", "rule_id", "severity", "dataset", "cons_unit", "record_id",
-                 "country", "row_no"]

@@ -8,7 +8,7 @@ runs does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.ordering import number_within
@@ -52,27 +52,34 @@ def diff_matrices(pairs: DataFrame, matrix: DataFrame, other_col: str) -> DataFr
     run compared with.  Matrix rows of both runs are fully outer-joined on
     cons_unit (repeated keys pair m x n), a missing side counts 0, and one
     row per pair and changed field is returned.  A pair where either matrix
-    is empty gives no rows.
+    is empty gives no rows.  Repeated rows are counted before the join and
+    written out again only for fields that changed.
     """
     if "cons_unit" not in matrix.columns:
         raise ValueError(f"a coverage matrix needs a cons_unit column; has {matrix.columns}")
     m = matrix.select("submission_id", "cons_unit",
                       *[F.col(f).cast("int").alias(f) for f in DIFF_FIELDS])
+    m = m.groupBy(*m.columns).agg(F.count(F.lit(1)).cast("int").alias("n"))
     with_rows = m.select("submission_id").distinct()
     p = (pairs.select("submission_id", other_col)
          .join(with_rows, "submission_id", "left_semi")
          .join(with_rows.withColumnRenamed("submission_id", other_col), other_col, "left_semi"))
     curr = p.join(m, "submission_id").select(
-        "submission_id", other_col, "cons_unit", *[F.col(f).alias(f"c_{f}") for f in DIFF_FIELDS])
+        "submission_id", other_col, "cons_unit", *[F.col(f).alias(f"c_{f}") for f in [*DIFF_FIELDS, "n"]])
     prev = (p.join(m.withColumnRenamed("submission_id", other_col), other_col)
-            .select("submission_id", other_col, "cons_unit", *[F.col(f).alias(f"p_{f}") for f in DIFF_FIELDS]))
+            .select("submission_id", other_col, "cons_unit",
+                    *[F.col(f).alias(f"p_{f}") for f in [*DIFF_FIELDS, "n"]]))
     joined = curr.join(prev, ["submission_id", other_col, "cons_unit"], "full_outer")
     changes = F.array(*[F.struct(F.lit(f).alias("field"),
                                  F.coalesce(F.col(f"p_{f}"), F.lit(0)).alias("prev"),
                                  F.coalesce(F.col(f"c_{f}"), F.lit(0)).alias("curr"))
                         for f in DIFF_FIELDS])
-    return (joined.select("submission_id", other_col, "cons_unit", F.inline(changes))
+    def repeated(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.coalesce(F.col(n), F.lit(1))))
+
+    return (joined.select("submission_id", other_col, "cons_unit", "c_n", "p_n", F.inline(changes))
             .where(F.col("prev") != F.col("curr"))
+            .withColumn("_c", repeated("c_n")).withColumn("_p", repeated("p_n"))
             .select("submission_id", other_col, "cons_unit", "field",
                     F.col("prev").cast("int").alias("prev"), F.col("curr").cast("int").alias("curr")))
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerlint.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def resolve_chains(crosswalk: DataFrame) -> DataFrame:
     """Follow each entry's old code through the user's crosswalk to its final code.
@@ -44,9 +42,7 @@ def resolve_chains(crosswalk: DataFrame) -> DataFrame:
         (is_self | ends).alias("done"),
         F.lit(False).alias("cycle"),
     ).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    while state.where(~F.col("done")).limit(1).count():
         nxt = state.select("user_id", F.col("code").alias("ptr"), F.col("ptr").alias("_ptr2"),
                            F.col("dist").alias("_dist2"), F.col("done").alias("_done2"),
                            F.col("cycle").alias("_cycle2"))
@@ -72,9 +68,11 @@ def resolve_chains(crosswalk: DataFrame) -> DataFrame:
 def alias_groups(crosswalk: DataFrame) -> DataFrame:
     """Connected components of each user's crosswalk, links undirected.
 
-    Minimum-label propagation with pointer jumping: every round a code takes
-    the smallest label among itself and its neighbours, then the label of
-    that label.  ``group_code`` is the smallest code of the component.
+    Every round a code takes the smallest label among itself and its
+    neighbours, offers that label to the code it was labelled with before, and
+    then takes the label of its label.  The offers merge whole groups at once,
+    so long chains need few rounds.  ``group_code`` is the smallest code of the
+    component.
     """
     checkpoint_root(crosswalk.sparkSession)
     a = crosswalk.select("user_id", F.col("from_cons_unit").alias("v"), F.col("to_cons_unit").alias("w"))
@@ -82,11 +80,15 @@ def alias_groups(crosswalk: DataFrame) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = (edges.groupBy("user_id", "v").agg(F.least(F.min("w"), F.first("v")).alias("label"))
               .checkpoint(eager=True))
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         neigh = (edges.join(labels.select("user_id", F.col("v").alias("w"), F.col("label").alias("_nl")),
                             ["user_id", "w"])
                  .groupBy("user_id", "v").agg(F.min("_nl").alias("_nmin")))
-        step = (labels.join(neigh, ["user_id", "v"], "left")
+        offers = (labels.join(neigh, ["user_id", "v"])
+                  .select("user_id", F.col("label").alias("v"), "_nmin").unionByName(neigh)
+                  .groupBy("user_id", "v").agg(F.min("_nmin").alias("_nmin")))
+        step = (labels.join(offers, ["user_id", "v"], "left")
                 .select("user_id", "v", F.least("label", F.coalesce("_nmin", "label")).alias("label")))
         jump = (step.join(step.select("user_id", F.col("v").alias("label"), F.col("label").alias("_ll")),
                           ["user_id", "label"], "left")
@@ -95,8 +97,6 @@ def alias_groups(crosswalk: DataFrame) -> DataFrame:
         changed = (new.join(labels.withColumnRenamed("label", "_old"), ["user_id", "v"])
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, ["user_id", "label"])
             .select("user_id", F.col("v").alias("code"), F.col("label").alias("group_code"), "group_size"))

@@ -92,9 +92,8 @@ def status_updates(classified: DataFrame, per_ref: DataFrame) -> DataFrame:
 
 def comment_outcomes(classified: DataFrame, per_ref: DataFrame) -> DataFrame:
     """Every comment action: trimmed text, accepted flag and reject reason."""
-    c = classified.where(F.col("kind") == "comment").join(per_ref.select(*REF), REF, "left_semi")
-    known = c.select("action_id").withColumn("_known", F.lit(True))
-    allc = classified.where(F.col("kind") == "comment").join(known, "action_id", "left")
+    known = per_ref.select(*REF).withColumn("_known", F.lit(True))
+    allc = classified.where(F.col("kind") == "comment").join(known, REF, "left")
     reason = (F.when(F.col("comment_t") == "", F.lit("blank"))
               .when(F.col("_known").isNull(), F.lit("unknown_issue")))
     return allc.select("action_id", *REF, "user_id", F.col("comment_t").alias("comment"),

@@ -3,7 +3,11 @@
 Stage 1 is exact for distances up to ``radius``: two codes within ``k``
 edits share a string obtained by deleting at most ``k`` characters from
 each, so an equi-join on such deletion variants finds every master code
-within the radius without enumerating code pairs.  Stage 2 handles only the
+within the radius without enumerating code pairs.  A long code has too many
+variants; there the equi-join is on pieces instead: of ``k + 1`` pieces of one
+code, ``k`` edits leave at least one whole, moved by at most ``k`` places.
+
+Stage 2 handles only the
 unknown codes with no master code inside the radius, comparing them with
 their own submission's master codes; the minimum is aggregated per code
 right after the comparison.
@@ -11,13 +15,14 @@ right after the comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Codes longer than this are matched by pieces, others by deletion variants.
 MAX_VARIANT_LENGTH = 24
 
 
-def _deletions(col: str) -> F.Column:
+def _deletions(col: str) -> Column:
     """Array of the strings obtained by deleting exactly one character."""
     s = F.col(col)
     n = F.length(s)
@@ -38,6 +43,30 @@ def deletion_variants(df: DataFrame, col: str, radius: int) -> DataFrame:
     return out.distinct()
 
 
+def _pieces(df: DataFrame, col: str, radius: int, total: Column, shift: Column) -> DataFrame:
+    """Rows of ``df`` with each of the ``radius + 1`` pieces that a code of
+    ``total`` characters has, cut from ``col`` at the piece's place plus ``shift``."""
+    start = F.floor(F.col("part") * F.col("total") / (radius + 1)).cast("int")
+    stop = F.floor((F.col("part") + 1) * F.col("total") / (radius + 1)).cast("int")
+    return (df.withColumn("total", total).withColumn("shift", shift)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(radius))))
+            .where(start + F.col("shift") >= 0)
+            .select(*df.columns, "total", "part",
+                    F.substring(F.col(col), start + F.col("shift") + 1, stop - start).alias("piece")))
+
+
+def long_candidates(codes: DataFrame, keys: DataFrame, radius: int) -> DataFrame:
+    """Pairs of long codes that share a piece; every pair within ``radius`` is among them."""
+    offsets = F.explode(F.sequence(F.lit(-radius), F.lit(radius)))
+    # A short code can be within the radius of a long one.
+    codes = codes.where(F.length("unknown_code") > MAX_VARIANT_LENGTH - radius)
+    keys = keys.where(F.length("cons_unit") > MAX_VARIANT_LENGTH - radius)
+    cut = _pieces(codes.withColumn("growth", offsets), "unknown_code", radius,
+                  F.length("unknown_code") + F.col("growth"), offsets).drop("growth")
+    whole = _pieces(keys, "cons_unit", radius, F.length("cons_unit"), F.lit(0))
+    return cut.join(whole, ["submission_id", "total", "part", "piece"])
+
+
 def nearest_codes(unknown: DataFrame, master_keys: DataFrame, radius: int = 2) -> DataFrame:
     """``unknown``: (submission_id, dataset, unknown_code); ``master_keys``:
     (submission_id, cons_unit).  Returns one row per unknown code with the
@@ -48,8 +77,9 @@ def nearest_codes(unknown: DataFrame, master_keys: DataFrame, radius: int = 2) -
     short_keys = keys.where(F.length("cons_unit") <= MAX_VARIANT_LENGTH)
     cv = deletion_variants(short_codes, "unknown_code", radius)
     kv = deletion_variants(short_keys, "cons_unit", radius)
-    cand = (cv.join(kv, ["submission_id", "variant"]).select("submission_id", "unknown_code", "cons_unit")
-            .distinct()
+    pair = ["submission_id", "unknown_code", "cons_unit"]
+    cand = (cv.join(kv, ["submission_id", "variant"]).select(*pair)
+            .unionByName(long_candidates(codes, keys, radius).select(*pair)).distinct()
             .withColumn("distance", F.levenshtein("unknown_code", "cons_unit"))
             .where(F.col("distance") <= radius))
     best = F.min(F.struct("distance", "cons_unit"))

@@ -8,9 +8,14 @@ Layout under ``store_dir`` (Parquet, each table partitioned by run id):
 * ``run_headers/submission_id=<run>/``: one header per checked submission.
 
 Writes use dynamic partition overwrite, so saving a run again replaces its
-partitions instead of adding rows.  The header is written last: a header
-implies complete snapshots, and a restarted job checks only submissions
-without a header, replacing any partial output they left behind.
+partitions instead of adding rows.  Each table also gets one marker row per
+submission (``stored`` is false, all else null), so a run that has no rows any more
+still replaces those it had.  Readers of this module leave markers out.
+
+The header is written last, and saving a run again first marks the header it
+has as incomplete.  So a complete header implies complete snapshots, and a
+restarted job checks only submissions without one, replacing any partial
+output they left behind.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
-from ledgerlint.session import default_store
+from ledgerlint.session import default_store, path_exists
 
 SNAPSHOT_TABLES = ["consolidation_units", "leases", "employees", "production_sites", "coverage_matrix",
                    "issues", "summary"]
@@ -32,13 +37,6 @@ SNAPSHOT_TABLES = ["consolidation_units", "leases", "employees", "production_sit
 CHECK_TABLES = ["coverage_matrix", "issues", "summary"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class RunStore:
     """Read and write access to the stored runs of one folder of submissions."""
 
@@ -50,7 +48,13 @@ class RunStore:
         return "/".join([self.store_dir, *parts])
 
     def has(self, *parts: str) -> bool:
-        return _exists(self.spark, self.path(*parts))
+        return path_exists(self.spark, self.path(*parts))
+
+    def _write_snapshot(self, df: DataFrame, headers: DataFrame, name: str) -> None:
+        runs = headers.where(~F.col("blocked"))
+        rows = df.join(runs, "submission_id", "left_semi").withColumn("stored", F.lit(True))
+        markers = headers.select("submission_id").withColumn("stored", F.lit(False))
+        self._write(rows.unionByName(markers, allowMissingColumns=True), "snapshots", name)
 
     def _write(self, df: DataFrame, *parts: str) -> None:
         # Range-partition on (run, row order): each task writes a contiguous
@@ -67,12 +71,13 @@ class RunStore:
         if not self.has("run_headers"):
             return self.spark.createDataFrame([], _header_schema())
         df = self.spark.read.parquet(self.path("run_headers"))
-        return df.withColumn("submission_id", F.col("submission_id").cast("bigint")).select(*HEADER_COLUMNS)
+        return df.where("complete").withColumn("submission_id", F.col("submission_id").cast("bigint")).select(
+            *HEADER_COLUMNS)
 
     def snapshot(self, table_name: str) -> DataFrame | None:
         if table_name not in SNAPSHOT_TABLES or not self.has("snapshots", table_name):
             return None
-        df = self.spark.read.parquet(self.path("snapshots", table_name))
+        df = self.spark.read.parquet(self.path("snapshots", table_name)).where("stored").drop("stored")
         return df.withColumn("submission_id", F.col("submission_id").cast("bigint"))
 
     def run_issues(self) -> DataFrame | None:
@@ -87,25 +92,29 @@ class RunStore:
         the issues snapshot carries each issue's review status (OPEN) and
         owner (none).  Returns the number of headers written."""
         names = tables or SNAPSHOT_TABLES
+        saved_before = self.has("run_headers")
+        if only_missing and saved_before:
+            # Checkpointed so that the plan which writes headers does not read them.
+            missing = ws.tables.submissions.select("submission_id").join(
+                self.headers(), "submission_id", "left_anti").distinct().checkpoint(eager=True)
+            if missing.isEmpty():
+                return 0
+            ws = Workspace(self.spark, ws.tables_dir, scope=missing)
         # Shared intermediates of every snapshot, kept across the writes;
         # lost blocks are recomputed from lineage.
         cached = [ws.check.presence.persist(StorageLevel.MEMORY_AND_DISK),
                   ws.check.remap_pairs.persist(StorageLevel.MEMORY_AND_DISK)]
-        headers = ws.run_headers
-        if only_missing and self.has("run_headers"):
-            # Checkpointed so the plan that writes run_headers does not read it.
-            done = self.headers().select("submission_id").checkpoint(eager=True)
-            headers = headers.join(done, "submission_id", "left_anti")
-        headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
+        headers = ws.run_headers.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pending = headers.count()
             if pending == 0:
                 return 0
-            runs = headers.where(~F.col("blocked")).select("submission_id")
+            if saved_before and not only_missing:
+                self._write(headers.withColumn("complete", F.lit(False)), "run_headers")
             snaps = SnapshotPlan(ws)
             for name in names:
-                self._write(snaps.table(name).join(runs, "submission_id", "left_semi"), "snapshots", name)
-            self._write(headers, "run_headers")
+                self._write_snapshot(snaps.table(name), headers, name)
+            self._write(headers.withColumn("complete", F.lit(True)), "run_headers")
         finally:
             for df in cached:
                 df.unpersist()

@@ -65,8 +65,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def default_store(spark: SparkSession, tables_dir: str) -> str:
-    """Run store for a given input folder, placed under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    """Store for the results of one input folder, the same in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the
+    subfolder that each session makes there for its own checkpoints, so a
+    restarted job finds what an earlier one stored.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    place = tables_dir if ":/" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(place.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{root.rstrip('/')}/ledgerlint-store/{digest}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlint.model import SCHEMAS
+from ledgerlint.session import apply_job_conf
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,9 @@ class SubmissionTables:
     scope: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        apply_job_conf(self.spark)
+
     # Tables owned by users rather than submissions; never narrowed by scope.
     USER_TABLES = ("unit_code_edits", "template_edits")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from datetime import datetime, time, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree as ET
 
@@ -33,6 +34,12 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+#: Built-in number formats that show dates or times.
+_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+#: Parts of a number format that are no placeholders: quoted, escaped and bracketed text.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+#: Cells in one Arrow batch of the cell table.
+CHUNK_CELLS = 50_000
 
 
 def _col_index(letters: str) -> int:
@@ -48,9 +55,31 @@ def _number_text(text: str) -> str:
         d = Decimal(text)
     except Exception:
         return text
-    if d == d.to_integral_value():
-        return str(d.to_integral_value())
-    return format(d.normalize(), "f")
+    return format(d.to_integral_value() if d == d.to_integral_value() else d.normalize(), "f")
+
+
+def _date_styles(styles: bytes) -> set[int]:
+    """Positions of the cell styles that show a number as a date or time."""
+    root = ET.fromstring(styles)
+    codes = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iterfind("m:numFmts/m:numFmt", _NS)}
+    return {i for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS))
+            if (n := int(xf.get("numFmtId", 0))) in _DATE_FORMATS
+            or re.search("[ymdhs]", _FORMAT_TEXT.sub("", codes.get(n, "")), re.IGNORECASE)}
+
+
+def _date_text(text: str, first_day: datetime) -> str:
+    """A serial day number as a date, with the time of day unless it is midnight.
+
+    Numbers that are no date stay numbers.
+    """
+    try:
+        days = float(text)
+        if first_day.year == 1899 and days < 60:
+            days += 1  # 1900 counts as a leap year in these files
+        moment = first_day + timedelta(seconds=round(days * 86_400))
+    except (ValueError, OverflowError):
+        return _number_text(text)
+    return moment.strftime("%Y-%m-%d" if moment.time() == time() else "%Y-%m-%d %H:%M:%S")
 
 
 def _text_of(node) -> str:
@@ -72,15 +101,21 @@ def decode_workbook(content: bytes):
                 target = rel.get("Target", "")
                 target = target.lstrip("/") if target.startswith("/") else "xl/" + target
                 rels[rel.get("Id")] = target
+        dates = _date_styles(zf.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         book = ET.fromstring(zf.read("xl/workbook.xml"))
+        settings = book.find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
         for pos, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             part = rels.get(sheet.get(f"{{{_NS['r']}}}id"), f"xl/worksheets/sheet{pos + 1}.xml")
             root = ET.fromstring(zf.read(part))
+            line = -1
             for row in root.iter(f"{{{_NS['m']}}}row"):
+                line, column = int(row.get("r", line + 2)) - 1, -1
                 for c in row.findall("m:c", _NS):
+                    # A cell without a reference follows the one before it.
                     m = _REF.match(c.get("r", ""))
-                    if not m:
-                        continue
+                    column = _col_index(m.group(1)) if m else column + 1
                     kind = c.get("t", "n")
                     v = c.find("m:v", _NS)
                     if kind == "s" and v is not None:
@@ -91,16 +126,19 @@ def decode_workbook(content: bytes):
                     elif kind == "b" and v is not None:
                         text = "TRUE" if v.text == "1" else "FALSE"
                     elif v is not None and v.text is not None:
-                        text = v.text if kind in ("str", "e") else _number_text(v.text)
+                        if kind == "n" and int(c.get("s", 0)) in dates:
+                            text = _date_text(v.text, first_day)
+                        else:
+                            text = _number_text(v.text) if kind == "n" else v.text
                     else:
                         continue
-                    yield pos, sheet.get("name"), int(m.group(2)) - 1, _col_index(m.group(1)), text
+                    yield pos, sheet.get("name"), line, column, text
 
 
 def _decode_batches(batches):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            out = []
             try:
                 cells = list(decode_workbook(bytes(content)))
                 headers = {(s, c): t.strip() for s, _, r, c, t in cells if r == 0}
@@ -108,13 +146,20 @@ def _decode_batches(batches):
                     out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, None))
             except Exception as exc:  # a corrupt or non-xlsx file is reported, not fatal
                 out.append((path, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["source", "sheet_pos", "sheet_name", "row_no", "col_pos", "header",
-                                         "value", "error"])
+            for start in range(0, len(out), CHUNK_CELLS):
+                yield pd.DataFrame(out[start:start + CHUNK_CELLS],
+                                   columns=["source", "sheet_pos", "sheet_name", "row_no", "col_pos", "header",
+                                            "value", "error"])
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Cell table of every sheet of every workbook in ``folder``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return workbook_cells(files)
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Cell table of workbooks given as rows of ``path`` and ``content`` (bytes)."""
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
@@ -125,12 +170,21 @@ def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) ->
     for each canonical field.  Two fields may take the same column.  Optional
     fields absent from the mapping are derived (``cons_unit_name`` from
     ``company_name`` for the master) or left null; ``cons_unit`` and
-    ``country`` are trimmed.
+    ``country`` are trimmed.  Rows without a value in any mapped column stay.
+    ``other_columns`` lists position, header and value of the unmapped cells.
     """
     fields = CANONICAL_FIELDS[dataset]
-    data = cells.where(F.col("row_no") >= 0).select("source", "sheet_pos", "row_no", "col_pos", "value")
-    picked = data.join(mapping.select("source", "sheet_pos", "col_pos", "field"), ["source", "sheet_pos", "col_pos"])
-    wide = picked.groupBy("source", "row_no").pivot("field", fields).agg(F.first("value"))
+    data = cells.where(F.col("row_no") >= 0).select(
+        "source", "sheet_pos", "row_no", "col_pos", "header", "value")
+    columns = (mapping.where(F.col("col_pos").isNotNull()).groupBy("source", "sheet_pos", "col_pos")
+               .agg(F.collect_set("field").alias("chosen_for")))
+    sheets = mapping.select("source", "sheet_pos").distinct()
+    picked = (data.join(sheets, ["source", "sheet_pos"], "left_semi")
+              .join(columns, ["source", "sheet_pos", "col_pos"], "left"))
+    rest = F.when(F.col("chosen_for").isNull(), F.struct("col_pos", "header", "value"))
+    wide = picked.groupBy("source", "row_no").agg(
+        *(F.max(F.when(F.array_contains("chosen_for", f), F.col("value"))).alias(f) for f in fields),
+        F.array_sort(F.collect_list(rest)).alias("other_columns"))
     for target, origin in DERIVED_FIELDS.get(dataset, {}).items():
         mapped = (mapping.where(F.col("field") == target).select("source").distinct()
                   .withColumn("_mapped", F.lit(True)))
@@ -140,7 +194,7 @@ def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) ->
     for key in ("cons_unit", "country"):
         if key in fields:
             wide = wide.withColumn(key, strip_text(key))
-    return wide.select("source", "row_no", *fields)
+    return wide.select("source", "row_no", *fields, "other_columns")
 
 
 def standard_sheets(cells: DataFrame) -> dict[str, DataFrame]:

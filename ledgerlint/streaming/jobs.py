@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.model import ISSUE_STATUSES
 from ledgerlint.functions.text import strip_keep_null, strip_text
+from ledgerlint.session import path_exists
 from ledgerlint.streaming.sources import stream_table
 
 REF = ["submission_id", "rule_id", "dataset", "record_id"]
@@ -29,10 +30,8 @@ def _replace_table(path: str):
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet: no batch has run
-        return spark.createDataFrame([], schema)
+    """The result table, empty while no batch has run; other errors are raised."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def issue_action_state(actions: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def run_crosswalk_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                .option("checkpointLocation", f"{state_dir}/_checkpoints/crosswalk")
                .foreachBatch(_replace_table(table)).trigger(availableNow=True).start())
     blank = (strip_text("from_cons_unit") == "") | (strip_text("to_cons_unit") == "")
-    rejected = (stream.where(blank).withColumn("reason", F.lit("blank_code"))
+    rejected = (stream.where(blank).dropDuplicates(["seq"]).withColumn("reason", F.lit("blank_code"))
                 .writeStream.outputMode("append").format("parquet")
                 .option("path", f"{state_dir}/crosswalk_quarantine")
                 .option("checkpointLocation", f"{state_dir}/_checkpoints/crosswalk_quarantine")

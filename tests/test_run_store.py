@@ -63,3 +63,14 @@ def test_load_run_snapshot_unknown_gives_empty(spark, scratch):
     assert queries.load_run_snapshot(spark, tables, run_id=-1, store_dir=store_dir).count() == 0
     unknown = queries.load_run_snapshot(spark, tables, table_name="nope", store_dir=store_dir)
     assert unknown.count() == 0 and unknown.columns == newest.columns
+
+
+def test_a_run_whose_issues_vanish_loses_the_stored_ones(spark, scratch):
+    tables = scale_dir("sf0.001")
+    ws = Workspace(spark, tables)
+    store = RunStore(spark, f"{scratch}/store")
+    headers = ws.run_headers.where("not blocked").orderBy("submission_id").limit(1).cache()
+    issues = ws.run_issues
+    store._write_snapshot(issues, headers, "issues")
+    store._write_snapshot(issues.limit(0), headers, "issues")
+    assert store.run_issues().count() == 0
