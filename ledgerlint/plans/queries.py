@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.operators import normalize as norm
-from ledgerlint.operators import reports
+from ledgerlint.operators import reports, scoping
 from ledgerlint.operators.crosswalk import upsert_crosswalk as fold_crosswalk
 from ledgerlint.operators.ordering import number_within, top_k_within
 from ledgerlint.operators.templates import template_fields, upsert_templates as fold_templates
@@ -539,3 +539,41 @@ def facility_type_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _lease_labels(spark, tables_dir)
     model = train_facility_model(rows.where(F.col("label") != ""))
     return predict_facility(model, rows.where(F.col("label") == ""))
+
+
+# ---- scoping ------------------------------------------------------------------------
+def lease_term_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leases with unusable terms per submission and facility type."""
+    return scoping.lease_term_profile(SubmissionTables(spark, tables_dir).lease_rows)
+
+
+def master_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master codes listed under several countries of one submission."""
+    return scoping.country_conflicts(_ws(spark, tables_dir).check.master).select(
+        "submission_id", "cons_unit", "country", "master_rows", "first_row_no", "countries")
+
+
+def issue_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's unresolved issues of the latest run and how long they have been open."""
+    from ledgerlint.operators.history import latest_run as latest
+    ws, rv, classified = _review(spark, tables_dir)
+    reviewed = rv.review_issues(ws.run_issues, rv.reference_state(classified))
+    return scoping.backlog_age(reviewed, ws.tables.submissions, latest(ws.run_ids))
+
+
+def carry_reviews_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and owner proposed for issues that an earlier run had reviewed."""
+    ws, rv, classified = _review(spark, tables_dir)
+    return scoping.reviews_to_carry(ws.run_issues, rv.reference_state(classified), ws.run_ids)
+
+
+def unit_scope_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leases, staff, sites and unresolved issues of every unit of every run."""
+    ws, rv, classified = _review(spark, tables_dir)
+    check = ws.check
+    reviewed = rv.review_issues(ws.run_issues, rv.reference_state(classified))
+    unresolved = ws.run_issues.select("submission_id", "issue_no", "cons_unit").join(
+        reviewed.where(F.col("status").isin(*scoping.UNRESOLVED)), ["submission_id", "issue_no"], "left_semi")
+    staff = check.headcount.groupBy("submission_id", "cons_unit").agg(F.sum("fte_total").alias("fte_total"))
+    master = check.master.join(ws.run_ids, "submission_id", "left_semi")
+    return scoping.unit_register(master, check.remap_pairs, check.translate(staff, EMPLOYEES), unresolved)

@@ -1,0 +1,14 @@
+-- Master codes that one submission lists under two or more countries.
+WITH keys AS (
+    SELECT submission_id, row_no,
+           trim(coalesce(cons_unit, ''), blanks) AS cons_unit, trim(coalesce(country, ''), blanks) AS country
+    FROM entity_master, (SELECT string_agg(chr(c::INTEGER), '') AS blanks FROM (
+        SELECT unnest(range(9, 14) || range(28, 33) || [133, 160, 5760] || range(8192, 8203)
+                      || [8232, 8233, 8239, 8287, 12288]) AS c))
+), grouped AS (
+    SELECT submission_id, cons_unit, country, count(*) AS master_rows, min(row_no) AS first_row_no
+    FROM keys GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY submission_id, cons_unit) AS countries
+FROM grouped
+QUALIFY countries > 1

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Plans of the full check are long; their text is kept for every execution.
+    "spark.sql.maxPlanStringLength": "100000",
     "spark.ui.enabled": "false",
 }
 
