@@ -37,6 +37,8 @@ SPAN = WINDOW + PLACES - 1
 BLOCK_BYTES = 4_000_000
 #: A prefix that occurs more often is replaced by the full window.
 GROUP_SUFFIXES = 100_000
+#: Parts in which a task grows its subtrees, one after another.
+TREE_PARTS = 8
 UNIQUE, SHARED, FREQUENT = 0, 1, 2
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LAST_ID = np.iinfo(np.int64).max
@@ -44,7 +46,11 @@ REPORT = ("n_words", "n_removed", "kept_sha256")
 
 
 class Block:
-    """Words of a block's documents, and the prefix that each window chooses."""
+    """Word hashes of a block's documents, and the prefix that each window chooses.
+
+    The words themselves take ten times the text's memory, so they are split
+    off again, one document at a time, where they are needed.
+    """
 
     def __init__(self, docs: pa.Table):
         # Order by content, so that each step sees the same block.
@@ -52,21 +58,17 @@ class Block:
         docs = docs.take(pa.compute.sort_indices(docs, [("_id", "ascending"), ("text", "ascending")]))
         self.docs, self.ids = docs.drop_columns("_id"), docs["_id"].to_numpy()
         self.texts = [(x.as_py() or "").encode() for x in docs["text"]]
-        self.words = []
-        lengths = []
-        for text in self.texts:
-            words = text.split()  # bytes: ASCII white space only
-            self.words += words
-            lengths.append(len(words))
+        hashes = [word_hashes(text.split()) for text in self.texts]  # bytes: ASCII white space only
+        lengths = [len(x) for x in hashes]
         self.ends = np.cumsum(lengths)
-        self.hashes = word_hashes(self.words)
-        self.doc = np.repeat(np.arange(len(lengths)), lengths)
+        self.hashes = np.concatenate([np.empty(0, np.uint64), *hashes])
+        self.doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self._choose()
 
     def _choose(self) -> None:
-        count = max(0, len(self.words) - WINDOW + 1)
+        count = max(0, len(self.hashes) - WINDOW + 1)
         prefixes = sequence_hashes(self.hashes, PREFIX)
-        best, place = prefixes[:count].copy(), np.arange(count)
+        best, place = prefixes[:count].copy(), np.arange(count, dtype=np.int32)
         for step in range(1, PLACES):
             smaller = prefixes[step:count + step] < best
             best[smaller] = prefixes[step:count + step][smaller]
@@ -102,7 +104,7 @@ class Block:
         window = sequence_hashes(self.hashes, WINDOW)
         key = np.concatenate([self.prefix[some], window[single]])
         codes = np.append((self.hashes >> np.uint64(32)).astype(np.uint32), np.zeros(SPAN, np.uint32))
-        words = codes[first[:, None] + np.arange(SPAN)]
+        words = np.stack([codes[first + i] for i in range(SPAN)], axis=1)
         words[np.arange(SPAN) >= (count + WINDOW - 1)[:, None]] = 0
         # The last window's hash and the first one's tell runs of one length apart.
         same = window[first] * np.uint64(31) + window[first + count - 1] * np.uint64(7) + count.astype(np.uint64)
@@ -119,7 +121,7 @@ class Block:
         texts, report, begin = [], [], 0
         for text, original, end in zip(self.texts, self.docs["text"], self.ends.tolist()):
             gone = removed[begin:end]
-            kept = self.words[begin:end]
+            kept = text.split()
             if gone.any():
                 kept = [w for w, g in zip(kept, gone.tolist()) if not g]
                 texts.append(_cut(text, gone).decode())
@@ -174,11 +176,13 @@ def deep_nodes(words: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _grow_subtrees(rows: pa.Table) -> pa.Table:
     words = unpack(rows["words"], "<u4").reshape(-1, SPAN)
     counts, ids = unpack(rows["suffixes"], "u1").astype(np.int64), unpack(rows["ids"], "<i8")
-    run = np.repeat(np.arange(len(counts)), counts)
-    start = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    suffixes = words[run[:, None], start[:, None] + np.arange(WINDOW)]
+    part = unpack_keys(rows["keys"]) % np.uint64(TREE_PARTS)
     first = np.full((len(counts), PLACES), LAST_ID)
-    first[run, start] = deep_nodes(suffixes, ids[run])
+    for own in (np.flatnonzero(part == i) for i in range(TREE_PARTS)):
+        run = np.repeat(own, counts[own])
+        start = np.arange(len(run)) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
+        suffixes = np.stack([words[run, start + i] for i in range(WINDOW)], axis=1)
+        first[run, start] = deep_nodes(suffixes, ids[run])
     return replies(rows, first)
 
 
@@ -205,7 +209,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, group_suffix
 
     def finish(docs: pa.Table, found: pa.Table) -> pa.Table:
         block = Block(docs)
-        edges = np.zeros(len(block.words) + 1, np.int64)
+        edges = np.zeros(len(block.hashes) + 1, np.int64)
         trees = found.filter(pa.compute.equal(found["step"], 2))
         if len(trees):
             kinds = found.filter(pa.compute.equal(found["step"], 1))
