@@ -39,8 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids, checked by decoding them: a text that came back changed stops the job."""
-    decoded = decode_documents(encode_documents(docs, rank_file()), rank_file())
+    """Token ids, checked by decoding them: a text that came back changed stops the job.
+
+    The ids are written first, so that a task never runs two Python workers at once.
+    """
+    path = shared_folder(spark, "corpus-tokens")
+    encode_documents(docs, rank_file()).write.parquet(path)
+    decoded = decode_documents(spark.read.parquet(path), rank_file())
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     sound = F.when(same, F.col("token_ids")).otherwise(
         F.raise_error(F.concat(F.lit("changed by tokens: "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
