@@ -74,16 +74,16 @@ RULES = [
      "suggested_action": "Correct the code in the extract, add a crosswalk entry, or add the unit to the master."},
     {"rule_id": "COV_001", "severity": "MEDIUM", "dataset": MASTER,
      "title": "Master unit without operational data",
-     "suggested_action": "Confirm whether the unit is dormant or a holding; otherwise find the missing extract rows."},
+     "suggested_action": "Ask the reporting entity if it had leases, staff or sites in this period."},
     {"rule_id": "EMP_001", "severity": "LOW", "dataset": EMPLOYEES,
      "title": "Employee row with no positive FTE",
-     "suggested_action": "Recheck the HR extract: drop empty rows or supply the FTE split."},
+     "suggested_action": "Enter staff numbers above zero for this unit, or leave the row out of the upload."},
     {"rule_id": "LEASE_001", "severity": "LOW", "dataset": LEASES,
      "title": "Lease without facility type",
      "suggested_action": "Classify the facility (office, warehouse, production, ...) in the extract or the mapping."},
     {"rule_id": "SITE_001", "severity": "LOW", "dataset": SITES,
      "title": "Production site without a name",
-     "suggested_action": "Supply the site name in the source extract."},
+     "suggested_action": "Name the site, so that readers can tell it from the others."},
 ]
 
 FTE_COLUMNS = ["admin_ftes", "service_production_ftes", "legal_ftes", "r_and_d_ftes", "sales_mkt_ftes"]
