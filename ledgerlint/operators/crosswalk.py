@@ -7,7 +7,7 @@ latest accepted edit per (user, old code) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import strip_keep_null, strip_text
@@ -52,6 +52,39 @@ def current_targets(edits: DataFrame) -> DataFrame:
     return t.groupBy("user_id", "from_cons_unit").agg(F.max_by("to_cons_unit", "seq").alias("to_cons_unit"))
 
 
+def target_history(edits: DataFrame) -> DataFrame:
+    """What each old code stood for over time: (user_id, from_cons_unit,
+    to_cons_unit, valid_from, valid_to), with ``valid_to`` excluded and null
+    while the entry is in force.  At any moment the highest seq created so far
+    wins, so an edit created late with a low seq opens no new period."""
+    t = _trimmed_edits(edits).where((F.col("from_cons_unit") != "") & (F.col("to_cons_unit") != "")
+                                    & F.col("created_at").isNotNull())
+    moments = t.groupBy("user_id", "from_cons_unit", "created_at").agg(
+        F.max(F.struct("seq", "to_cons_unit")).alias("latest"))
+    code = Window.partitionBy("user_id", "from_cons_unit").orderBy("created_at")
+    earlier = F.max("latest.seq").over(code.rowsBetween(Window.unboundedPreceding, -1))
+    changes = (moments.withColumn("_earlier", earlier)
+               .where(F.col("_earlier").isNull() | (F.col("latest.seq") > F.col("_earlier"))))
+    return changes.select("user_id", "from_cons_unit", "latest.to_cons_unit", F.col("created_at").alias("valid_from"),
+                          F.lead("created_at").over(code).alias("valid_to"))
+
+
+def remap_codes_at_upload(pairs: DataFrame, submissions: DataFrame, history: DataFrame,
+                          code_col: str = "raw_code") -> DataFrame:
+    """Like ``remap_codes``, with the entries in force when a submission was
+    uploaded.  Periods of a code do not overlap, so rows never multiply."""
+    owners = submissions.select("submission_id", "user_id", "uploaded_at")
+    past = history.select(F.col("user_id").alias("_user"), F.col("from_cons_unit").alias("_from"),
+                          F.col("to_cons_unit").alias("_to"), "valid_from", "valid_to")
+    in_force = ((F.col("uploaded_at") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("uploaded_at") < F.col("valid_to"))))
+    return (pairs.join(owners, "submission_id", "left")
+            .join(past, (F.col("user_id") == F.col("_user")) & (F.col(code_col) == F.col("_from")) & in_force, "left")
+            .withColumn("remapped", F.col("_to").isNotNull())
+            .withColumn("cons_unit", F.coalesce(F.col("_to"), F.col(code_col)))
+            .drop("_user", "_from", "_to", "valid_from", "valid_to", "user_id", "uploaded_at"))
+
+
 def remap_codes(pairs: DataFrame, submissions: DataFrame, crosswalk: DataFrame,
                 code_col: str = "raw_code") -> DataFrame:
     """Translate ``code_col`` of (submission_id, code) rows through the

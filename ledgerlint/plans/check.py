@@ -24,7 +24,8 @@ from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
 from ledgerlint.operators import coverage as cov
 from ledgerlint.operators import rules
-from ledgerlint.operators.crosswalk import current_targets, remap_codes, upsert_crosswalk
+from ledgerlint.operators.crosswalk import (current_targets, remap_codes, remap_codes_at_upload, target_history,
+                                            upsert_crosswalk)
 from ledgerlint.operators.normalize import (normalize_headcount, normalize_leases, normalize_master,
                                             normalize_sites)
 from ledgerlint.sources.tables import SubmissionTables
@@ -79,6 +80,9 @@ class ReconciliationCheck:
         translated ``cons_unit``."""
         pairs = (self.extract_codes.groupBy("dataset", "submission_id", "raw_code")
                  .agg(F.count(F.lit(1)).alias("rows")))
+        return self.translate_codes(pairs)
+
+    def translate_codes(self, pairs: DataFrame) -> DataFrame:
         return remap_codes(pairs, self.submissions, current_targets(self.tables.unit_code_edits))
 
     def translate(self, rows: DataFrame, dataset: str) -> DataFrame:
@@ -161,3 +165,10 @@ class ReconciliationCheck:
         """Per submission: issue_points, coverage_points, risk_score,
         master_units and issues_count (every submission gets a row)."""
         return cov.risk_score(self.coverage_counts, self.issue_counts, self.submissions)
+
+
+class CheckAtUpload(ReconciliationCheck):
+    """The same check with each user's crosswalk as it stood when they uploaded."""
+
+    def translate_codes(self, pairs: DataFrame) -> DataFrame:
+        return remap_codes_at_upload(pairs, self.submissions, target_history(self.tables.unit_code_edits))

@@ -17,6 +17,7 @@ from ledgerlint.operators import reports, scoping
 from ledgerlint.operators.crosswalk import upsert_crosswalk as fold_crosswalk
 from ledgerlint.operators.ordering import number_within, top_k_within
 from ledgerlint.operators.templates import template_fields, upsert_templates as fold_templates
+from ledgerlint.plans.check import CheckAtUpload
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources.tables import SubmissionTables
 
@@ -157,6 +158,22 @@ def rule_count_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "risk_score"))
 
 
+def recheck_after_crosswalk_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What later crosswalk edits fixed or broke: issues, unknown codes and risk
+    of every run under the crosswalk at its upload and under the current one."""
+    ws = _ws(spark, tables_dir)
+    out = ws.run_ids
+    for check, when in ((CheckAtUpload(ws.tables), "before"), (ws.check, "after")):
+        counts = check.issue_counts.select("submission_id", F.col("ds_001").alias("unknown"))
+        result = check.scores.join(counts, "submission_id", "left").select(
+            "submission_id", F.col("issues_count").alias(f"issues_{when}"),
+            F.coalesce("unknown", F.lit(0)).cast("bigint").alias(f"unknown_{when}"),
+            F.col("risk_score").alias(f"risk_{when}"))
+        out = out.join(result, "submission_id", "left")
+    return out.select("submission_id", "user_id", *(f"{name}_{when}" for name in ("issues", "unknown", "risk")
+                                                    for when in ("before", "after")))
+
+
 # ---- crosswalk and templates ------------------------------------------------------
 def upsert_crosswalk(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fold crosswalk edits into the current crosswalk; edits with a blank

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Unions that keep their inputs' partitioning fail when adaptive execution
+    # has coalesced one input and not the other.
+    "spark.sql.unionOutputPartitioning": "false",
     # Plans of the full check are long; their text is kept for every execution.
     "spark.sql.maxPlanStringLength": "100000",
     "spark.ui.enabled": "false",
