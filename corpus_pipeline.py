@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.byte_bpe import decode_documents, encode_documents, rank_file
-from ledgerlint.llm.common import read_table, shared_folder
+from ledgerlint.llm.common import read_table, shared_folder, use_document_settings
 from ledgerlint.llm.mixing import mix_corpus
 from ledgerlint.llm.quality_rules import clean_documents
 from ledgerlint.llm.repeated_passages import remove_repeats
@@ -19,22 +19,26 @@ from ledgerlint.llm.simhash import without_near_duplicates
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject poor documents and drop poor lines from the others."""
+    use_document_settings(spark)
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    use_document_settings(spark)
     return without_near_duplicates(docs).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that earlier documents have, and documents that are nothing else."""
+    use_document_settings(spark)
     left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or thin out sources to meet the target weights."""
+    use_document_settings(spark)
     return mix_corpus(docs).select(docs.columns)
 
 
@@ -43,6 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
     The ids are written first, so that a task never runs two Python workers at once.
     """
+    use_document_settings(spark)
     path = shared_folder(spark, "corpus-tokens")
     encode_documents(docs, rank_file()).write.parquet(path)
     decoded = decode_documents(spark.read.parquet(path), rank_file())

@@ -17,9 +17,16 @@ BATCH_ROWS = 500
 BROADCAST_ROWS = 100_000
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, with Arrow batches sized for whole documents."""
+def use_document_settings(spark: SparkSession) -> None:
+    """Arrow batches sized for whole documents, and unions whose inputs may
+    differ in partitions, as they do once adaptive execution coalesces one."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table, read with the settings for documents."""
+    use_document_settings(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
