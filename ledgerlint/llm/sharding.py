@@ -1,21 +1,24 @@
 """Two-pass external shuffle into training shards.
 
-Pass one scatters rows over memory-sized buckets by a seeded hash; pass two
-shuffles each bucket with Fisher-Yates.  The buckets laid end to end are one
-random order of all rows, which is cut into shards of equal row counts.
+Pass one scatters whole rows over memory-sized buckets by a seeded hash; pass
+two shuffles each bucket with Fisher-Yates and writes it.  The buckets laid end
+to end are one random order of all rows, which is cut into shards of equal row
+counts, so each bucket is a range of slots and several tasks write one shard.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ledgerlint.llm.common import join_measured, materialize, read_table
+from ledgerlint.llm.common import join_measured, materialize, read_table, shared_folder
 
-#: Rows of a bucket; with the columns that are shuffled it must fit a task.
+#: Buckets are so many that their mean stays within these; a task holds one at a time.
 BUCKET_ROWS = 50_000
+BUCKET_BYTES = 8_000_000
 
 
 def fisher_yates(n: int, rng: np.random.Generator) -> np.ndarray:
@@ -25,7 +28,21 @@ def fisher_yates(n: int, rng: np.random.Generator) -> np.ndarray:
     return order
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def _row_bytes(rows: DataFrame) -> Column:
+    """Bytes of a row's columns of variable length, nested ones as text."""
+    size = F.lit(0).cast("long")
+    for field in rows.schema:
+        kind, column = field.dataType, F.col(f"`{field.name}`")
+        if isinstance(kind, (ArrayType, MapType, StructType)):
+            column = column.cast("string")
+        elif not isinstance(kind, (StringType, BinaryType)):
+            continue
+        size += F.coalesce(F.octet_length(column), F.lit(0))
+    return size
+
+
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_rows: int = BUCKET_ROWS,
+                        bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0) to all rows.
 
     Shard sizes differ by one row at most.  The order depends on the seed and
@@ -33,8 +50,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_row
     equal rows are interchangeable, and an empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
-    total = rows.count()
-    buckets = max(1, -(-total // bucket_rows))
+    total, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))).first()
+    buckets = max(1, -(-total // bucket_rows), -(-size // bucket_bytes))
     hashed = F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in rows.columns))
     scattered = rows.withColumn("_hash", hashed).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     # One row per bucket: where its rows begin in the order of all rows.
@@ -46,8 +63,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_row
 
     def shuffle(bucket: pa.Table) -> pa.Table:
         rng = np.random.default_rng([seed, bucket["_bucket"][0].as_py()])
-        bucket = bucket.take(pa.array(np.argsort(bucket["_hash"].to_numpy(), kind="stable")))
-        bucket = bucket.take(pa.array(fisher_yates(len(bucket), rng)))
+        order = np.argsort(bucket["_hash"].to_numpy(), kind="stable")
+        bucket = bucket.take(pa.array(order[fisher_yates(len(bucket), rng)]))
         place = bucket["_start"].to_numpy() + np.arange(len(bucket))
         shard = place * shards // total
         slot = place - -(-shard * total // shards)
@@ -56,20 +73,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_row
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name in out),
                         "shard int", "slot long"])
-    return placed.groupBy("_bucket").applyInArrow(shuffle, schema)
+    # Neighbouring buckets go to one task, whose rows are then one range of slots.
+    return placed.repartitionByRange("_bucket").groupBy("_bucket").applyInArrow(shuffle, schema)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write each shard's rows in slot order below ``folder``/shard=N."""
-    (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
+    """Write all rows below ``folder``/shard=N, each file in slot order.
+
+    Rows stay in the tasks that hold them, so a shard has a file from each.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """Shard and slot of every document, with its size and checksum."""
+    """Write whole documents into shards; shard, slot, size and checksum of each as read back."""
+    sharded = shuffle_into_shards(read_table(spark, tables_dir, "documents"), shards)
+    folder = shared_folder(spark, "shards")
+    write_shards(sharded, folder)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return spark.read.schema(sharded.schema).parquet(folder).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

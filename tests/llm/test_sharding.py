@@ -1,8 +1,11 @@
 """Shards are complete, even, gapless and depend on the seed only."""
 
+import zlib
 from collections import Counter
+from pathlib import Path
 
-from ledgerlint.llm.sharding import shuffle_into_shards, write_shards
+from ledgerlint.llm.common import checkpoint_root
+from ledgerlint.llm.sharding import shard_documents, shuffle_into_shards, write_shards
 
 SCHEMA = "doc_id long, text string, shard string, _rows int"
 
@@ -31,3 +34,30 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(i, "x", None, 1) for i in range(3)], SCHEMA)
     assert sorted(r.slot for r in shuffle_into_shards(docs, 40).collect()) == [0, 0, 0]
     assert shuffle_into_shards(docs.limit(0), 40).count() == 0
+
+
+def test_long_texts_make_more_buckets(spark, scratch):
+    docs = spark.createDataFrame([(i, "long " * 200, None, None) for i in range(200)], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few bytes would end in one task
+    try:
+        write_shards(shuffle_into_shards(docs, 1, bucket_bytes=10_000), f"{scratch}/shards")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [spark.read.parquet(str(f)).select("slot").collect() for f in Path(scratch).glob("shards/shard=0/*.parquet")]
+    slots = [[r.slot for r in f] for f in files]
+    assert len(slots) > 1 and sorted(sum(slots, [])) == list(range(200))
+    assert all(s == list(range(s[0], s[0] + len(s))) for s in slots)
+
+
+def test_whole_documents_are_written(spark, scratch):
+    rows = [(i, f"text {i} é" if i % 5 else None, "en", "web") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("shards-*"))
+    got = {r.doc_id: r for r in shard_documents(spark, scratch, 4).collect()}
+    folder, = set(root.glob("shards-*")) - before
+    written = spark.read.parquet(str(folder)).collect()
+    assert {(r.doc_id, r.text, r.lang, r.source) for r in written} == set(rows) and len(written) == len(rows)
+    assert all((got[r.doc_id].shard, got[r.doc_id].slot) == (r.shard, r.slot) for r in written)
+    assert all(got[i].text_crc32 == zlib.crc32((text or "").encode()) for i, text, *_ in rows)
