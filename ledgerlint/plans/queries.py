@@ -19,7 +19,9 @@ from ledgerlint.operators.ordering import number_within, top_k_within
 from ledgerlint.operators.templates import template_fields, upsert_templates as fold_templates
 from ledgerlint.plans.check import CheckAtUpload
 from ledgerlint.plans.workspace import Workspace
-from ledgerlint.sources.tables import SubmissionTables
+from ledgerlint.session import apply_job_conf, checkpoint_root
+from ledgerlint.sources.tables import SubmissionTables, read_table
+from ledgerlint.sources.workbooks import standard_sheet_rows as sheet_rows, workbook_cells
 
 
 def _ws(spark: SparkSession, tables_dir: str) -> Workspace:
@@ -53,6 +55,27 @@ def remap_unit_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset", "submission_id", "row_no", "raw_code", "cons_unit", "remapped")
 
 
+# ---- uploaded workbooks -----------------------------------------------------------
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell table of every uploaded workbook; ``source`` is its workbook_id."""
+    apply_job_conf(spark)
+    files = read_table(spark, tables_dir, "workbook_files")
+    return workbook_cells(files.select(F.col("workbook_id").cast("string").alias("path"), "content"))
+
+
+def standard_sheet_rows(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Canonical rows of uploaded workbooks whose sheets and headers need no
+    mapping; unreadable workbooks go to a quarantine table with the reason."""
+    from ledgerlint.plans.reference_store import ReferenceStore
+    checkpoint_root(spark)
+    cells = ingest_workbooks(spark, tables_dir).checkpoint(eager=True)
+    workbook_id = F.col("source").cast("bigint").alias("workbook_id")
+    ReferenceStore(spark, tables_dir, store_dir).replace(
+        cells.where("sheet_pos is null").select(workbook_id, "error"), "workbook_quarantine")
+    rows = sheet_rows(cells)
+    return rows.select(workbook_id, *rows.columns[1:])
+
+
 # ---- mapping ----------------------------------------------------------------------
 def clean_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ws(spark, tables_dir).mapping.headers

@@ -8,7 +8,8 @@ error row instead of failing the job.
 
 Cell table columns: source (file path), sheet_pos, sheet_name, row_no
 (0-based data row; -1 for the header row), col_pos, header (trimmed text of
-the column's header cell), value (cell text), error.
+the column's header cell), value (cell text), error (why a file could not be
+read, in a row of its own, or the error that a cell shows instead of a value).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.model import CANONICAL_FIELDS, DERIVED_FIELDS
+from ledgerlint.model import CANONICAL_FIELDS, DATASETS, DERIVED_FIELDS
 from ledgerlint.functions.text import strip_text
 
 CELL_SCHEMA = ("source string, sheet_pos int, sheet_name string, row_no bigint, col_pos int, header string, "
@@ -40,6 +41,8 @@ _DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 #: Cells in one Arrow batch of the cell table.
 CHUNK_CELLS = 50_000
+#: Workbooks that one task decodes, at most.
+TASK_FILES = 100
 
 
 def _col_index(letters: str) -> int:
@@ -87,8 +90,8 @@ def _text_of(node) -> str:
 
 
 def decode_workbook(content: bytes):
-    """Yield (sheet_pos, sheet_name, row_index, col_pos, text) for every
-    non-empty cell of every sheet, in sheet order."""
+    """Yield (sheet_pos, sheet_name, row_index, col_pos, text, error) for every
+    non-empty cell of every sheet, in sheet order; error cells have no text."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
         shared = []
@@ -118,6 +121,9 @@ def decode_workbook(content: bytes):
                     column = _col_index(m.group(1)) if m else column + 1
                     kind = c.get("t", "n")
                     v = c.find("m:v", _NS)
+                    if kind == "e":
+                        yield pos, sheet.get("name"), line, column, None, v.text if v is not None else None
+                        continue
                     if kind == "s" and v is not None:
                         text = shared[int(v.text)]
                     elif kind == "inlineStr":
@@ -132,7 +138,7 @@ def decode_workbook(content: bytes):
                             text = _number_text(v.text) if kind == "n" else v.text
                     else:
                         continue
-                    yield pos, sheet.get("name"), line, column, text
+                    yield pos, sheet.get("name"), line, column, text, None
 
 
 def _decode_batches(batches):
@@ -141,9 +147,9 @@ def _decode_batches(batches):
             out = []
             try:
                 cells = list(decode_workbook(bytes(content)))
-                headers = {(s, c): t.strip() for s, _, r, c, t in cells if r == 0}
-                for s, name, r, c, t in cells:
-                    out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, None))
+                headers = {(s, c): (t or "").strip() for s, _, r, c, t, _ in cells if r == 0}
+                for s, name, r, c, t, error in cells:
+                    out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, error))
             except Exception as exc:  # a corrupt or non-xlsx file is reported, not fatal
                 out.append((path, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
             for start in range(0, len(out), CHUNK_CELLS):
@@ -159,8 +165,14 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
-    """Cell table of workbooks given as rows of ``path`` and ``content`` (bytes)."""
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    """Cell table of workbooks given as rows of ``path`` and ``content`` (bytes).
+
+    Small files lie close together in storage but take long to decode, so they
+    are spread over tasks by number.
+    """
+    files = files.select("path", "content")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-files.count() // TASK_FILES))
+    return files.repartition(tasks).mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
 def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) -> DataFrame:
@@ -197,22 +209,23 @@ def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) ->
     return wide.select("source", "row_no", *fields, "other_columns")
 
 
-def standard_sheets(cells: DataFrame) -> dict[str, DataFrame]:
-    """The four datasets from sheets named exactly like them, one column per
-    trimmed header (cells as text); a missing sheet gives an empty table.
+def standard_sheet_rows(cells: DataFrame) -> DataFrame:
+    """Rows of the sheets named exactly like the four datasets, one column per canonical field.
 
-    Header names come from the data, so each sheet's distinct headers are
-    read first (a small aggregate) to fix the pivot's columns.
+    A field takes the first column whose trimmed header equals its name.  Rows
+    run from the first below the header to the last with a value, empty ones
+    between included.  Columns: source, dataset, row_no and the fields of all
+    datasets, in lower case.
     """
-    from ledgerlint.model import DATASETS
-    out = {}
-    for dataset in DATASETS:
-        sheet = cells.where((F.col("sheet_name") == dataset) & F.col("error").isNull())
-        headers = [r["header"] for r in sheet.where((F.col("row_no") == -1) & (F.col("header") != ""))
-                   .select("header").distinct().orderBy("header").collect()]
-        data = sheet.where(F.col("row_no") >= 0)
-        if headers:
-            out[dataset] = data.groupBy("source", "row_no").pivot("header", headers).agg(F.first("value"))
-        else:
-            out[dataset] = data.select("source", "row_no").limit(0)
-    return out
+    fields = list(dict.fromkeys(f for names in CANONICAL_FIELDS.values() for f in names))
+    sheets = cells.where(F.col("sheet_name").isin(*DATASETS) & F.col("value").isNotNull())
+    columns = (sheets.where("row_no = -1").withColumn("field", strip_text("value"))
+               .where(F.col("field").isin(*fields))
+               .groupBy("source", "sheet_pos", "field").agg(F.min("col_pos").alias("col_pos")))
+    data = sheets.where("row_no >= 0")
+    filled = data.join(columns, ["source", "sheet_pos", "col_pos"]).groupBy("source", "sheet_pos", "row_no").agg(
+        *(F.max(F.when(F.col("field") == f, F.col("value"))).alias(f.lower()) for f in fields))
+    rows = data.groupBy("source", "sheet_pos", F.col("sheet_name").alias("dataset")).agg(
+        F.max("row_no").alias("last")).withColumn("row_no", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
+    return rows.join(filled, ["source", "sheet_pos", "row_no"], "left").select(
+        "source", "dataset", "row_no", *(f.lower() for f in fields))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 
+from ledgerlint.plans.queries import ingest_workbooks, standard_sheet_rows
+from ledgerlint.plans.reference_store import ReferenceStore
 from ledgerlint.sources.workbooks import apply_column_mapping, workbook_cells
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -43,3 +45,21 @@ def test_rows_without_mapped_values_and_other_columns_stay(spark):
     found = apply_column_mapping(cells(spark, rows), mapping, "leases").orderBy("row_no").collect()
     assert [(r.row_no, r.cons_unit, [tuple(x) for x in r.other_columns]) for r in found] == [
         (0, "A1", []), (1, "", [(1, "remark", "late")])]
+
+
+def test_uploaded_workbooks_are_read(spark, scratch):
+    # Made-up uploads: one with a repeated header, an error cell and an empty row, two that are no workbooks.
+    rows = "<row>" + text(" cons_unit ") + text("Country") + text("cons_unit") + text("country") + "</row>" \
+           "<row><c><v>1001.0</v></c>" + text("x") + text("B") + "<c t='e'><v>#N/A</v></c></row>" \
+           "<row r='4'><c r='C4' t='inlineStr'><is><t>C</t></is></c><c r='D4' t='inlineStr'><is><t>NA</t></is></c></row>" \
+           "<row r='6'><c r='A6' t='e'><v>#REF!</v></c></row>"
+    files = [(1, bytearray(workbook(rows))), (2, None), (3, bytearray(b"no workbook"))]
+    spark.createDataFrame(files, "workbook_id long, content binary").write.parquet(f"{scratch}/workbook_files.parquet")
+    found = ingest_workbooks(spark, scratch).collect()
+    assert {r.source for r in found} == {"1", "2", "3"}
+    assert [r.error for r in found if r.value is None and r.source == "1"] == ["#N/A", "#REF!"]
+    got = standard_sheet_rows(spark, scratch, f"{scratch}/store").orderBy("row_no").collect()
+    assert [(r.workbook_id, r.dataset, r.row_no, r.cons_unit, r.country) for r in got] == [
+        (1, "leases", 0, "1001", None), (1, "leases", 1, None, None), (1, "leases", 2, None, "NA")]
+    bad = spark.read.parquet(ReferenceStore(spark, scratch, f"{scratch}/store").path("workbook_quarantine"))
+    assert sorted(r.workbook_id for r in bad.collect()) == [2, 3]
