@@ -156,27 +156,55 @@ def linked_fingerprints(prints: DataFrame, radius: int = MAX_BITS, blocks: int =
     return members.groupBy(shard).applyInArrow(_link_shards(radius), "a long, b long").distinct()
 
 
+def _components(prints: DataFrame, radius: int) -> DataFrame:
+    """Component of each distinct fingerprint (of, component), named by one of its fingerprints.
+
+    Fingerprints are their own ids here, so documents need none.
+    """
+    distinct = materialize(prints.select("fingerprint").distinct())
+    roots = component_roots(linked_fingerprints(distinct.withColumn("id", F.col("fingerprint")), radius))
+    return materialize(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        F.col("fingerprint").alias("of"), F.coalesce("root", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """Fingerprint and component of every document (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
-    own included.  Documents without words share fingerprint 0.  Rows without
-    a doc_id get the component of their fingerprint, null if none has an id.
+    own included; it is null if no document of the component has an id.
+    Documents without words share fingerprint 0.
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words=shingle_words).drop("text"))
     # Equal fingerprints collapse before anything is compared.
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    roots = component_roots(linked_fingerprints(distinct.where("id is not null"), radius))
-    components = distinct.join(roots, distinct["id"] == roots["node"], "left").select(
-        F.col("fingerprint").alias("of"), F.coalesce("root", "id").alias("component_id"))
+    components = _components(prints, radius)
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    first = first.join(components, first["fingerprint"] == components["of"])
+    names = first.groupBy("component").agg(F.min("first").alias("component_id"))
+    components = components.join(names, "component").select("of", "component_id")
     return prints.join(components, prints["fingerprint"] == components["of"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _document_key() -> Column:
+    """128 bits that tell documents apart by doc_id and text, nulls included."""
+    parts = [F.col("doc_id"), F.col("text"), F.isnull("doc_id"), F.isnull("text")]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b"))
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id."""
-    first = near_duplicates(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each component, the one with the smallest doc_id, nulls last.
+
+    Documents may lack a doc_id or share one.
+    """
+    keyed = docs.select("doc_id", "text", _document_key().alias("_key"))
+    prints = materialize(with_fingerprints(keyed, shingle_words=shingle_words).drop("text"))
+    components = _components(prints, radius)
+    first = prints.groupBy("fingerprint").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_key")).alias("first"))
+    kept = first.join(components, first["fingerprint"] == components["of"]).groupBy("component").agg(
+        F.min("first").alias("first")).select("first._key")
+    return (docs.withColumn("_key", _document_key()).join(materialize(kept), "_key", "left_semi")
+            .dropDuplicates(["_key"]).drop("_key"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

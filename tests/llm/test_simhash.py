@@ -48,3 +48,14 @@ def test_documents(spark):
     kept = without_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect())[:2] == [1, 3] and set(kept.columns) == set(docs.columns)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_documents_with_missing_and_shared_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()}
+    assert kept == {(None, texts[0]), (4, texts[1]), (7, texts[2]), (7, texts[3]), (None, None)}
+    assert without_near_duplicates(docs).count() == len(kept)
+    assert sorted(r.component_id or 0 for r in near_duplicates(docs).collect()) == [0, 0, 0, 4, 4, 7, 7, 7]
