@@ -5,7 +5,7 @@ split the suffixes of a corpus into groups that fit a task.  The census of
 prefixes comes first: a prefix that only one document has leads to no repeat,
 and one that is very frequent is made longer until its group fits.  In each
 group the suffixes are sorted, which lays out their subtree; wherever
-neighbours agree in enough words lies a deep internal node, a maximal repeat.
+neighbours agree in WINDOW words, the depth at which suffixes are cut, is a repeat.
 
 A prefix need not be counted at every position.  In each window of WINDOW words
 the prefix with the smallest hash is taken: equal windows choose the same one.
