@@ -121,6 +121,17 @@ def choose_columns(headers: DataFrame, suggestions: DataFrame, submissions: Data
     return by_template.unionByName(by_suggestion)
 
 
+def fill_by_name(headers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` with every unmapped field given the first column whose trimmed
+    header equals the field's name, case included; its source is 'own_name'."""
+    fields = F.broadcast(field_table(headers.sparkSession).select("dataset", "field", "required"))
+    named = (headers.withColumnRenamed("header", "field").join(fields, ["dataset", "field"])
+             .groupBy("submission_id", "dataset", "field", "required").agg(F.min("col_pos").alias("col_pos"))
+             .join(chosen.select("submission_id", "dataset", "field"), ["submission_id", "dataset", "field"], "left_anti"))
+    return chosen.unionByName(named.select("submission_id", "dataset", "field", F.col("field").alias("header"), "col_pos",
+                                           F.lit("own_name").alias("source"), "required"))
+
+
 def missing_required_fields(bound: DataFrame, chosen: DataFrame, submissions: DataFrame) -> DataFrame:
     """Required fields no header supplies, per bound dataset; a submission
     without a bound master misses every required master field."""

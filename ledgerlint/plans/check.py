@@ -28,6 +28,7 @@ from ledgerlint.operators.crosswalk import (current_targets, remap_codes, remap_
                                             upsert_crosswalk)
 from ledgerlint.operators.normalize import (normalize_headcount, normalize_leases, normalize_master,
                                             normalize_sites)
+from ledgerlint.session import checkpoint_root
 from ledgerlint.sources.tables import SubmissionTables
 
 
@@ -102,6 +103,14 @@ class ReconciliationCheck:
         return self.extract_codes.join(pairs, ["dataset", "submission_id", "raw_code"], "left")
 
     # ---- presence and coverage ----------------------------------------------
+    def share_presence(self) -> ReconciliationCheck:
+        """Write the translated codes and the presence table once, for every
+        rule, matrix and score that is planned after this call."""
+        checkpoint_root(self.tables.spark)
+        self.remap_pairs = self.remap_pairs.checkpoint(eager=True)
+        self.presence = self.presence.checkpoint(eager=True)
+        return self
+
     @cached_property
     def presence(self) -> DataFrame:
         keys = self.remap_pairs.select("dataset", "submission_id", "cons_unit")

@@ -13,10 +13,17 @@ from ledgerlint.sources.tables import SubmissionTables
 
 
 class MappingPlan:
-    """Lazily composed mapping plan over a folder of submission tables."""
+    """Lazily composed mapping plan over a folder of submission tables.
 
-    def __init__(self, tables: SubmissionTables):
+    ``choices``: sheets that the uploader picked by hand (submission_id,
+    dataset, sheet_name).  With ``by_name``, a field without a column takes the
+    one whose trimmed header is the field's own name.
+    """
+
+    def __init__(self, tables: SubmissionTables, choices: DataFrame | None = None, by_name: bool = False):
         self.tables = tables
+        self.choices = choices
+        self.by_name = by_name
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -24,7 +31,7 @@ class MappingPlan:
 
     @cached_property
     def bound(self) -> DataFrame:
-        return m.bind_sheets(self.tables.sheet_headers)
+        return m.bind_sheets(self.tables.sheet_headers, self.choices)
 
     @cached_property
     def bound_headers(self) -> DataFrame:
@@ -45,8 +52,9 @@ class MappingPlan:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return m.choose_columns(self.bound_headers, self.suggestions, self.tables.submissions,
-                                self.user_template_fields)
+        chosen = m.choose_columns(self.bound_headers, self.suggestions, self.tables.submissions,
+                                  self.user_template_fields)
+        return m.fill_by_name(self.bound_headers, chosen) if self.by_name else chosen
 
     @cached_property
     def missing_required(self) -> DataFrame:

@@ -76,6 +76,20 @@ def standard_sheet_rows(spark: SparkSession, tables_dir: str, store_dir: str | N
     return rows.select(workbook_id, *rows.columns[1:])
 
 
+def apply_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every uploaded workbook under the canonical column names of
+    the dataset that its sheet supplies, with the cells no field takes beside them."""
+    from ledgerlint.plans.uploads import UploadPlan
+    return UploadPlan(spark, tables_dir).mapped
+
+
+def check_workbooks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Take uploaded workbooks from their bytes to a checked run, or to the
+    reason why there is none.  Workbooks that have a stored header keep it."""
+    from ledgerlint.plans.uploads import check_uploads
+    return check_uploads(spark, tables_dir, _state_dir(spark, tables_dir, store_dir)).headers()
+
+
 # ---- mapping ----------------------------------------------------------------------
 def clean_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ws(spark, tables_dir).mapping.headers

@@ -10,6 +10,11 @@ Cell table columns: source (file path), sheet_pos, sheet_name, row_no
 (0-based data row; -1 for the header row), col_pos, header (trimmed text of
 the column's header cell), value (cell text), error (why a file could not be
 read, in a row of its own, or the error that a cell shows instead of a value).
+A sheet without cells has one row, with neither row_no nor col_pos.
+
+``sheet_rows`` gives the same content with one record per sheet row, its cells
+in a map.  Column mapping works on it: choosing columns is then a projection,
+and no cell is ever shuffled to find its row.
 """
 
 from __future__ import annotations
@@ -31,6 +36,11 @@ from ledgerlint.functions.text import strip_text
 CELL_SCHEMA = ("source string, sheet_pos int, sheet_name string, row_no bigint, col_pos int, header string, "
                "value string, error string")
 
+ROW_COLUMNS = ["source", "sheet_pos", "sheet_name", "row_no", "cells", "error"]
+ROW_SCHEMA = "source string, sheet_pos int, sheet_name string, row_no bigint, cells map<int,string>, error string"
+#: The canonical fields of all datasets, each once.
+ALL_FIELDS = list(dict.fromkeys(f for names in CANONICAL_FIELDS.values() for f in names))
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -41,6 +51,8 @@ _DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 #: Cells in one Arrow batch of the cell table.
 CHUNK_CELLS = 50_000
+#: Sheet rows in one Arrow batch.
+CHUNK_ROWS = 5_000
 #: Workbooks that one task decodes, at most.
 TASK_FILES = 100
 
@@ -86,12 +98,14 @@ def _date_text(text: str, first_day: datetime) -> str:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string and its formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, _NS))
 
 
 def decode_workbook(content: bytes):
     """Yield (sheet_pos, sheet_name, row_index, col_pos, text, error) for every
-    non-empty cell of every sheet, in sheet order; error cells have no text."""
+    non-empty cell of every sheet, in sheet order; error cells have no text.
+    A sheet starts with an entry of its position and name alone."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
         shared = []
@@ -112,6 +126,7 @@ def decode_workbook(content: bytes):
         for pos, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             part = rels.get(sheet.get(f"{{{_NS['r']}}}id"), f"xl/worksheets/sheet{pos + 1}.xml")
             root = ET.fromstring(zf.read(part))
+            yield pos, sheet.get("name"), None, None, None, None
             line = -1
             for row in root.iter(f"{{{_NS['m']}}}row"):
                 line, column = int(row.get("r", line + 2)) - 1, -1
@@ -148,8 +163,12 @@ def _decode_batches(batches):
             try:
                 cells = list(decode_workbook(bytes(content)))
                 headers = {(s, c): (t or "").strip() for s, _, r, c, t, _ in cells if r == 0}
+                filled = {s for s, _, r, *_ in cells if r is not None}
                 for s, name, r, c, t, error in cells:
-                    out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, error))
+                    if r is not None:
+                        out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, error))
+                    elif s not in filled:
+                        out.append((path, s, name, None, None, None, None, None))
             except Exception as exc:  # a corrupt or non-xlsx file is reported, not fatal
                 out.append((path, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
             for start in range(0, len(out), CHUNK_CELLS):
@@ -164,49 +183,90 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     return workbook_cells(files)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Small files lie close together in storage but take long to decode, so
+    they are spread over tasks by number."""
+    files = files.select("path", "content")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-files.count() // TASK_FILES))
+    return files.repartition(tasks)
+
+
 def workbook_cells(files: DataFrame) -> DataFrame:
-    """Cell table of workbooks given as rows of ``path`` and ``content`` (bytes).
+    """Cell table of workbooks given as rows of ``path`` and ``content`` (bytes)."""
+    return _spread(files).mapInPandas(_decode_batches, CELL_SCHEMA)
+
 
-    Small files lie close together in storage but take long to decode, so they
-    are spread over tasks by number.
+def _row_batches(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            sheets = {}
+            try:
+                for pos, name, line, column, text, _ in decode_workbook(bytes(content)):
+                    lines = sheets.setdefault((pos, name), {})
+                    if text is not None:
+                        lines.setdefault(line, {})[column] = text
+                # The header and every row down to the last with a value, empty ones included.
+                out = [(path, pos, name, line - 1, lines.get(line, {}), None)
+                       for (pos, name), lines in sheets.items() for line in range(max(lines, default=0) + 1)]
+            except Exception as exc:  # a corrupt or non-xlsx file is reported, not fatal
+                out = [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            for start in range(0, len(out), CHUNK_ROWS):
+                yield pd.DataFrame(out[start:start + CHUNK_ROWS], columns=ROW_COLUMNS)
+
+
+def sheet_rows(files: DataFrame) -> DataFrame:
+    """Every row of every sheet of workbooks given as ``path`` and ``content``.
+
+    Columns: source, sheet_pos, sheet_name, row_no (-1 for the header, which
+    every sheet has, then 0 up to the last row with a value), cells (column
+    position to text, filled cells only) and error (why a file could not be
+    read, in a row of its own).
     """
-    files = files.select("path", "content")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-files.count() // TASK_FILES))
-    return files.repartition(tasks).mapInPandas(_decode_batches, CELL_SCHEMA)
+    return _spread(files).mapInPandas(_row_batches, ROW_SCHEMA)
+
+
+def header_catalogue(rows: DataFrame) -> DataFrame:
+    """(source, sheet_pos, sheet_name, col_pos, header) of the header cells in
+    ``sheet_rows``; a sheet without any has one row without column."""
+    return rows.where("row_no = -1").select("source", "sheet_pos", "sheet_name", F.explode_outer("cells").alias("col_pos", "header"))
+
 
+def apply_column_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Canonical rows of all datasets from ``sheet_rows``.
 
-def apply_column_mapping(cells: DataFrame, mapping: DataFrame, dataset: str) -> DataFrame:
-    """Canonical rows of one dataset from the cell table.
+    ``mapping``: (source, dataset, sheet_pos, field, col_pos), the column chosen
+    for each canonical field of a sheet; a null field marks a sheet none of
+    whose columns is chosen.  A sheet may serve several datasets and a column
+    several fields.  Columns: source, dataset, row_no, the fields of all
+    datasets in lower case and ``other_columns``, which lists position, header
+    and text of the cells that no field takes.  Fields without a column are
+    null, but for those derived from another field (``cons_unit_name`` from
+    ``company_name`` in the master); ``cons_unit`` and ``country`` are trimmed.
 
-    ``mapping``: (source, sheet_pos, field, col_pos) rows choosing a column
-    for each canonical field.  Two fields may take the same column.  Optional
-    fields absent from the mapping are derived (``cons_unit_name`` from
-    ``company_name`` for the master) or left null; ``cons_unit`` and
-    ``country`` are trimmed.  Rows without a value in any mapped column stay.
-    ``other_columns`` lists position, header and value of the unmapped cells.
+    Only the mapping, one record per sheet, meets the rows: their cells stay
+    where they are.
     """
-    fields = CANONICAL_FIELDS[dataset]
-    data = cells.where(F.col("row_no") >= 0).select(
-        "source", "sheet_pos", "row_no", "col_pos", "header", "value")
-    columns = (mapping.where(F.col("col_pos").isNotNull()).groupBy("source", "sheet_pos", "col_pos")
-               .agg(F.collect_set("field").alias("chosen_for")))
-    sheets = mapping.select("source", "sheet_pos").distinct()
-    picked = (data.join(sheets, ["source", "sheet_pos"], "left_semi")
-              .join(columns, ["source", "sheet_pos", "col_pos"], "left"))
-    rest = F.when(F.col("chosen_for").isNull(), F.struct("col_pos", "header", "value"))
-    wide = picked.groupBy("source", "row_no").agg(
-        *(F.max(F.when(F.array_contains("chosen_for", f), F.col("value"))).alias(f) for f in fields),
-        F.array_sort(F.collect_list(rest)).alias("other_columns"))
-    for target, origin in DERIVED_FIELDS.get(dataset, {}).items():
-        mapped = (mapping.where(F.col("field") == target).select("source").distinct()
-                  .withColumn("_mapped", F.lit(True)))
-        wide = (wide.join(mapped, "source", "left")
-                .withColumn(target, F.when(F.col("_mapped"), F.col(target)).otherwise(F.col(origin)))
-                .drop("_mapped"))
-    for key in ("cons_unit", "country"):
-        if key in fields:
-            wide = wide.withColumn(key, strip_text(key))
-    return wide.select("source", "row_no", *fields, "other_columns")
+    chosen = F.collect_list(F.when(F.col("field").isNotNull() & F.col("col_pos").isNotNull(), F.struct("field", "col_pos")))
+    columns = mapping.groupBy("source", "sheet_pos", "dataset").agg(F.map_from_entries(chosen).alias("columns"))
+    headers = rows.where("row_no = -1").select("source", "sheet_pos", F.col("cells").alias("headers"))
+    data = rows.where("row_no >= 0").join(columns.join(headers, ["source", "sheet_pos"]), ["source", "sheet_pos"])
+
+    def value(field: str):
+        return F.element_at("cells", F.element_at("columns", F.lit(field)))
+
+    fields = {}
+    for name in ALL_FIELDS:
+        text = value(name)
+        for dataset, derived in DERIVED_FIELDS.items():
+            if name in derived:
+                absent = (F.col("dataset") == dataset) & ~F.map_contains_key("columns", F.lit(name))
+                text = F.when(absent, value(derived[name])).otherwise(text)
+        fields[name.lower()] = strip_text(text) if name in ("cons_unit", "country") else text
+    rest = F.array_sort(F.array_except(F.map_keys("cells"), F.map_values("columns")))
+    other = F.transform(rest, lambda at: F.struct(at.alias("col_pos"), strip_text(F.element_at("headers", at)).alias("header"),
+                                                  F.element_at("cells", at).alias("value")))
+    return data.select("source", "dataset", "row_no", *(text.alias(name) for name, text in fields.items()),
+                       other.alias("other_columns"))
 
 
 def standard_sheet_rows(cells: DataFrame) -> DataFrame:
@@ -217,7 +277,7 @@ def standard_sheet_rows(cells: DataFrame) -> DataFrame:
     between included.  Columns: source, dataset, row_no and the fields of all
     datasets, in lower case.
     """
-    fields = list(dict.fromkeys(f for names in CANONICAL_FIELDS.values() for f in names))
+    fields = ALL_FIELDS
     sheets = cells.where(F.col("sheet_name").isin(*DATASETS) & F.col("value").isNotNull())
     columns = (sheets.where("row_no = -1").withColumn("field", strip_text("value"))
                .where(F.col("field").isin(*fields))

@@ -7,7 +7,7 @@ import zipfile
 
 from ledgerlint.plans.queries import ingest_workbooks, standard_sheet_rows
 from ledgerlint.plans.reference_store import ReferenceStore
-from ledgerlint.sources.workbooks import apply_column_mapping, workbook_cells
+from ledgerlint.sources.workbooks import apply_column_mapping, sheet_rows, workbook_cells
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -41,8 +41,10 @@ def test_numbers_and_dates_as_text(spark):
 def test_rows_without_mapped_values_and_other_columns_stay(spark):
     rows = "<row>" + text("code") + text("remark") + "</row><row>" + text(" A1 ") + "</row>" \
            "<row><c r='B3' t='inlineStr'><is><t>late</t></is></c></row>"
-    mapping = spark.createDataFrame([("a.xlsx", 0, "cons_unit", 0)], "source string, sheet_pos int, field string, col_pos int")
-    found = apply_column_mapping(cells(spark, rows), mapping, "leases").orderBy("row_no").collect()
+    mapping = spark.createDataFrame([("a.xlsx", "leases", 0, "cons_unit", 0)],
+                                    "source string, dataset string, sheet_pos int, field string, col_pos int")
+    files = spark.createDataFrame([("a.xlsx", bytearray(workbook(rows)))], "path string, content binary")
+    found = apply_column_mapping(sheet_rows(files), mapping).orderBy("row_no").collect()
     assert [(r.row_no, r.cons_unit, [tuple(x) for x in r.other_columns]) for r in found] == [
         (0, "A1", []), (1, "", [(1, "remark", "late")])]
 
@@ -63,3 +65,8 @@ def test_uploaded_workbooks_are_read(spark, scratch):
         (1, "leases", 0, "1001", None), (1, "leases", 1, None, None), (1, "leases", 2, None, "NA")]
     bad = spark.read.parquet(ReferenceStore(spark, scratch, f"{scratch}/store").path("workbook_quarantine"))
     assert sorted(r.workbook_id for r in bad.collect()) == [2, 3]
+
+
+def test_phonetic_hints_are_no_text(spark):
+    rows = "<row><c t='inlineStr'><is><r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></is></c></row>"
+    assert [r.value for r in cells(spark, rows).collect()] == ["東京"]
