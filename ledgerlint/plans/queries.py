@@ -330,10 +330,10 @@ def check_submissions(spark: SparkSession, tables_dir: str, store_dir: str | Non
     """Check every submission and store its issues (status OPEN, no owner),
     coverage matrix, issue summary and run header; returns the stored headers.
     Checks keep their own store, apart from fully saved runs."""
-    from ledgerlint.plans.store import CHECK_TABLES, RunStore
-    store = RunStore(spark, _state_dir(spark, tables_dir, store_dir) + "/checks")
-    store.save(_ws(spark, tables_dir), tables=CHECK_TABLES)
-    return store.headers()
+    from ledgerlint.plans.store import check_store, save_checks
+    store = check_store(spark, _state_dir(spark, tables_dir, store_dir) + "/submission_checks")
+    save_checks(_ws(spark, tables_dir), store)
+    return store.headers().join(SubmissionTables(spark, tables_dir).submissions, "submission_id", "left_semi")
 
 
 def save_runs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -555,7 +555,7 @@ def stream_daily_action_counts(spark: SparkSession, tables_dir: str, store_dir:
 def stream_submission_checks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check submissions from a stream into a run store of its own."""
     from ledgerlint.streaming.jobs import run_submission_stream
-    return run_submission_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/stream_runs")
+    return run_submission_stream(spark, tables_dir, _state_dir(spark, tables_dir, store_dir) + "/stream_checks")
 
 
 # ---- crosswalk graphs ---------------------------------------------------------------

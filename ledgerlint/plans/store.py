@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
+from ledgerlint.plans.saves import NumberedSaves
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
-from ledgerlint.session import default_store, path_exists
+from ledgerlint.session import default_store, folder_names, path_exists
 
 SNAPSHOT_TABLES = ["consolidation_units", "leases", "employees", "production_sites", "coverage_matrix",
                    "issues", "summary"]
-# What a check writes when the mapped inputs are not kept.
-CHECK_TABLES = ["coverage_matrix", "issues", "summary"]
+HEADER_SCHEMA = ("submission_id bigint, user_id bigint, uploaded_at timestamp, reporting_date date, filename string, "
+                 "blocked boolean, master_units bigint, issues_count bigint, risk_score double")
 
 
 class RunStore:
@@ -69,13 +70,15 @@ class RunStore:
     # ---- reads ------------------------------------------------------------------
     def headers(self) -> DataFrame:
         if not self.has("run_headers"):
-            return self.spark.createDataFrame([], _header_schema())
-        df = self.spark.read.parquet(self.path("run_headers"))
-        return df.where("complete").withColumn("submission_id", F.col("submission_id").cast("bigint")).select(
-            *HEADER_COLUMNS)
+            return self.spark.createDataFrame([], HEADER_SCHEMA)
+        # A first save that stopped here may have left a folder without files to infer a schema from.
+        df = self.spark.read.schema(f"{HEADER_SCHEMA}, complete boolean").parquet(self.path("run_headers"))
+        return df.where("complete").select(*HEADER_COLUMNS)
 
     def snapshot(self, table_name: str) -> DataFrame | None:
-        if table_name not in SNAPSHOT_TABLES or not self.has("snapshots", table_name):
+        # A first save that stopped may have left a folder with no run in place.
+        if table_name not in SNAPSHOT_TABLES or not any(
+                name.startswith("submission_id=") for name in folder_names(self.spark, self.path("snapshots", table_name))):
             return None
         df = self.spark.read.parquet(self.path("snapshots", table_name)).where("stored").drop("stored")
         return df.withColumn("submission_id", F.col("submission_id").cast("bigint"))
@@ -85,13 +88,11 @@ class RunStore:
         return self.snapshot("issues")
 
     # ---- writes -----------------------------------------------------------------
-    def save(self, ws: Workspace, only_missing: bool = False, tables: list[str] | None = None) -> int:
+    def save(self, ws: Workspace, only_missing: bool = False) -> int:
         """Check and store every submission (or only those without a header).
 
-        ``tables`` limits which snapshots are written (default: all seven);
-        the issues snapshot carries each issue's review status (OPEN) and
+        The issues snapshot carries each issue's review status (OPEN) and
         owner (none).  Returns the number of headers written."""
-        names = tables or SNAPSHOT_TABLES
         saved_before = self.has("run_headers")
         if only_missing and saved_before:
             # Checkpointed so that the plan which writes headers does not read them.
@@ -112,7 +113,7 @@ class RunStore:
             if saved_before and not only_missing:
                 self._write(headers.withColumn("complete", F.lit(False)), "run_headers")
             snaps = SnapshotPlan(ws)
-            for name in names:
+            for name in SNAPSHOT_TABLES:
                 self._write_snapshot(snaps.table(name), headers, name)
             self._write(headers.withColumn("complete", F.lit(True)), "run_headers")
         finally:
@@ -174,9 +175,20 @@ class SnapshotPlan:
         raise KeyError(name)
 
 
-def _header_schema() -> str:
-    return ("submission_id bigint, user_id bigint, uploaded_at timestamp, reporting_date date, filename string, "
-            "blocked boolean, master_units bigint, issues_count bigint, risk_score double")
+def check_store(spark: SparkSession, store_dir: str) -> NumberedSaves:
+    """Results of checks that keep no copy of their inputs."""
+    return NumberedSaves(spark, store_dir, HEADER_SCHEMA)
+
+
+def save_checks(ws: Workspace, store: NumberedSaves) -> None:
+    """Check the submissions of ``ws`` and store their issues, coverage matrix and
+    summary, then a header for each.  Blocked submissions get a header only."""
+    ws.check.share_presence()
+    headers = ws.run_headers.checkpoint(eager=True)
+    runs = headers.where(~F.col("blocked")).select("submission_id")
+    snapshots = SnapshotPlan(ws)
+    store.save(headers, {name: snapshots.table(name).join(runs, "submission_id", "left_semi")
+                         for name in ("issues", "coverage_matrix", "summary")})
 
 
 def open_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> RunStore:

@@ -27,12 +27,13 @@ def from_records(records: DataFrame, key_cols: list[str], schema: str) -> DataFr
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Store records partitioned by run, replacing the runs being written.
+    """Store records partitioned by run, in place of all records stored before:
+    a run that is no longer among them is gone.
 
     Each task takes a contiguous range of runs, so a run has about one file.
     """
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (records.repartitionByRange(tasks, "submission_id", "row_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (records.repartitionByRange(tasks, "submission_id", "row_no").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("submission_id").parquet(path))
 
 

@@ -132,20 +132,21 @@ def run_daily_action_counts(spark: SparkSession, tables_dir: str, state_dir: str
 
 def run_submission_stream(spark: SparkSession, tables_dir: str, store_dir: str,
                           max_files_per_trigger: int | None = None, source_dir: str | None = None) -> DataFrame:
-    """Check submissions as they arrive, each exactly once, into the run store.
+    """Check submissions as they arrive, each exactly once.
 
     Each micro-batch checks only its own submissions (all row tables narrowed
     to them) and skips any that already have a stored header, so a replayed
     batch after a restart changes nothing.
     """
-    from ledgerlint.plans.store import RunStore
+    from ledgerlint.plans.store import check_store, save_checks
     from ledgerlint.plans.workspace import Workspace
 
-    store = RunStore(spark, store_dir)
+    store = check_store(spark, f"{store_dir}/checks")
 
     def check_batch(batch: DataFrame, epoch_id: int) -> None:
-        ids = batch.select("submission_id").distinct().checkpoint(eager=True)
-        store.save(Workspace(spark, tables_dir, scope=ids), only_missing=True)
+        ids = batch.select("submission_id").distinct().join(store.headers(), "submission_id", "left_anti").checkpoint(eager=True)
+        if not ids.isEmpty():
+            save_checks(Workspace(spark, tables_dir, scope=ids), store)
 
     stream = stream_table(spark, tables_dir, "submissions", max_files_per_trigger, source_dir)
     query = (stream.writeStream.option("checkpointLocation", f"{store_dir}/_checkpoints/submissions")

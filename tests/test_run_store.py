@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import queries
-from ledgerlint.plans.store import RunStore
+from ledgerlint.plans.store import RunStore, check_store
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
 from tests.conftest import scale_dir
+from tests.helpers import write_tables
 
 
 def _rows(df):
@@ -74,3 +78,41 @@ def test_a_run_whose_issues_vanish_loses_the_stored_ones(spark, scratch):
     store._write_snapshot(issues, headers, "issues")
     store._write_snapshot(issues.limit(0), headers, "issues")
     assert store.run_issues().count() == 0
+
+
+def test_resume_after_a_save_that_stopped_inside_a_write(spark, scratch):
+    tables = scale_dir("sf0.001")
+    expected = _rows(Workspace(spark, tables).run_headers.select(*HEADER_COLUMNS))
+    store = RunStore(spark, f"{scratch}/store")
+    # A killed first save: staging folders in the headers and in one snapshot, no file in place yet.
+    for folder in ("run_headers", "snapshots/issues"):
+        os.makedirs(f"{scratch}/store/{folder}/.spark-staging-1/submission_id=1")
+    assert store.headers().isEmpty() and store.run_issues() is None
+    assert _rows(queries.resume_checks_after_stop(spark, tables, store_dir=f"{scratch}/store")) == expected
+    assert store.run_issues().count() == Workspace(spark, tables).run_issues.count()
+
+
+def test_a_run_that_becomes_blocked_leaves_the_json_snapshots(spark, scratch):
+    # Made-up submissions: both are checked at first, then the second one's headers lose a required field.
+    now = dt.datetime(2026, 1, 1)
+    header = lambda run, *names: [(run, 0, "consolidation_units", i, name) for i, name in enumerate(names)]
+    tables = {"submissions": [(1, 1, "a.xlsx", None, now), (2, 1, "b.xlsx", None, now)],
+              "entity_master": [(1, 0, "A", "DE", "Alpha", None), (2, 0, "B", "FR", "Beta", None)]}
+    full = header(1, "cons_unit", "country", "company_name")
+    write_tables(spark, f"{scratch}/before", {**tables, "sheet_headers": full + header(2, "cons_unit", "country", "company_name")})
+    write_tables(spark, f"{scratch}/after", {**tables, "sheet_headers": full + header(2, "cons_unit", "country")})
+    restored = [[r.submission_id for r in queries.snapshot_from_json(spark, f"{scratch}/{t}", f"{scratch}/store").collect()]
+                for t in ("before", "after")]
+    assert [sorted(ids) for ids in restored] == [[1, 2], [1]]
+
+
+def test_blocked_submissions_store_a_header_only(spark, scratch):
+    tables = scale_dir("sf0.01")
+    headers = queries.check_submissions(spark, tables, store_dir=scratch)
+    blocked = headers.where("blocked").select("submission_id")
+    assert not blocked.isEmpty()
+    store = check_store(spark, f"{scratch}/submission_checks")
+    for name in ("issues", "coverage_matrix", "summary"):
+        assert store.rows(name).join(blocked, "submission_id", "left_semi").isEmpty()
+    counts = store.rows("issues").groupBy("submission_id").count()
+    assert headers.where("issues_count > 0").join(counts, "submission_id", "left").where("issues_count <> coalesce(count, 0)").isEmpty()
