@@ -37,6 +37,7 @@ class ReconciliationCheck:
 
     def __init__(self, tables: SubmissionTables):
         self.tables = tables
+        self._shared = False
 
     # ---- inputs -------------------------------------------------------------
     @cached_property
@@ -103,13 +104,14 @@ class ReconciliationCheck:
         return self.extract_codes.join(pairs, ["dataset", "submission_id", "raw_code"], "left")
 
     # ---- presence and coverage ----------------------------------------------
-    def share_presence(self) -> ReconciliationCheck:
+    def share_presence(self) -> None:
         """Write the translated codes and the presence table once, for every
         rule, matrix and score that is planned after this call."""
-        checkpoint_root(self.tables.spark)
-        self.remap_pairs = self.remap_pairs.checkpoint(eager=True)
-        self.presence = self.presence.checkpoint(eager=True)
-        return self
+        if not self._shared:
+            checkpoint_root(self.tables.spark)
+            self.remap_pairs = self.remap_pairs.checkpoint(eager=True)
+            self.presence = self.presence.checkpoint(eager=True)
+            self._shared = True
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -153,7 +155,11 @@ class ReconciliationCheck:
 
     @cached_property
     def issue_union(self) -> DataFrame:
-        """Findings of the six rules in the shared issue layout, unnumbered."""
+        """Findings of the six rules in the shared issue layout, unnumbered.
+
+        All but one of the rules need translated codes or the presence table, so
+        these are written first: each row table is then read twice, not per rule."""
+        self.share_presence()
         outs = [self.rule(r) for r in ("CU_001", "DS_001", "COV_001", "EMP_001", "LEASE_001", "SITE_001")]
         return rules.issue_union(outs)
 
@@ -173,6 +179,7 @@ class ReconciliationCheck:
     def scores(self) -> DataFrame:
         """Per submission: issue_points, coverage_points, risk_score,
         master_units and issues_count (every submission gets a row)."""
+        self.share_presence()
         return cov.risk_score(self.coverage_counts, self.issue_counts, self.submissions)
 
 

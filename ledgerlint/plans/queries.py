@@ -197,18 +197,26 @@ def rule_count_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recheck_after_crosswalk_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What later crosswalk edits fixed or broke: issues, unknown codes and risk
-    of every run under the crosswalk at its upload and under the current one."""
+    of every run under the crosswalk at its upload and under the current one.
+
+    Only runs with a code that has another meaning now are checked a second time."""
     ws = _ws(spark, tables_dir)
+    past = CheckAtUpload(ws.tables)
+    past.share_presence()
+    used = past.remap_pairs.select("submission_id", "raw_code", F.col("cons_unit").alias("taken_for"))
+    edited = ws.check.translate_codes(used).where(F.col("cons_unit") != F.col("taken_for")).select("submission_id").distinct()
+    edited = edited.checkpoint(eager=True)
     out = ws.run_ids
-    for check, when in ((CheckAtUpload(ws.tables), "before"), (ws.check, "after")):
+    for check, when in ((past, "before"), (Workspace(spark, tables_dir, scope=edited).check, "after")):
         counts = check.issue_counts.select("submission_id", F.col("ds_001").alias("unknown"))
         result = check.scores.join(counts, "submission_id", "left").select(
             "submission_id", F.col("issues_count").alias(f"issues_{when}"),
             F.coalesce("unknown", F.lit(0)).cast("bigint").alias(f"unknown_{when}"),
             F.col("risk_score").alias(f"risk_{when}"))
         out = out.join(result, "submission_id", "left")
-    return out.select("submission_id", "user_id", *(f"{name}_{when}" for name in ("issues", "unknown", "risk")
-                                                    for when in ("before", "after")))
+    return out.select("submission_id", "user_id", *(
+        F.coalesce(f"{name}_{when}", f"{name}_before").alias(f"{name}_{when}")
+        for name in ("issues", "unknown", "risk") for when in ("before", "after")))
 
 
 # ---- crosswalk and templates ------------------------------------------------------
@@ -336,6 +344,15 @@ def check_submissions(spark: SparkSession, tables_dir: str, store_dir: str | Non
     return store.headers().join(SubmissionTables(spark, tables_dir).submissions, "submission_id", "left_semi")
 
 
+def update_checks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the stored checks up to date and return their headers.  Only new
+    submissions are checked, and those that later crosswalk or template edits affect."""
+    from ledgerlint.plans.store import check_store, update_checks as update
+    store = check_store(spark, _state_dir(spark, tables_dir, store_dir) + "/submission_checks")
+    update(_ws(spark, tables_dir), store)
+    return store.headers().join(SubmissionTables(spark, tables_dir).submissions, "submission_id", "left_semi")
+
+
 def save_runs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store every run (snapshots, issues, header); returns rows per snapshot."""
     from ledgerlint.plans.store import open_store
@@ -502,16 +519,16 @@ def issue_status_updates(spark: SparkSession, tables_dir: str, store_dir: str |
 
 
 def append_comments(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Accept trimmed, non-blank comments on existing issues into the comment
-    table and quarantine the rest with their reason; returns every outcome."""
+    """Add comments that are new, not blank and on existing issues to the comment
+    table, and the rest to a quarantine table with their reason.  Comments that a
+    table has already are left as they are.  Returns the outcome of every comment."""
     from ledgerlint.plans.reference_store import ReferenceStore
     ws, rv, classified = _review(spark, tables_dir)
-    out = rv.comment_outcomes(classified, rv.issues_per_reference(ws.run_issues))
+    out = rv.comment_outcomes(classified, rv.issues_per_reference(ws.run_issues)).checkpoint(eager=True)
     store = ReferenceStore(spark, tables_dir, store_dir)
-    stored = store.replace(out, "comment_outcomes")
-    store.replace(stored.where(F.col("accepted")).drop("accepted", "reason"), "comments")
-    store.replace(stored.where(~F.col("accepted")), "comment_quarantine")
-    return stored.select("action_id", "submission_id", "user_id", "comment", "accepted", "reason")
+    store.append(out.where(F.col("accepted")).drop("accepted", "reason"), "comments", "action_id")
+    store.append(out.where(~F.col("accepted")), "comment_quarantine", "action_id")
+    return out.select("action_id", "submission_id", "user_id", "comment", "accepted", "reason")
 
 
 def issue_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:

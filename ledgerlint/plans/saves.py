@@ -68,6 +68,11 @@ class NumberedSaves:
         return self.spark.read.parquet(f"{self.store_dir}/{table}").join(
             self._latest().select(self.key, "save"), [self.key, "save"], "left_semi").drop("save")
 
+    def superseded(self) -> list[int]:
+        """Numbers of finished saves that no run needs any more; their folders may be deleted."""
+        stored = self.spark.read.schema(f"{self.header_schema}, save int").parquet(f"{self.store_dir}/{HEADERS}")
+        return sorted(r["save"] for r in stored.select("save").distinct().join(self._latest().select("save"), "save", "left_anti").collect())
+
     def run_rows(self, table: str, run_id: int) -> DataFrame:
         """The current rows of one run: one save's files are opened, and of these
         only the parts whose statistics include the run."""

@@ -181,14 +181,39 @@ def check_store(spark: SparkSession, store_dir: str) -> NumberedSaves:
 
 
 def save_checks(ws: Workspace, store: NumberedSaves) -> None:
-    """Check the submissions of ``ws`` and store their issues, coverage matrix and
-    summary, then a header for each.  Blocked submissions get a header only."""
-    ws.check.share_presence()
+    """Check the submissions of ``ws`` and store their issues, coverage matrix,
+    summary and code use (each extract code and what it was taken for), then a
+    header for each.  Blocked submissions get a header only."""
     headers = ws.run_headers.checkpoint(eager=True)
     runs = headers.where(~F.col("blocked")).select("submission_id")
     snapshots = SnapshotPlan(ws)
-    store.save(headers, {name: snapshots.table(name).join(runs, "submission_id", "left_semi")
-                         for name in ("issues", "coverage_matrix", "summary")})
+    tables = {name: snapshots.table(name) for name in ("issues", "coverage_matrix", "summary")}
+    tables["code_use"] = ws.check.remap_pairs.drop("remapped")
+    store.save(headers, {name: rows.join(runs, "submission_id", "left_semi") for name, rows in tables.items()})
+
+
+def outdated_checks(ws: Workspace, store: NumberedSaves) -> DataFrame:
+    """Submissions whose stored check no longer holds: those without one, those
+    blocked or released by a new template, and runs in which a code stands for
+    another unit than it did.  Code use says which runs these are; the row tables
+    are not read."""
+    known = store.headers().select("submission_id", F.col("blocked").alias("was_blocked"))
+    found = ws.mapping.blocked.join(known, "submission_id", "left").where(
+        ~F.col("blocked").eqNullSafe(F.col("was_blocked"))).select("submission_id")
+    if known.isEmpty():
+        return found
+    used = store.rows("code_use").select("submission_id", "raw_code", F.col("cons_unit").alias("taken_for"))
+    now = ws.check.translate_codes(used)
+    return found.unionByName(now.where(F.col("cons_unit") != F.col("taken_for")).select("submission_id")).distinct()
+
+
+def update_checks(ws: Workspace, store: NumberedSaves) -> int:
+    """Check the submissions whose stored check is missing or outdated; their number."""
+    outdated = outdated_checks(ws, store).checkpoint(eager=True)
+    count = outdated.count()
+    if count:
+        save_checks(Workspace(ws.spark, ws.tables_dir, scope=outdated), store)
+    return count
 
 
 def open_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> RunStore:

@@ -132,7 +132,6 @@ def check_uploads(spark: SparkSession, tables_dir: str, store_dir: str) -> Numbe
     outcomes = plan.outcomes.checkpoint(eager=True)
     mapped = plan.mapped.join(outcomes.where("outcome = 'checked'"), "workbook_id", "left_semi").checkpoint(eager=True)
     check = plan.check(mapped)
-    check.share_presence()
     ids = {"submission_id": "workbook_id"}
     issues = check.all_issues.withColumns({"status": F.lit("OPEN"), "owner": F.lit(None).cast("string")})
     scores = check.scores.withColumnsRenamed(ids).select("workbook_id", "master_units", "issues_count", "risk_score")

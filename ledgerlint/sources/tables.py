@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlint.model import SCHEMAS
 from ledgerlint.session import apply_job_conf
@@ -22,6 +23,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+#: A scope of so few submissions also becomes a filter that Parquet statistics can use.
+FILTERED_IDS = 1000
+
+
 @dataclass
 class SubmissionTables:
     """Lazy accessors for the tables of one folder of submissions."""
@@ -33,6 +38,10 @@ class SubmissionTables:
 
     def __post_init__(self) -> None:
         apply_job_conf(self.spark)
+        self._ids = None
+        if self.scope is not None:
+            ids = [row[0] for row in self.scope.select("submission_id").distinct().limit(FILTERED_IDS + 1).collect()]
+            self._ids = ids if len(ids) <= FILTERED_IDS else None
 
     # Tables owned by users rather than submissions; never narrowed by scope.
     USER_TABLES = ("unit_code_edits", "template_edits")
@@ -42,7 +51,8 @@ class SubmissionTables:
         if name not in self._cache:
             df = read_table(self.spark, self.base_dir, name)
             if self.scope is not None and name not in self.USER_TABLES:
-                df = df.join(self.scope.select("submission_id"), "submission_id", "left_semi")
+                df = (df.where(F.col("submission_id").isin(self._ids)) if self._ids is not None else
+                      df.join(self.scope.select("submission_id"), "submission_id", "left_semi"))
             self._cache[name] = df
         return self._cache[name]
 

@@ -18,6 +18,7 @@ from ledgerlint.model import ISSUE_STATUSES
 from ledgerlint.functions.text import strip_keep_null, strip_text
 from ledgerlint.session import path_exists
 from ledgerlint.streaming.sources import stream_table
+from ledgerlint.streaming.state import KeyedTable
 
 REF = ["submission_id", "rule_id", "dataset", "record_id"]
 
@@ -58,13 +59,13 @@ ACTION_STATE_SCHEMA = ("submission_id bigint, rule_id string, dataset string, re
 def run_issue_action_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                             max_files_per_trigger: int | None = None, source_dir: str | None = None) -> DataFrame:
     """Consume review actions and keep each reference's current state."""
-    table = f"{state_dir}/issue_action_state"
+    table = KeyedTable(spark, f"{state_dir}/issue_action_table", ACTION_STATE_SCHEMA, REF)
     stream = stream_table(spark, tables_dir, "issue_actions", max_files_per_trigger, source_dir)
-    query = (issue_action_state(stream).writeStream.outputMode("complete")
-             .option("checkpointLocation", f"{state_dir}/_checkpoints/issue_action_state")
-             .foreachBatch(_replace_table(table)).trigger(availableNow=True).start())
+    query = (issue_action_state(stream).writeStream.outputMode("update")
+             .option("checkpointLocation", f"{state_dir}/_checkpoints/issue_action_table")
+             .foreachBatch(table.merge).trigger(availableNow=True).start())
     query.awaitTermination()
-    return _read_or_empty(spark, table, ACTION_STATE_SCHEMA)
+    return table.read()
 
 
 def crosswalk_state(edits: DataFrame) -> DataFrame:
@@ -86,11 +87,11 @@ def run_crosswalk_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                          max_files_per_trigger: int | None = None, source_dir: str | None = None) -> DataFrame:
     """Consume crosswalk edits: keep the current crosswalk table and append
     edits with a blank code to a quarantine table."""
-    table = f"{state_dir}/crosswalk"
+    table = KeyedTable(spark, f"{state_dir}/crosswalk_table", CROSSWALK_SCHEMA, ["user_id", "from_cons_unit"])
     stream = stream_table(spark, tables_dir, "unit_code_edits", max_files_per_trigger, source_dir)
-    current = (crosswalk_state(stream).writeStream.outputMode("complete")
-               .option("checkpointLocation", f"{state_dir}/_checkpoints/crosswalk")
-               .foreachBatch(_replace_table(table)).trigger(availableNow=True).start())
+    current = (crosswalk_state(stream).writeStream.outputMode("update")
+               .option("checkpointLocation", f"{state_dir}/_checkpoints/crosswalk_table")
+               .foreachBatch(table.merge).trigger(availableNow=True).start())
     blank = (strip_text("from_cons_unit") == "") | (strip_text("to_cons_unit") == "")
     rejected = (stream.where(blank).dropDuplicates(["seq"]).withColumn("reason", F.lit("blank_code"))
                 .writeStream.outputMode("append").format("parquet")
@@ -99,7 +100,7 @@ def run_crosswalk_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                 .trigger(availableNow=True).start())
     current.awaitTermination()
     rejected.awaitTermination()
-    return _read_or_empty(spark, table, CROSSWALK_SCHEMA)
+    return table.read()
 
 
 def utc_day(col: str) -> F.Column:

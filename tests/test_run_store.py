@@ -116,3 +116,46 @@ def test_blocked_submissions_store_a_header_only(spark, scratch):
         assert store.rows(name).join(blocked, "submission_id", "left_semi").isEmpty()
     counts = store.rows("issues").groupBy("submission_id").count()
     assert headers.where("issues_count > 0").join(counts, "submission_id", "left").where("issues_count <> coalesce(count, 0)").isEmpty()
+
+
+NOW = dt.datetime(2026, 1, 1)
+
+
+def _three_runs(**tables):
+    """Made-up submissions of user 7 with one master unit each; runs 1 and 2 lease under an old code."""
+    headers = [(run, 0, "consolidation_units", i, name) for run in (1, 2, 3)
+               for i, name in enumerate(("cons_unit", "country", "company_name"))]
+    return {"submissions": [(run, 7, "x.xlsx", None, NOW) for run in (1, 2, 3)], "sheet_headers": headers,
+            "entity_master": [(run, 0, "A", "DE", "Alpha", None) for run in (1, 2, 3)],
+            "lease_rows": [(run, 0, code, "DE", None, "L", None, None, "Office") for run, code in ((1, "OLD"), (2, "OLD"), (3, "A"))],
+            **tables}
+
+
+def test_only_runs_that_use_an_edited_code_are_checked_again(spark, scratch):
+    before = write_tables(spark, f"{scratch}/before", _three_runs())
+    after = write_tables(spark, f"{scratch}/after", _three_runs(unit_code_edits=[(1, 7, "OLD", "A", None, NOW)]))
+    store = f"{scratch}/store"
+    first = _rows(queries.update_checks(spark, before, store_dir=store))
+    assert _rows(queries.update_checks(spark, before, store_dir=store)) == first
+    updated = _rows(queries.update_checks(spark, after, store_dir=store))
+    assert updated != first and updated == _rows(Workspace(spark, after).run_headers.select(*HEADER_COLUMNS))
+    saves = spark.read.parquet(f"{store}/submission_checks/run_headers").select("save", "submission_id").collect()
+    assert sorted(map(tuple, saves)) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+    issues = check_store(spark, f"{store}/submission_checks").rows("issues")
+    assert issues.where("rule_id = 'DS_001'").isEmpty()
+
+
+def test_comments_are_appended_once(spark, scratch):
+    comment = lambda i, text, run=1: (i, 7, run, "DS_001", "leases", "OLD", "comment", None, None, text, NOW)
+    store = f"{scratch}/store"
+    texts = lambda name: sorted((r.action_id, r.comment) for r in spark.read.parquet(f"{store}/reference/{name}").collect())
+    first = write_tables(spark, f"{scratch}/first", _three_runs(issue_actions=[comment(5, " a "), comment(6, " ")]))
+    more = write_tables(spark, f"{scratch}/more", _three_runs(issue_actions=[
+        comment(5, " a "), comment(6, " "), comment(2, "late"), comment(9, "b"), comment(9, "b"), comment(8, "c", 3)]))
+    queries.append_comments(spark, first, store_dir=store)
+    files = set(os.listdir(f"{store}/reference/comments"))
+    assert texts("comments") == [(5, "a")] and texts("comment_quarantine") == [(6, "")]
+    for _ in range(2):
+        assert queries.append_comments(spark, more, store_dir=store).count() == 5
+        assert texts("comments") == [(2, "late"), (5, "a"), (9, "b")] and texts("comment_quarantine") == [(6, ""), (8, "c")]
+    assert {f for f in files if f.endswith(".parquet")} <= set(os.listdir(f"{store}/reference/comments"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerlint.model import SCHEMAS
 from ledgerlint.operators.crosswalk import upsert_crosswalk
+from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources.tables import read_table
 from ledgerlint.streaming.jobs import (issue_action_state, run_crosswalk_stream, run_daily_action_counts,
-                                       run_issue_action_stream)
+                                       run_issue_action_stream, run_submission_stream)
+from ledgerlint.streaming.state import KeyedTable
 from tests.conftest import scale_dir
 
 
@@ -78,3 +80,32 @@ def test_daily_counts_accept_late_rows(spark, scratch):
 
 def test_schemas_declared_for_streamed_tables():
     assert {"issue_actions", "unit_code_edits", "submissions"} <= set(SCHEMAS)
+
+
+def test_a_batch_leaves_other_buckets_alone(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", "k long, v string", ["k"], buckets=4)
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, v string")
+    table.merge(rows(*((k, "old") for k in range(100))))
+    files = {os.path.join(at, f): os.path.getmtime(os.path.join(at, f)) for at, _, names in os.walk(f"{scratch}/table") for f in names}
+    table.merge(rows((7, "new")))
+    assert {tuple(r) for r in table.read().collect()} == {(k, "new" if k == 7 else "old") for k in range(100)}
+    assert all(os.path.getmtime(f) == t for f, t in files.items())
+    bucket = spark.read.parquet(f"{scratch}/table/rows/save=2").select("bucket").distinct().collect()
+    assert len(bucket) == 1
+    # A batch repeated after a stop changes nothing, and makes its first writing superfluous.
+    table.merge(rows((7, "new")))
+    assert table.read().count() == 100 and table.saves.superseded() == [2]
+
+
+def test_submissions_are_checked_once_across_a_restart(spark, scratch):
+    tables = scale_dir("sf0.001")
+    submissions = read_table(spark, tables, "submissions")
+    parts = _split(spark, submissions, f"{scratch}/parts", 2, "submission_id")
+    _stage(parts[:1], f"{scratch}/source")
+    first = _rows(run_submission_stream(spark, tables, f"{scratch}/state", source_dir=f"{scratch}/source"))
+    _stage(parts[1:], f"{scratch}/source")  # repeats some of the first submissions
+    second = run_submission_stream(spark, tables, f"{scratch}/state", source_dir=f"{scratch}/source")
+    assert 0 < len(first) < submissions.count()
+    assert _rows(second) == _rows(Workspace(spark, tables).run_headers)
+    stored = spark.read.parquet(f"{scratch}/state/checks/run_headers")
+    assert stored.count() == submissions.count()
