@@ -1,6 +1,6 @@
 """Embedding near-duplicates by PCA-ordered tiled comparison.
 
-Vectors are turned onto the principal axes of the whole table.  Tiles of
+Vectors are turned onto the principal axes of all vectors as long as they are.  Tiles of
 vectors are compared on the leading axes first; the norms of what is left bound
 the rest of each product, and a pair is dropped as soon as its cosine can no
 longer reach the threshold.
@@ -9,10 +9,12 @@ longer reach the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,20 +42,29 @@ def _vectors(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """Axes of all unit vectors as columns, by falling share of their length."""
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each number of components that the batch's vectors have."""
+    sizes = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes).tolist():
+        yield size, batch.take(pa.array(np.flatnonzero(sizes == size)))
+
+
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each number of components, the axes of all unit vectors that have it, as
+    columns by falling share of the vectors' length."""
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            rows = _vectors(batch)
-            total = total + rows.T @ rows
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size), "value": total.ravel()})
+            for size, part in _by_size(batch):
+                rows = _vectors(part)
+                totals[size] = totals.get(size, 0.0) + rows.T @ rows
+        for size, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"size": np.full(total.size, size), "cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = vectors.select("embedding").mapInArrow(moments, "cell long, value double").groupBy("cell").agg(F.sum("value"))
-    values = np.array([x[1] for x in sorted(cells.collect())])  # the dimension squared, whatever the table's size
-    side = int(round(len(values) ** 0.5))
-    return np.linalg.eigh(values.reshape(side, side))[1][:, ::-1]
+    cells = vectors.select("embedding").mapInArrow(moments, "size long, cell long, value double").groupBy("size", "cell").agg(F.sum("value"))
+    # The number of components squared, whatever the table's length.
+    values = {size: np.array([x[2] for x in rows]) for size, rows in groupby(sorted(cells.collect()), itemgetter(0))}
+    return {size: np.linalg.eigh(x.reshape(size, size))[1][:, ::-1] for size, x in values.items()}
 
 
 def near_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,18 +89,19 @@ def near_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float)
         yield i[dots >= threshold], j[dots >= threshold]
 
 
-def _with_cells(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
-    """Add the cell of each vector on the leading axes, and a spread-out number."""
+def _with_cells(vectors: DataFrame, axes: dict[int, np.ndarray], width: float) -> DataFrame:
+    """Add the size of each vector and its cell on the leading axes."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            where = np.floor(_vectors(batch) @ axes[:, :CELL_AXES] / width).astype(np.int64)
-            cell = where @ (1000 ** np.arange(where.shape[1]))
-            yield batch.append_column("cell", pa.array(cell))
+            for size, part in _by_size(batch):
+                where = np.floor(_vectors(part) @ axes[size][:, :CELL_AXES] / width).astype(np.int64)
+                cell = where @ (1000 ** np.arange(where.shape[1]))
+                yield part.append_column("size", pa.array(np.full(len(cell), size))).append_column("cell", pa.array(cell))
 
-    return vectors.mapInArrow(place, "id long, copies long, embedding array<float>, cell long")
+    return vectors.mapInArrow(place, "id long, copies long, embedding array<float>, size long, cell long")
 
 
-def _tile_pairs(parts: dict[int, int]):
+def _tile_pairs(parts: dict[tuple[int, int], int]):
     """Repeat each vector for all pairs of tiles in which it can have a link."""
     steps = [x @ (1000 ** np.arange(CELL_AXES)) for x in np.array(list(product((-1, 0, 1), repeat=CELL_AXES)))]
 
@@ -97,13 +109,14 @@ def _tile_pairs(parts: dict[int, int]):
         for batch in batches:
             cells = batch["cell"].to_numpy()
             spread = (batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-            for cell in np.unique(cells).tolist():
-                rows = np.flatnonzero(cells == cell)
-                part = spread[rows].astype(np.int64) % parts[cell]
-                own = np.array([f"{cell}/{p}" for p in range(parts[cell])], object)[part]
-                for near in (cell + step for step in steps if cell + step in parts):
-                    for q in range(parts[near]):
-                        other = f"{near}/{q}"
+            sizes = batch["size"].to_numpy()
+            for size, cell in np.unique(np.stack([sizes, cells], axis=1), axis=0).tolist():
+                rows = np.flatnonzero((sizes == size) & (cells == cell))
+                part = spread[rows].astype(np.int64) % parts[size, cell]
+                own = np.array([f"{size}/{cell}/{p}" for p in range(parts[size, cell])], object)[part]
+                for near in (cell + step for step in steps if (size, cell + step) in parts):
+                    for q in range(parts[size, near]):
+                        other = f"{size}/{near}/{q}"
                         yield batch.take(pa.array(rows)).select(["id", "copies", "embedding"]).append_column(
                             "tile", pa.array(own, pa.string())).append_column(
                             "first_tile", pa.array([min(x, other) for x in own], pa.string())).append_column(
@@ -112,14 +125,14 @@ def _tile_pairs(parts: dict[int, int]):
     return pair
 
 
-def _compare_tiles(axes: np.ndarray, threshold: float):
+def _compare_tiles(axes: dict[int, np.ndarray], threshold: float):
     def compare(pair: pa.Table) -> pa.Table:
         ids, copies, tile = pair["id"].to_numpy(), pair["copies"].to_numpy(), pair["tile"].to_pandas()
         units, single = _vectors(pair), pair["first_tile"][0] == pair["second_tile"][0]
         first = np.flatnonzero(tile == pair["first_tile"][0].as_py())
         second = first if single else np.flatnonzero(tile == pair["second_tile"][0].as_py())
         links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i, j in near_pairs(units[first], units[second], axes, threshold):
+        for i, j in near_pairs(units[first], units[second], axes[units.shape[1]], threshold):
             i, j = first[i], second[j]
             i, j = i[i != j], j[i != j]
             links += np.bincount(i, copies[j], len(ids)).astype(np.int64)
@@ -135,24 +148,22 @@ def _compare_tiles(axes: np.ndarray, threshold: float):
 def near_duplicate_components(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links and component of each row of ``vectors`` (vec_id, embedding).
 
-    Rows are linked if their cosine reaches the threshold.  Null, zero and
-    non-finite vectors, and those of another length than most, link with
-    nothing.  Equal vectors are compared once and counted as often as they occur.
+    Rows are linked if their cosine reaches the threshold, which only vectors with
+    equally many components have.  Null, zero and non-finite vectors link with nothing.  Equal vectors are compared once and counted as often as they occur.
     """
     vectors = vectors.select("vec_id", "embedding")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     distinct = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    lengths = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
+    if distinct.isEmpty():
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    distinct = distinct.where(F.size("embedding") == lengths["n"]).select("id", "copies", "embedding")
+    distinct = distinct.select("id", "copies", "embedding")
     axes = principal_axes(distinct)
     # Unit vectors that reach the threshold are no further apart than this.
     width = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + 1e-6
     placed = materialize(_with_cells(distinct, axes, width))
     # Coordinates lie within -1 and 1, so cells are few however long the table.
-    parts = {r["cell"]: -(-r["count"] // tile_rows) for r in placed.groupBy("cell").count().collect()}
+    parts = {(r["size"], r["cell"]): -(-r["count"] // tile_rows) for r in placed.groupBy("size", "cell").count().collect()}
     pairs = placed.mapInArrow(_tile_pairs(parts), "id long, copies long, embedding array<float>, tile string, "
                               "first_tile string, second_tile string")
     found = materialize(pairs.groupBy("first_tile", "second_tile").applyInArrow(

@@ -26,3 +26,18 @@ def test_links_match_all_pairs(spark):
             assert got[i] == (near[i].sum(), want[i]), i
         assert all(got[1000 + i] == (0, 1000 + i) for i in range(len(odd)))
     assert near_duplicate_components(df.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(8)
+    vectors = [v for size, n in ((1, 4), (5, 20), (32, 30), (64, 60)) for v in rng.normal(size=(n, size)).astype(np.float32)]
+    vectors += [v + np.float32(0.05) * rng.normal(size=len(v)).astype(np.float32) for v in vectors] + vectors[::3]
+    rng.shuffle(order := np.arange(len(vectors)))
+    vectors = [vectors[i].tolist() for i in order]
+    unit = [np.array(v, float) / np.linalg.norm(np.array(v, float)) for v in vectors]
+    links = [(i, j) for i, a in enumerate(unit) for j, b in enumerate(unit) if i != j and len(a) == len(b) and a @ b >= 0.95]
+    want = union(range(len(vectors)), links)
+    assert {len(vectors[i]) for i, _ in links} == {1, 5, 32, 64}
+    got = near_duplicate_components(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>"), tile_rows=20)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {
+        i: (sum(a == i for a, _ in links), want[i]) for i in range(len(vectors))}
