@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def beside_others(docs: DataFrame, names: Sequence[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``operator`` to the columns ``names``; the other columns come back unchanged.
+
+    They wait in one column that the operator passes through, so their names
+    can't clash with its own.  The result has the columns of ``docs``.
+    """
+    others = [c for c in docs.columns if c not in names]
+    if not others:
+        return operator(docs).select(docs.columns)
+    set_aside = F.struct(*(F.col(f"`{c}`") for c in others)).alias("set_aside")
+    result = operator(docs.select(*(c for c in docs.columns if c in names), set_aside))
+    return result.select(*(F.col("set_aside").getField(c).alias(c) if c in others else F.col(c) for c in docs.columns))
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A path for a new folder below the cluster's shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -5,6 +5,7 @@ pair occurs after the first word, how often the word occurs at all, and a
 uniform share.  The mixture depends on how frequent the first word is.  Its
 weights are learned by expectation-maximisation on counts from which each
 training occurrence was deleted, so that it is predicted as if it were unseen.
+All training texts take part in that.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ledgerlint.llm.lookup import (
 
 #: Stands for the end of a text and, as a context, for its start.
 END = np.uint64(0x5851F42D4C957F2D)
-FOLDS, HELD_OUT, TUNING = 7, 2, 3
+FOLDS, HELD_OUT = 7, 2
 #: Context frequencies fall into powers of two.
 CONTEXTS = 64
 #: Steps per unit of natural logarithm in which estimates are tallied for tuning.
@@ -130,10 +131,7 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     mixture).  Null texts are empty and consist of their end.
     """
     groups = block_count(docs, block_bytes=block_bytes)
-    # Tuning documents have blocks of their own, so that only those are read for it.
-    tuning = F.col("fold") == TUNING
-    block = block_number(groups, "doc_id", "text") * 2 + F.when(tuning, 1).otherwise(0)
-    blocks = docs.select("doc_id", "text", fold().alias("fold")).withColumn("block", block)
+    blocks = docs.select("doc_id", "text", fold().alias("fold")).withColumn("block", block_number(groups, "doc_id", "text"))
 
     def ask(docs: pa.Table) -> pa.Table:
         block, number = Block(docs), docs["block"][0].as_py()
@@ -150,9 +148,11 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
     def tally(docs: pa.Table, found: pa.Table) -> pa.Table:
         names = ["bucket", "pair", "word", "count"]
-        if not len(docs) or docs["block"][0].as_py() % 2 == 0:
+        if not len(docs):
             return pa.table({n: pa.array([], pa.int64()) for n in names})
-        _, pair, context, own, n, v = known(docs, found)
+        block, pair, context, own, n, v = known(docs, found)
+        learned = (block.fold != HELD_OUT)[block.doc]
+        pair, context, own = pair[learned], context[learned], own[learned]
         by_pair, by_word = estimates(pair - 1, context - 1, own - 1, n - 1, v)
         steps = lambda x: np.where(x > 0, np.round(FINENESS * np.log(np.maximum(x, 1e-300))), MISSING).astype(np.int64)
         cells, count = np.unique(np.stack([context_bucket(context - 1), steps(by_pair), steps(by_word)]), axis=1,

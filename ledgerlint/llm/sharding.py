@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from ledgerlint.llm.common import join_measured, materialize, read_table, shared_folder
 
@@ -46,20 +46,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_row
     """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0) to all rows.
 
     Shard sizes differ by one row at most.  The order depends on the seed and
-    the rows' content only.  Existing columns of those names are replaced;
-    equal rows are interchangeable, and an empty table stays empty.
+    the rows' content only.  Existing columns of those names are replaced, and
+    all others kept whatever they are called and hold.  Equal rows are
+    interchangeable, and an empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
     total, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))).first()
     buckets = max(1, -(-total // bucket_rows), -(-size // bucket_bytes))
-    hashed = F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in rows.columns))
-    scattered = rows.withColumn("_hash", hashed).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    # Maps have no hash of their own; their text does.
+    content = (F.col(f"`{f.name}`").cast("string") if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in rows.schema)
+    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
+    scattered = rows.select(row, F.xxhash64(F.lit(seed), *content).alias("_hash")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     # One row per bucket: where its rows begin in the order of all rows.
     sizes = scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = materialize(sizes.select(F.col("_bucket").alias("_of"), F.coalesce(before, F.lit(0)).alias("_start")))
     placed = join_measured(scattered, starts, F.col("_bucket") == F.col("_of")).drop("_of")
-    out = [c for c in placed.columns if c not in ("_hash", "_bucket", "_start")]
 
     def shuffle(bucket: pa.Table) -> pa.Table:
         rng = np.random.default_rng([seed, bucket["_bucket"][0].as_py()])
@@ -68,13 +70,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_row
         place = bucket["_start"].to_numpy() + np.arange(len(bucket))
         shard = place * shards // total
         slot = place - -(-shard * total // shards)
-        return bucket.select(out).append_column("shard", pa.array(shard, pa.int32())).append_column(
+        return bucket.select(["row"]).append_column("shard", pa.array(shard, pa.int32())).append_column(
             "slot", pa.array(slot, pa.int64()))
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name in out),
-                        "shard int", "slot long"])
+    schema = StructType([placed.schema["row"], StructField("shard", IntegerType()), StructField("slot", LongType())])
     # Neighbouring buckets go to one task, whose rows are then one range of slots.
-    return placed.repartitionByRange("_bucket").groupBy("_bucket").applyInArrow(shuffle, schema)
+    return placed.repartitionByRange("_bucket").groupBy("_bucket").applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

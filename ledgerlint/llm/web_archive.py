@@ -87,12 +87,18 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, read the archive back and report every record."""
+    """Archive all pages, rebuild every record from the archive and report what it says.
+
+    A record whose length is not what its header says stops the job.
+    """
     folder = shared_folder(spark, "web-archive")
     write_archive(read_table(spark, tables_dir, "pages"), folder)
     field = lambda name: header_field(F.col("header"), name)
     page = lambda name: F.regexp_extract(field(name), r"<urn:page:(-?\d+)>", 1).cast("long")
-    return read_archive(spark, folder).select(
+    header, size = F.substring("record", F.lit(1), F.length("header")), header_field(F.col("header"), "Content-Length")
+    whole = F.length("record") == F.length("header") + size.cast("long") + len(CRLF * 2)
+    rebuilt = F.when(whole, header).otherwise(F.raise_error("a record has lost bytes").cast("binary"))
+    return read_archive(spark, folder).select(rebuilt.alias("header"), "payload").select(
         page("WARC-Record-ID").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
         F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
         field("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))

@@ -4,6 +4,8 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from ledgerlint.llm.common import checkpoint_root
 from ledgerlint.llm.sharding import shard_documents, shuffle_into_shards, write_shards
 
@@ -61,3 +63,12 @@ def test_whole_documents_are_written(spark, scratch):
     assert {(r.doc_id, r.text, r.lang, r.source) for r in written} == set(rows) and len(written) == len(rows)
     assert all((got[r.doc_id].shard, got[r.doc_id].slot) == (r.shard, r.slot) for r in written)
     assert all(got[i].text_crc32 == zlib.crc32((text or "").encode()) for i, text, *_ in rows)
+
+
+def test_any_columns_are_kept(spark):
+    names = ["_start", "_hash", "_bucket", "row", "a.b"]
+    rows = spark.range(500).select("id", *(F.concat(F.lit(n), "id").alias(n) for n in names), F.create_map("id", F.lit("x")).alias("pairs"),
+                                   F.lit(-1).alias("shard"))
+    got = shuffle_into_shards(rows, 3, bucket_rows=60).collect()
+    assert sorted(r.id for r in got) == list(range(500))
+    assert all(r[n] == f"{n}{r.id}" for r in got for n in names) and all(r.pairs == {r.id: "x"} and r.shard in (0, 1, 2) for r in got)
