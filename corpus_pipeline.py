@@ -10,36 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.byte_bpe import decode_documents, encode_documents, rank_file
-from ledgerlint.llm.common import read_table, shared_folder, use_document_settings
+from ledgerlint.llm.common import beside_others, read_table, shared_folder, use_document_settings
 from ledgerlint.llm.mixing import mix_corpus
 from ledgerlint.llm.quality_rules import clean_documents
 from ledgerlint.llm.repeated_passages import remove_repeats
 from ledgerlint.llm.simhash import without_near_duplicates
 
 
+#: Columns of documents; stages pass any others through.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Documents with the length of their changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject poor documents and drop poor lines from the others."""
     use_document_settings(spark)
-    return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return beside_others(docs, COLUMNS, lambda own: _measured(clean_documents(own)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     use_document_settings(spark)
-    return without_near_duplicates(docs).select(docs.columns)
+    return beside_others(docs, COLUMNS, without_near_duplicates)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that earlier documents have, and documents that are nothing else."""
     use_document_settings(spark)
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return beside_others(docs, COLUMNS, lambda own: _measured(remove_repeats(own).where("n_removed = 0 or n_removed < n_words")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or thin out sources to meet the target weights."""
     use_document_settings(spark)
-    return mix_corpus(docs).select(docs.columns)
+    return beside_others(docs, COLUMNS, mix_corpus)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
