@@ -68,10 +68,10 @@ RISK_CAP = 100.0
 RULES = [
     {"rule_id": "CU_001", "severity": "HIGH", "dataset": MASTER,
      "title": "Duplicate unit code in the master",
-     "suggested_action": "Remove the duplicate master rows or explain why the code repeats."},
+     "suggested_action": "Keep one row for this unit and delete the others, or give each of them its own code."},
     {"rule_id": "DS_001", "severity": "HIGH", "dataset": None,
      "title": "Unit code missing from the master",
-     "suggested_action": "Correct the code in the extract, add a crosswalk entry, or add the unit to the master."},
+     "suggested_action": "Look up which unit is meant: an old or mistyped code gets a crosswalk entry, a new unit a master row."},
     {"rule_id": "COV_001", "severity": "MEDIUM", "dataset": MASTER,
      "title": "Master unit without operational data",
      "suggested_action": "Ask the reporting entity if it had leases, staff or sites in this period."},
@@ -80,7 +80,7 @@ RULES = [
      "suggested_action": "Enter staff numbers above zero for this unit, or leave the row out of the upload."},
     {"rule_id": "LEASE_001", "severity": "LOW", "dataset": LEASES,
      "title": "Lease without facility type",
-     "suggested_action": "Classify the facility (office, warehouse, production, ...) in the extract or the mapping."},
+     "suggested_action": "Say what the leased space is used for; leases without a type are missing from the facility totals."},
     {"rule_id": "SITE_001", "severity": "LOW", "dataset": SITES,
      "title": "Production site without a name",
      "suggested_action": "Name the site, so that readers can tell it from the others."},

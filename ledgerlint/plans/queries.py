@@ -76,6 +76,14 @@ def standard_sheet_rows(spark: SparkSession, tables_dir: str, store_dir: str | N
     return rows.select(workbook_id, *rows.columns[1:])
 
 
+def workbook_cell_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the cells under each header of every upload are stored, to spot columns
+    that are numbers in one file and text in another."""
+    from ledgerlint.sources.workbooks import cell_types
+    counts = cell_types(ingest_workbooks(spark, tables_dir))
+    return counts.select(F.col("source").cast("bigint").alias("workbook_id"), *counts.columns[1:])
+
+
 def apply_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of every uploaded workbook under the canonical column names of
     the dataset that its sheet supplies, with the cells no field takes beside them."""
@@ -110,9 +118,11 @@ def map_submission_columns(spark: SparkSession, tables_dir: str, store_dir: str
     from ledgerlint.plans.reference_store import ReferenceStore
     mapping = _ws(spark, tables_dir).mapping
     store = ReferenceStore(spark, tables_dir, store_dir)
-    store.replace(mapping.missing_required, "missing_required_fields")
+    # Each table is planned over the one written before it.
+    mapping.chosen = store.replace(mapping.chosen, "column_mapping")
+    mapping.missing_required = store.replace(mapping.missing_required, "missing_required_fields")
     store.replace(mapping.blocked, "blocked_submissions")
-    return store.replace(mapping.chosen, "column_mapping")
+    return mapping.chosen
 
 
 def missing_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

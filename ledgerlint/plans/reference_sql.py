@@ -258,11 +258,11 @@ SELECT submission_id, issue_no, severity, rule_id,
                WHEN 'EMP_001' THEN 'Employee row of unit ''' || cons_unit || ''' has a total FTE of zero or less.'
                WHEN 'LEASE_001' THEN 'Lease of unit ''' || cons_unit || ''' has no facility type.'
                ELSE 'Production site of unit ''' || cons_unit || ''' has no site name.' END AS details,
-  CASE rule_id WHEN 'CU_001' THEN 'Remove the duplicate master rows or explain why the code repeats.'
-               WHEN 'DS_001' THEN 'Correct the code in the extract, add a crosswalk entry, or add the unit to the master.'
+  CASE rule_id WHEN 'CU_001' THEN 'Keep one row for this unit and delete the others, or give each of them its own code.'
+               WHEN 'DS_001' THEN 'Look up which unit is meant: an old or mistyped code gets a crosswalk entry, a new unit a master row.'
                WHEN 'COV_001' THEN 'Ask the reporting entity if it had leases, staff or sites in this period.'
                WHEN 'EMP_001' THEN 'Enter staff numbers above zero for this unit, or leave the row out of the upload.'
-               WHEN 'LEASE_001' THEN 'Classify the facility (office, warehouse, production, ...) in the extract or the mapping.'
+               WHEN 'LEASE_001' THEN 'Say what the leased space is used for; leases without a type are missing from the facility totals.'
                ELSE 'Name the site, so that readers can tell it from the others.' END AS suggested_action,
   row_no
 FROM issues

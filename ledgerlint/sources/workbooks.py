@@ -9,7 +9,8 @@ error row instead of failing the job.
 Cell table columns: source (file path), sheet_pos, sheet_name, row_no
 (0-based data row; -1 for the header row), col_pos, header (trimmed text of
 the column's header cell), value (cell text), error (why a file could not be
-read, in a row of its own, or the error that a cell shows instead of a value).
+read, in a row of its own, or the error that a cell shows instead of a value)
+and kind (text, number, date, boolean or error, as the cell is stored).
 A sheet without cells has one row, with neither row_no nor col_pos.
 
 ``sheet_rows`` gives the same content with one record per sheet row, its cells
@@ -34,7 +35,8 @@ from ledgerlint.model import CANONICAL_FIELDS, DATASETS, DERIVED_FIELDS
 from ledgerlint.functions.text import strip_text
 
 CELL_SCHEMA = ("source string, sheet_pos int, sheet_name string, row_no bigint, col_pos int, header string, "
-               "value string, error string")
+               "value string, error string, kind string")
+CELL_KINDS = ("text", "number", "date", "boolean", "error")
 
 ROW_COLUMNS = ["source", "sheet_pos", "sheet_name", "row_no", "cells", "error"]
 ROW_SCHEMA = "source string, sheet_pos int, sheet_name string, row_no bigint, cells map<int,string>, error string"
@@ -103,7 +105,7 @@ def _text_of(node) -> str:
 
 
 def decode_workbook(content: bytes):
-    """Yield (sheet_pos, sheet_name, row_index, col_pos, text, error) for every
+    """Yield (sheet_pos, sheet_name, row_index, col_pos, text, error, kind) for every
     non-empty cell of every sheet, in sheet order; error cells have no text.
     A sheet starts with an entry of its position and name alone."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -126,7 +128,7 @@ def decode_workbook(content: bytes):
         for pos, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             part = rels.get(sheet.get(f"{{{_NS['r']}}}id"), f"xl/worksheets/sheet{pos + 1}.xml")
             root = ET.fromstring(zf.read(part))
-            yield pos, sheet.get("name"), None, None, None, None
+            yield pos, sheet.get("name"), None, None, None, None, None
             line = -1
             for row in root.iter(f"{{{_NS['m']}}}row"):
                 line, column = int(row.get("r", line + 2)) - 1, -1
@@ -137,23 +139,26 @@ def decode_workbook(content: bytes):
                     kind = c.get("t", "n")
                     v = c.find("m:v", _NS)
                     if kind == "e":
-                        yield pos, sheet.get("name"), line, column, None, v.text if v is not None else None
+                        yield pos, sheet.get("name"), line, column, None, v.text if v is not None else None, "error"
                         continue
+                    stored = "text"
                     if kind == "s" and v is not None:
                         text = shared[int(v.text)]
                     elif kind == "inlineStr":
                         node = c.find("m:is", _NS)
                         text = _text_of(node) if node is not None else ""
                     elif kind == "b" and v is not None:
-                        text = "TRUE" if v.text == "1" else "FALSE"
+                        text, stored = "TRUE" if v.text == "1" else "FALSE", "boolean"
                     elif v is not None and v.text is not None:
                         if kind == "n" and int(c.get("s", 0)) in dates:
-                            text = _date_text(v.text, first_day)
+                            text, stored = _date_text(v.text, first_day), "date"
+                        elif kind == "n":
+                            text, stored = _number_text(v.text), "number"
                         else:
-                            text = _number_text(v.text) if kind == "n" else v.text
+                            text, stored = v.text, "date" if kind == "d" else "text"
                     else:
                         continue
-                    yield pos, sheet.get("name"), line, column, text, None
+                    yield pos, sheet.get("name"), line, column, text, None, stored
 
 
 def _decode_batches(batches):
@@ -162,19 +167,19 @@ def _decode_batches(batches):
             out = []
             try:
                 cells = list(decode_workbook(bytes(content)))
-                headers = {(s, c): (t or "").strip() for s, _, r, c, t, _ in cells if r == 0}
+                headers = {(s, c): (t or "").strip() for s, _, r, c, t, *_ in cells if r == 0}
                 filled = {s for s, _, r, *_ in cells if r is not None}
-                for s, name, r, c, t, error in cells:
+                for s, name, r, c, t, error, kind in cells:
                     if r is not None:
-                        out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, error))
+                        out.append((path, s, name, r - 1, c, headers.get((s, c), ""), t, error, kind))
                     elif s not in filled:
-                        out.append((path, s, name, None, None, None, None, None))
+                        out.append((path, s, name, *[None] * 6))
             except Exception as exc:  # a corrupt or non-xlsx file is reported, not fatal
-                out.append((path, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                out.append((path, *[None] * 6, f"{type(exc).__name__}: {exc}", None))
             for start in range(0, len(out), CHUNK_CELLS):
                 yield pd.DataFrame(out[start:start + CHUNK_CELLS],
                                    columns=["source", "sheet_pos", "sheet_name", "row_no", "col_pos", "header",
-                                            "value", "error"])
+                                            "value", "error", "kind"])
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -201,7 +206,7 @@ def _row_batches(batches):
         for path, content in zip(pdf["path"], pdf["content"]):
             sheets = {}
             try:
-                for pos, name, line, column, text, _ in decode_workbook(bytes(content)):
+                for pos, name, line, column, text, *_ in decode_workbook(bytes(content)):
                     lines = sheets.setdefault((pos, name), {})
                     if text is not None:
                         lines.setdefault(line, {})[column] = text
@@ -269,6 +274,19 @@ def apply_column_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
                        other.alias("other_columns"))
 
 
+def cell_types(cells: DataFrame) -> DataFrame:
+    """Filled cells below each header of every sheet, counted by how they are stored.
+
+    Columns with equal trimmed headers count together.  Cells without a header,
+    or with a blank one, count under ''.  Empty text is no filled cell.
+    """
+    filled = (F.col("row_no") >= 0) & ((F.col("kind") == "error") | (F.col("value") != ""))
+    counts = [F.count_if(filled & (F.col("kind") == kind)).alias(f"{kind}_cells") for kind in CELL_KINDS]
+    found = cells.where("col_pos is not null").groupBy("source", "sheet_pos", "sheet_name", strip_text("header").alias("header")).agg(
+        *counts, F.count_if(filled).alias("filled"))
+    return found.where((F.col("header") != "") | (F.col("filled") > 0)).drop("sheet_pos", "filled")
+
+
 def standard_sheet_rows(cells: DataFrame) -> DataFrame:
     """Rows of the sheets named exactly like the four datasets, one column per canonical field.
 

@@ -7,7 +7,7 @@ import zipfile
 
 from ledgerlint.plans.queries import ingest_workbooks, standard_sheet_rows
 from ledgerlint.plans.reference_store import ReferenceStore
-from ledgerlint.sources.workbooks import apply_column_mapping, sheet_rows, workbook_cells
+from ledgerlint.sources.workbooks import apply_column_mapping, cell_types, sheet_rows, workbook_cells
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -70,3 +70,12 @@ def test_uploaded_workbooks_are_read(spark, scratch):
 def test_phonetic_hints_are_no_text(spark):
     rows = "<row><c t='inlineStr'><is><r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></is></c></row>"
     assert [r.value for r in cells(spark, rows).collect()] == ["東京"]
+
+
+def test_cells_count_by_how_they_are_stored(spark):
+    rows = "<row>" + text(" Start ") + text("unused") + text("Start") + text(" ") + "</row>" \
+           "<row><c s='1'><v>45322</v></c><c/>" + text("2024-01-31") + "<c t='b'><v>1</v></c><c t='e'><v>#N/A</v></c></row>" \
+           "<row><c><v>7</v></c>" + text("") + text(" ") + "</row><row r='5'><c r='A5' t='str'><f>B1</f><v>x</v></c></row>"
+    found = {r.header: tuple(r)[3:] for r in cell_types(cells(spark, rows)).collect()}
+    # text, number, date, boolean, error
+    assert found == {"Start": (3, 1, 1, 0, 0), "unused": (0, 0, 0, 0, 0), "": (0, 0, 0, 1, 1)}
