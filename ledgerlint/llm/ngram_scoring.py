@@ -155,9 +155,11 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         pair, context, own = pair[learned], context[learned], own[learned]
         by_pair, by_word = estimates(pair - 1, context - 1, own - 1, n - 1, v)
         steps = lambda x: np.where(x > 0, np.round(FINENESS * np.log(np.maximum(x, 1e-300))), MISSING).astype(np.int64)
-        cells, count = np.unique(np.stack([context_bucket(context - 1), steps(by_pair), steps(by_word)]), axis=1,
+        # One number for each cell: a bucket and two steps, none of which is below MISSING.
+        cells, count = np.unique((context_bucket(context - 1) << 42) + (steps(by_pair) - MISSING << 21) + steps(by_word) - MISSING,
                                  return_counts=True)
-        return pa.table(dict(zip(names, [*cells, count])))
+        step = lambda x: (x & (1 << 21) - 1) + MISSING
+        return pa.table(dict(zip(names, [cells >> 42, step(cells >> 21), step(cells), count])))
 
     def score(docs: pa.Table, found: pa.Table) -> pa.Table:
         block, pair, context, own, n, v = known(docs, found)
