@@ -163,6 +163,11 @@ class ReconciliationCheck:
         outs = [self.rule(r) for r in ("CU_001", "DS_001", "COV_001", "EMP_001", "LEASE_001", "SITE_001")]
         return rules.issue_union(outs)
 
+    def share_issues(self) -> None:
+        """Write the findings of all rules once, for the issue table, the summary and
+        the scores that are planned after this call."""
+        self.issue_union = self.issue_union.checkpoint(eager=True)
+
     @cached_property
     def all_issues(self) -> DataFrame:
         return rules.all_issues(self.issue_union)

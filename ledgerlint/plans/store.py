@@ -184,6 +184,7 @@ def save_checks(ws: Workspace, store: NumberedSaves) -> None:
     """Check the submissions of ``ws`` and store their issues, coverage matrix,
     summary and code use (each extract code and what it was taken for), then a
     header for each.  Blocked submissions get a header only."""
+    ws.check.share_issues()
     headers = ws.run_headers.checkpoint(eager=True)
     runs = headers.where(~F.col("blocked")).select("submission_id")
     snapshots = SnapshotPlan(ws)

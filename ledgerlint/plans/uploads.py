@@ -84,12 +84,12 @@ class UploadPlan:
     @cached_property
     def missing_fields(self) -> DataFrame:
         """Required fields without a column, per readable workbook and bound
-        dataset; all of the master's where no sheet is bound to it."""
+        dataset; all of the master's where no sheet is bound to it.  Written once."""
         from ledgerlint.operators.mapping import missing_required_fields
         readable = self.submissions.join(self.unreadable, F.col("submission_id") == F.col("workbook_id"), "left_anti")
         bound = self.chosen.select("submission_id", "dataset").distinct()
         return missing_required_fields(bound, self.chosen.where("field is not null"), readable).withColumnRenamed(
-            "submission_id", "workbook_id")
+            "submission_id", "workbook_id").checkpoint(eager=True)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -132,6 +132,7 @@ def check_uploads(spark: SparkSession, tables_dir: str, store_dir: str) -> Numbe
     outcomes = plan.outcomes.checkpoint(eager=True)
     mapped = plan.mapped.join(outcomes.where("outcome = 'checked'"), "workbook_id", "left_semi").checkpoint(eager=True)
     check = plan.check(mapped)
+    check.share_issues()
     ids = {"submission_id": "workbook_id"}
     issues = check.all_issues.withColumns({"status": F.lit("OPEN"), "owner": F.lit(None).cast("string")})
     scores = check.scores.withColumnsRenamed(ids).select("workbook_id", "master_units", "issues_count", "risk_score")
