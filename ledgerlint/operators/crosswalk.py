@@ -7,10 +7,11 @@ latest accepted edit per (user, old code) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import strip_keep_null, strip_text
+from ledgerlint.model import EMPLOYEES
 
 CROSSWALK_COLUMNS = ["user_id", "from_cons_unit", "to_cons_unit", "note", "seq", "created_at"]
 
@@ -102,3 +103,37 @@ def remap_codes(pairs: DataFrame, submissions: DataFrame, crosswalk: DataFrame,
             .withColumn("remapped", F.col("_to").isNotNull())
             .withColumn("cons_unit", F.coalesce(F.col("_to"), F.col(code_col)))
             .drop("_from", "_to", "user_id"))
+
+
+def propose_entries(unknown: DataFrame, staff: DataFrame, master: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Entries that would turn unknown codes into the units their employee rows name.
+
+    ``unknown``: (dataset, submission_id, raw_code, rows) of codes that their
+    submission's master lacks.  A name counts only if one master code of the
+    submission has it.  Codes that are a valid master code in any of the user's
+    submissions are left out, as an entry would break rows that are right.
+    """
+    owners = submissions.select("submission_id", "user_id")
+    keys = master.select("submission_id", F.col("cons_unit").alias("to_cons_unit")).distinct()
+
+    def folded(name: str) -> Column:
+        return F.lower(strip_text(name))
+
+    names = (master.select("submission_id", "cons_unit",
+                           F.explode(F.array(folded("company_name"), folded("cons_unit_name"))).alias("name"))
+             .where("name != ''").groupBy("submission_id", "name")
+             .agg(F.min("cons_unit").alias("to_cons_unit"), F.max("cons_unit").alias("_last"))
+             .where("to_cons_unit = _last and to_cons_unit != ''").drop("_last"))
+    code = ["submission_id", "raw_code"]
+    pointing = (staff.groupBy("submission_id", F.col("cons_unit").alias("raw_code"), folded("cons_unit_name").alias("name"))
+                .agg(F.count(F.lit(1)).alias("matching_rows")).where("raw_code != ''")
+                .join(unknown.where(F.col("dataset") == EMPLOYEES), code, "left_semi")
+                .join(names, ["submission_id", "name"]).join(owners, "submission_id"))
+    valid = keys.join(owners, "submission_id").select("user_id", F.col("to_cons_unit").alias("raw_code")).distinct()
+    entry = ["user_id", "raw_code", "to_cons_unit"]
+    proposals = (pointing.groupBy(*entry).agg(F.sum("matching_rows").alias("matching_rows"))
+                 .join(valid, ["user_id", "raw_code"], "left_anti"))
+    affected = unknown.groupBy(*code).agg(F.sum("rows").alias("rows")).join(owners, "submission_id")
+    fixed = (proposals.join(affected, ["user_id", "raw_code"]).join(keys, ["submission_id", "to_cons_unit"], "left_semi")
+             .groupBy(*entry, "matching_rows").agg(F.sum("rows").alias("fixed_rows")))
+    return fixed.select("user_id", F.col("raw_code").alias("from_cons_unit"), "to_cons_unit", "matching_rows", "fixed_rows")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.operators import normalize as norm
-from ledgerlint.operators import reports, scoping
+from ledgerlint.operators import periods, reports, scoping
 from ledgerlint.operators.crosswalk import upsert_crosswalk as fold_crosswalk
 from ledgerlint.operators.ordering import number_within, top_k_within
 from ledgerlint.operators.templates import template_fields, upsert_templates as fold_templates
@@ -658,3 +658,47 @@ def unit_scope_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     staff = check.headcount.groupBy("submission_id", "cons_unit").agg(F.sum("fte_total").alias("fte_total"))
     master = check.master.join(ws.run_ids, "submission_id", "left_semi")
     return scoping.unit_register(master, check.remap_pairs, check.translate(staff, EMPLOYEES), unresolved)
+
+
+def _dated_runs(ws: Workspace) -> DataFrame:
+    return ws.tables.submissions.select("submission_id", "user_id", "uploaded_at", "reporting_date").join(
+        ws.run_ids, "submission_id", "left_semi")
+
+
+def scope_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, staff, sites and leases in force at each period's end, by country.
+    A period that was submitted again counts once, as its last run has it."""
+    ws = _ws(spark, tables_dir)
+    check = ws.check
+    checkpoint_root(spark)
+    runs = periods.runs_that_count(_dated_runs(ws)).checkpoint(eager=True)
+    facts = periods.extract_facts(check.leases, check.headcount, check.sites, runs)
+    return periods.scope_by_country(runs, periods.unit_details(check.master), check.translate_codes(facts))
+
+
+def leases_dropped_early(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leases that the user's previous run had and this run lacks, although by their
+    end date they were still running.  A lease that moved to another unit is marked."""
+    from ledgerlint.operators.compare import previous_pairs, sequence_runs
+    ws = _ws(spark, tables_dir)
+    pairs = previous_pairs(sequence_runs(ws.run_ids)).drop("user_id")
+    return periods.dropped_leases(pairs, ws.tables.submissions, ws.check.translate(ws.check.leases, LEASES))
+
+
+def unit_detail_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of a unit's country and company name with the time it held,
+    to look up the group as of any date."""
+    from ledgerlint.operators.compare import sequence_runs
+    ws = _ws(spark, tables_dir)
+    runs = sequence_runs(_dated_runs(ws).drop("reporting_date"))
+    return periods.detail_versions(runs, periods.unit_details(ws.check.master))
+
+
+def crosswalk_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosswalk entries for unknown codes, from the unit names in employee rows,
+    with the number of extract rows that each would fix."""
+    from ledgerlint.operators.crosswalk import propose_entries
+    check = _ws(spark, tables_dir).check
+    checkpoint_root(spark)
+    unknown = check.remap_pairs.join(check.master, ["submission_id", "cons_unit"], "left_anti").checkpoint(eager=True)
+    return propose_entries(unknown, check.headcount, check.master, check.submissions)

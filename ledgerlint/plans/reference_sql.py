@@ -243,6 +243,21 @@ comment_out AS (
 )
 """
 
+#: The characters that end a cell's text when it is trimmed.
+BLANKS = r"""(SELECT string_agg(chr(c::INTEGER), '') FROM (
+  SELECT unnest(range(9, 14) || range(28, 33) || [133, 160, 5760] || range(8192, 8203)
+                || [8232, 8233, 8239, 8287, 12288]) AS c))"""
+
+#: Contract name, start day and end day of every lease row; days that don't parse are null.
+LEASE_DAYS = r"""
+  SELECT submission_id, row_no, contract_name,
+    CASE WHEN regexp_full_match(a, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') AND a >= '0001' THEN TRY_CAST(a[:10] AS DATE) END AS start_day,
+    CASE WHEN regexp_full_match(b, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') AND b >= '0001' THEN TRY_CAST(b[:10] AS DATE) END AS end_day
+  FROM (SELECT submission_id, row_no, trim(coalesce(contract_name, ''), blanks) AS contract_name,
+          regexp_replace(trim(start_date, blanks), '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1') AS a,
+          regexp_replace(trim(end_date, blanks), '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1') AS b
+        FROM lease_rows, (SELECT """ + BLANKS + r""" AS blanks))"""
+
 ALL_ISSUES = STEPS + r"""
 SELECT submission_id, issue_no, severity, rule_id,
   CASE rule_id WHEN 'CU_001' THEN 'Duplicate unit code in the master'
@@ -773,7 +788,95 @@ UPSERT_TEMPLATES = STEPS + r"""
 SELECT user_id, template_name, mapping_json, seq, created_at FROM tpl
 """
 
+SCOPE_BY_PERIOD = STEPS + r""",
+counted AS (
+  SELECT user_id, reporting_date, max(submission_id) AS submission_id FROM runs
+  WHERE reporting_date IS NOT NULL GROUP BY ALL
+),
+terms AS (
+""" + LEASE_DAYS + r"""
+),
+facts AS (
+  SELECT submission_id, master_country AS country, 1 AS units, 0.0::DOUBLE AS fte, 0 AS sites, 0 AS in_force, 0 AS unclear FROM mk
+  UNION ALL
+  SELECT x.submission_id, mk.master_country, 0, coalesce(e.fte_total, 0), (x.dataset = 'production_sites')::INT,
+    coalesce(c.reporting_date BETWEEN t.start_day AND t.end_day, false)::INT,
+    (x.dataset = 'leases' AND (t.start_day IS NULL OR t.end_day IS NULL))::INT
+  FROM ex x JOIN counted c USING (submission_id) LEFT JOIN mk USING (submission_id, cons_unit)
+  LEFT JOIN emp e ON x.dataset = 'employees' AND e.submission_id = x.submission_id AND e.row_no = x.row_no
+  LEFT JOIN terms t ON x.dataset = 'leases' AND t.submission_id = x.submission_id AND t.row_no = x.row_no
+)
+SELECT c.user_id, c.reporting_date, f.country, c.submission_id, sum(f.units)::BIGINT AS units, sum(f.fte) AS fte_total,
+  sum(f.sites)::BIGINT AS sites, sum(f.in_force)::BIGINT AS leases_in_force, sum(f.unclear)::BIGINT AS leases_unclear
+FROM counted c JOIN facts f USING (submission_id) GROUP BY ALL
+"""
+
+LEASES_DROPPED_EARLY = STEPS + r""",
+terms AS (
+""" + LEASE_DAYS + r"""
+),
+held AS (
+  SELECT x.submission_id, x.cons_unit, t.contract_name, max(t.end_day) AS end_day
+  FROM ex x JOIN terms t USING (submission_id, row_no) WHERE x.dataset = 'leases' AND t.contract_name <> '' GROUP BY ALL
+)
+SELECT p.submission_id, p.other AS previous_submission_id, h.cons_unit, h.contract_name, h.end_day,
+  EXISTS (SELECT 1 FROM held n WHERE n.submission_id = p.submission_id AND n.contract_name = h.contract_name) AS in_other_unit
+FROM prev_pairs p JOIN submissions s USING (submission_id) JOIN held h ON h.submission_id = p.other
+WHERE h.end_day >= s.reporting_date AND EXISTS (SELECT 1 FROM lease_rows l WHERE l.submission_id = p.submission_id)
+  AND NOT EXISTS (SELECT 1 FROM held n WHERE n.submission_id = p.submission_id AND n.cons_unit = h.cons_unit
+                  AND n.contract_name = h.contract_name)
+"""
+
+UNIT_DETAIL_HISTORY = STEPS + r""",
+listed AS (
+  SELECT q.user_id, q.run_seq, m.cons_unit, arg_min({'country': m.country, 'company_name': m.company_name}, m.row_no) AS d
+  FROM m JOIN run_seq q USING (submission_id) GROUP BY ALL
+),
+marked AS (
+  SELECT *, (run_seq - 1 IS DISTINCT FROM lag(run_seq) OVER u OR d.country IS DISTINCT FROM lag(d.country) OVER u
+             OR d.company_name IS DISTINCT FROM lag(d.company_name) OVER u)::INT AS starts
+  FROM listed WINDOW u AS (PARTITION BY user_id, cons_unit ORDER BY run_seq)
+),
+versions AS (
+  SELECT user_id, cons_unit, min(run_seq) AS a, max(run_seq) AS b, count(*) AS runs, arg_min(d, run_seq) AS d
+  FROM (SELECT *, sum(starts) OVER (PARTITION BY user_id, cons_unit ORDER BY run_seq) AS version FROM marked)
+  GROUP BY user_id, cons_unit, version
+)
+SELECT v.user_id, v.cons_unit, f.submission_id AS from_submission_id, e.submission_id AS ended_by_submission_id,
+  fs.uploaded_at AS valid_from, es.uploaded_at AS valid_to, v.d.country AS country, v.d.company_name AS company_name, v.runs
+FROM versions v JOIN run_seq f ON f.user_id = v.user_id AND f.run_seq = v.a JOIN submissions fs ON fs.submission_id = f.submission_id
+LEFT JOIN run_seq e ON e.user_id = v.user_id AND e.run_seq = v.b + 1 LEFT JOIN submissions es ON es.submission_id = e.submission_id
+"""
+
+CROSSWALK_PROPOSALS = STEPS + r""",
+blanks AS (SELECT """ + BLANKS + r""" AS blanks),
+unknown AS (
+  SELECT x.*, s.user_id FROM ex x JOIN submissions s USING (submission_id)
+  WHERE NOT EXISTS (SELECT 1 FROM mk WHERE mk.submission_id = x.submission_id AND mk.cons_unit = x.cons_unit)
+),
+names AS (
+  SELECT submission_id, name, min(code) AS code FROM (
+    SELECT submission_id, trim(coalesce(cons_unit, ''), blanks) AS code,
+           unnest([lower(trim(coalesce(company_name, ''), blanks)), lower(trim(coalesce(cons_unit_name, ''), blanks))]) AS name
+    FROM entity_master, blanks)
+  WHERE name <> '' GROUP BY submission_id, name HAVING count(DISTINCT code) = 1
+),
+entries AS (
+  SELECT u.user_id, u.raw_code, n.code, count(*) AS matching_rows
+  FROM unknown u JOIN headcount_rows h USING (submission_id, row_no), blanks
+  JOIN names n ON n.submission_id = u.submission_id AND n.name = lower(trim(coalesce(h.unit_name, ''), blanks))
+  WHERE u.dataset = 'employees' AND u.raw_code <> '' AND n.code <> ''
+    AND NOT EXISTS (SELECT 1 FROM mk JOIN submissions s USING (submission_id) WHERE s.user_id = u.user_id AND mk.cons_unit = u.raw_code)
+  GROUP BY ALL
+)
+SELECT e.user_id, e.raw_code AS from_cons_unit, e.code AS to_cons_unit, e.matching_rows,
+  (SELECT count(*) FROM unknown u JOIN mk ON mk.submission_id = u.submission_id AND mk.cons_unit = e.code
+   WHERE u.user_id = e.user_id AND u.raw_code = e.raw_code) AS fixed_rows
+FROM entries e
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Map of job name to its SQL."""
-    return {name.lower(): sql for name, sql in globals().items() if name.isupper() and name != "STEPS"}
+    return {name.lower(): sql for name, sql in globals().items()
+            if name.isupper() and name not in ("STEPS", "BLANKS", "LEASE_DAYS")}
