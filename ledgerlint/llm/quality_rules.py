@@ -27,6 +27,9 @@ SYMBOLS = re.compile(r"[#*$%&|<>]")
 SENTENCE_END = re.compile(r"[.!?…。！？।؟:;]")
 SEPARATORS = re.compile(r"\s[|»›>•·/]\s")
 SHOUT = re.compile(r"!{2,}|\?{2,}")
+#: Characters of a line that one boilerplate phrase accounts for.  Short notices fail
+#: by one phrase; a long paragraph that mentions a policy stays, one made of notices goes.
+BOILERPLATE_SPAN = 400
 #: Phrases of legal notices, consent banners and page furniture.
 BOILERPLATE = re.compile(
     r"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|we use cookies|"
@@ -48,7 +51,7 @@ def line_fault(line: str) -> str | None:
         return "symbols"
     if len(SHOUT.findall(line)) > max(1, words / 5):
         return "shouting"
-    if len(line) < 400 and BOILERPLATE.search(line):
+    if len(BOILERPLATE.findall(line)) * BOILERPLATE_SPAN > len(line):
         return "boilerplate"
     if words > 2 and not SENTENCE_END.search(line):
         return "punctuation"

@@ -14,6 +14,9 @@ def test_line_rules():
     assert line_fault("All rights reserved.") == "boilerplate"
     assert line_fault("click to see the gallery") == "punctuation"
     assert line_fault("A plain sentence stays.") is None
+    prose = "The council met again and heard from residents about the new bridge. " * 7
+    assert line_fault(prose + "Its privacy policy was not discussed.") is None
+    assert line_fault("We use cookies as our privacy policy and the terms of service explain. " * 7) == "boilerplate"
 
 
 def test_repeated_words_match_counting_every_position():
