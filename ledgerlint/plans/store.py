@@ -1,41 +1,41 @@
 """The run store: checked submissions saved as runs, restartable.
 
-Layout under ``store_dir`` (Parquet, each table partitioned by run id):
+Layout under ``<store_dir>/runs`` (Parquet, see :mod:`ledgerlint.plans.saves`):
 
-* ``snapshots/<table_name>/submission_id=<run>/`` for the seven snapshots
+* ``<table_name>/save=<n>/run_group=<g>/`` for the seven snapshots
   (consolidation_units, leases, employees, production_sites,
   coverage_matrix, issues, summary); the issues carry their review status;
-* ``run_headers/submission_id=<run>/``: one header per checked submission.
+* ``run_headers/save=<n>/``: one header per checked submission.
 
-Writes use dynamic partition overwrite, so saving a run again replaces its
-partitions instead of adding rows.  Each table also gets one marker row per
-submission (``stored`` is false, all else null), so a run that has no rows any more
-still replaces those it had.  Readers of this module leave markers out.
+Snapshots are partitioned by run: each run lies whole in one of the save's
+groups, of about a thousand runs each, and its header names the group.  A folder for
+every single run would cost more time than the check once there are many.
 
-The header is written last, and saving a run again first marks the header it
-has as incomplete.  So a complete header implies complete snapshots, and a
-restarted job checks only submissions without one, replacing any partial
-output they left behind.
+The headers are written last, and only rows of a run's latest save with a header
+count.  So a header implies complete snapshots, saving a run again replaces its
+rows, even by none, and a restarted job checks only submissions without a
+header, whatever an earlier attempt left behind.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.model import EMPLOYEES, LEASES, SITES
 from ledgerlint.functions.text import strip_text
-from ledgerlint.plans.saves import NumberedSaves
+from ledgerlint.plans.saves import HEADERS, NumberedSaves
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
-from ledgerlint.session import default_store, folder_names, path_exists
+from ledgerlint.session import checkpoint_root, default_store
 
 SNAPSHOT_TABLES = ["consolidation_units", "leases", "employees", "production_sites", "coverage_matrix",
                    "issues", "summary"]
 HEADER_SCHEMA = ("submission_id bigint, user_id bigint, uploaded_at timestamp, reporting_date date, filename string, "
                  "blocked boolean, master_units bigint, issues_count bigint, risk_score double")
+#: Runs that share a folder of a snapshot, on average.
+GROUP_RUNS = 1000
 
 
 class RunStore:
@@ -44,82 +44,56 @@ class RunStore:
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
+        self.saves = NumberedSaves(spark, self.path("runs"), f"{HEADER_SCHEMA}, run_group int", part="run_group")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store_dir, *parts])
 
-    def has(self, *parts: str) -> bool:
-        return path_exists(self.spark, self.path(*parts))
-
-    def _write_snapshot(self, df: DataFrame, headers: DataFrame, name: str) -> None:
-        runs = headers.where(~F.col("blocked"))
-        rows = df.join(runs, "submission_id", "left_semi").withColumn("stored", F.lit(True))
-        markers = headers.select("submission_id").withColumn("stored", F.lit(False))
-        self._write(rows.unionByName(markers, allowMissingColumns=True), "snapshots", name)
-
-    def _write(self, df: DataFrame, *parts: str) -> None:
-        # Range-partition on (run, row order): each task writes a contiguous
-        # range of runs (about one file per run), and a huge run is split
-        # over several tasks instead of landing in one.
-        order = [c for c in ("row_no", "issue_no", "dataset", "severity") if c in df.columns]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        (df.repartitionByRange(n, "submission_id", *order)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("submission_id").parquet(self.path(*parts)))
-
     # ---- reads ------------------------------------------------------------------
     def headers(self) -> DataFrame:
-        if not self.has("run_headers"):
-            return self.spark.createDataFrame([], HEADER_SCHEMA)
-        # A first save that stopped here may have left a folder without files to infer a schema from.
-        df = self.spark.read.schema(f"{HEADER_SCHEMA}, complete boolean").parquet(self.path("run_headers"))
-        return df.where("complete").select(*HEADER_COLUMNS)
-
-    def snapshot(self, table_name: str) -> DataFrame | None:
-        # A first save that stopped may have left a folder with no run in place.
-        if table_name not in SNAPSHOT_TABLES or not any(
-                name.startswith("submission_id=") for name in folder_names(self.spark, self.path("snapshots", table_name))):
+        return self.saves.headers().select(*HEADER_COLUMNS)
+
+    def snapshot(self, table_name: str, run_id: int | None = None) -> DataFrame | None:
+        """Stored rows of every run, or of one, whose group alone is read then."""
+        if table_name not in SNAPSHOT_TABLES or not self.saves.has_rows(table_name):
             return None
-        df = self.spark.read.parquet(self.path("snapshots", table_name)).where("stored").drop("stored")
-        return df.withColumn("submission_id", F.col("submission_id").cast("bigint"))
+        return self.saves.rows(table_name) if run_id is None else self.saves.run_rows(table_name, run_id)
 
     def run_issues(self) -> DataFrame | None:
         """Stored issues of every run with their review status and owner."""
         return self.snapshot("issues")
 
     # ---- writes -----------------------------------------------------------------
+    def _grouped(self, headers: DataFrame) -> DataFrame:
+        groups = max(1, -(-headers.count() // GROUP_RUNS))
+        return headers.withColumn("run_group", F.pmod(F.xxhash64("submission_id"), F.lit(groups)).cast("int"))
+
+    def _write_snapshot(self, df: DataFrame, headers: DataFrame, name: str, number: int | None = None) -> None:
+        runs = self._grouped(headers).where(~F.col("blocked")).select("submission_id", "run_group")
+        self.saves.write(df.join(runs, "submission_id"), name, number or self.saves.next_number())
+
     def save(self, ws: Workspace, only_missing: bool = False) -> int:
         """Check and store every submission (or only those without a header).
 
         The issues snapshot carries each issue's review status (OPEN) and
         owner (none).  Returns the number of headers written."""
-        saved_before = self.has("run_headers")
-        if only_missing and saved_before:
-            # Checkpointed so that the plan which writes headers does not read them.
+        checkpoint_root(self.spark)
+        if only_missing:
             missing = ws.tables.submissions.select("submission_id").join(
                 self.headers(), "submission_id", "left_anti").distinct().checkpoint(eager=True)
             if missing.isEmpty():
                 return 0
-            ws = Workspace(self.spark, ws.tables_dir, scope=missing)
-        # Shared intermediates of every snapshot, kept across the writes;
-        # lost blocks are recomputed from lineage.
-        cached = [ws.check.presence.persist(StorageLevel.MEMORY_AND_DISK),
-                  ws.check.remap_pairs.persist(StorageLevel.MEMORY_AND_DISK)]
-        headers = ws.run_headers.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pending = headers.count()
-            if pending == 0:
-                return 0
-            if saved_before and not only_missing:
-                self._write(headers.withColumn("complete", F.lit(False)), "run_headers")
+            if not self.headers().isEmpty():
+                ws = Workspace(self.spark, ws.tables_dir, scope=missing)
+        ws.check.share_issues()
+        headers = ws.run_headers.checkpoint(eager=True)
+        pending = headers.count()
+        if pending:
+            number = self.saves.next_number()
             snaps = SnapshotPlan(ws)
             for name in SNAPSHOT_TABLES:
-                self._write_snapshot(snaps.table(name), headers, name)
-            self._write(headers.withColumn("complete", F.lit(True)), "run_headers")
-        finally:
-            for df in cached:
-                df.unpersist()
-            headers.unpersist()
+                self._write_snapshot(snaps.table(name), headers, name, number)
+            self.saves.write(self._grouped(headers), HEADERS, number)
         return pending
 
     def snapshot_counts(self) -> DataFrame:
