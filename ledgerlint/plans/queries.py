@@ -384,16 +384,12 @@ def load_run_snapshot(spark: SparkSession, tables_dir: str, run_id: int | None =
     from ledgerlint.plans.store import ensure_saved
     store = ensure_saved(spark, tables_dir, store_dir)
     empty_cols = _ws(spark, tables_dir).check.coverage_matrix.limit(0)
-    snap = store.snapshot(table_name)
+    if run_id is None:
+        run_id = store.headers().where(~F.col("blocked")).agg(F.max("submission_id")).first()[0]
+    snap = store.snapshot(table_name, -1 if run_id is None else run_id)
     if snap is None:
         return empty_cols
-    runs = store.headers().where(~F.col("blocked"))
-    if run_id is None:
-        target = runs.agg(F.max("submission_id").alias("submission_id"))
-    else:
-        target = runs.where(F.col("submission_id") == F.lit(run_id)).select("submission_id")
-    cols = [c for c in empty_cols.columns] if table_name == "coverage_matrix" else snap.columns
-    return snap.join(target, "submission_id", "left_semi").select(*cols)
+    return snap.select(*empty_cols.columns) if table_name == "coverage_matrix" else snap
 
 
 def snapshot_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
