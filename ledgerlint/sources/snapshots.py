@@ -27,18 +27,18 @@ def from_records(records: DataFrame, key_cols: list[str], schema: str) -> DataFr
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Store records partitioned by run, in place of all records stored before:
-    a run that is no longer among them is gone.
+    """Store records in place of all records stored before: a run that is no
+    longer among them is gone.
 
-    Each task takes a contiguous range of runs, so a run has about one file.
+    Files are sorted by run, so that their statistics lead a reader to the runs
+    it needs, and few, however many small runs there are.
     """
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (records.repartitionByRange(tasks, "submission_id", "row_no").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("submission_id").parquet(path))
+    (records.repartitionByRange("submission_id", "row_no").sortWithinPartitions("submission_id", "row_no")
+     .write.mode("overwrite").parquet(path))
 
 
 def read_master_records(spark: SparkSession, path: str) -> DataFrame:
     """Typed master rows back from stored records (row_no from the record)."""
-    stored = spark.read.parquet(path).select(F.col("submission_id").cast("bigint").alias("submission_id"), "record")
+    stored = spark.read.schema("submission_id bigint, record string").parquet(path)
     return from_records(stored, ["submission_id"], MASTER_RECORD_SCHEMA).select(
         "submission_id", "row_no", "cons_unit", "country", "company_name", "cons_unit_name")

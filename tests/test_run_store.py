@@ -159,3 +159,14 @@ def test_comments_are_appended_once(spark, scratch):
         assert queries.append_comments(spark, more, store_dir=store).count() == 5
         assert texts("comments") == [(2, "late"), (5, "a"), (9, "b")] and texts("comment_quarantine") == [(6, ""), (8, "c")]
     assert {f for f in files if f.endswith(".parquet")} <= set(os.listdir(f"{store}/reference/comments"))
+
+
+def test_small_runs_share_folders_and_files(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/in", _three_runs())
+    queries.save_runs(spark, tables, store_dir=f"{scratch}/store")
+    queries.snapshot_from_json(spark, tables, store_dir=f"{scratch}/store")
+    folders = [folder for folder, _, files in os.walk(f"{scratch}/store") if any(f.endswith(".parquet") for f in files)]
+    # Five snapshots (no run has employees or sites), the headers and the JSON records.
+    assert len(folders) == 7
+    store = RunStore(spark, f"{scratch}/store")
+    assert [(r.submission_id, r.cons_unit) for r in store.snapshot("leases", 2).collect()] == [(2, "OLD")]
