@@ -170,3 +170,17 @@ def test_small_runs_share_folders_and_files(spark, scratch):
     assert len(folders) == 7
     store = RunStore(spark, f"{scratch}/store")
     assert [(r.submission_id, r.cons_unit) for r in store.snapshot("leases", 2).collect()] == [(2, "OLD")]
+
+
+def test_saving_again_replaces_rows_and_a_stopped_save_stays_invisible(spark, scratch):
+    before = write_tables(spark, f"{scratch}/before", _three_runs())
+    after = write_tables(spark, f"{scratch}/after", _three_runs(unit_code_edits=[(1, 7, "OLD", "A", None, NOW)]))
+    store, unknown = RunStore(spark, f"{scratch}/store"), "rule_id = 'DS_001'"
+    queries.save_runs(spark, before, store_dir=store.store_dir)
+    assert store.run_issues().where(unknown).count() == 2
+    queries.save_runs(spark, after, store_dir=store.store_dir)
+    assert store.run_issues().where(unknown).isEmpty()
+    # Issues of a third save that never came to its headers.
+    ws = Workspace(spark, before)
+    store._write_snapshot(ws.check.all_issues, ws.run_headers, "issues")
+    assert store.run_issues().where(unknown).isEmpty()
