@@ -47,6 +47,18 @@ def test_nearest_code_of_any_length(spark):
     assert {r.unknown_code: (r.distance, r.nearest_code) for r in found.collect()} == expected
 
 
+def test_nearest_codes_of_many_blocks(spark):
+    codes = spark.range(0, 400).selectExpr("id % 2 as submission_id", "'leases' as dataset", "concat('X', id) as unknown_code")
+    keys = spark.range(0, 1200).selectExpr("id % 2 as submission_id", "concat('K', 10000 + id) as cons_unit")
+    own = {s: [r.cons_unit for r in keys.where(f"submission_id = {s}").collect()] for s in (0, 1)}
+    expected = {(s, f"X{i}"): min((edits(f"X{i}", k), k) for k in own[s]) for i in range(0, 400, 7) for s in (i % 2,)}
+    # All pairs compared; then codes beyond two edits only, as in a large submission.
+    for pairs in (120_000, 100):
+        found = nearest_codes(codes, keys, direct_pairs=pairs)
+        rows = {(r.submission_id, r.unknown_code): (r.distance, r.nearest_code) for r in found.collect()}
+        assert len(rows) == 400 and {k: rows[k] for k in expected} == expected
+
+
 def test_repeated_matrix_rows_pair_with_each_other(spark):
     matrix = spark.createDataFrame(
         [(1, "A", True, False, False, 1)] * 3 + [(2, "A", False, False, False, 0)] * 2 + [(2, "B", True, False, False, 1)],
