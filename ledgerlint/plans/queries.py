@@ -21,7 +21,7 @@ from ledgerlint.plans.check import CheckAtUpload
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.session import apply_job_conf, checkpoint_root
 from ledgerlint.sources.tables import SubmissionTables, read_table
-from ledgerlint.sources.workbooks import standard_sheet_rows as sheet_rows, workbook_cells
+from ledgerlint.sources.workbooks import sheet_rows, standard_sheet_rows as canonical_sheet_rows, workbook_cells
 
 
 def _ws(spark: SparkSession, tables_dir: str) -> Workspace:
@@ -67,12 +67,14 @@ def standard_sheet_rows(spark: SparkSession, tables_dir: str, store_dir: str | N
     """Canonical rows of uploaded workbooks whose sheets and headers need no
     mapping; unreadable workbooks go to a quarantine table with the reason."""
     from ledgerlint.plans.reference_store import ReferenceStore
+    apply_job_conf(spark)
     checkpoint_root(spark)
-    cells = ingest_workbooks(spark, tables_dir).checkpoint(eager=True)
+    files = read_table(spark, tables_dir, "workbook_files")
+    sheets = sheet_rows(files.select(F.col("workbook_id").cast("string").alias("path"), "content")).checkpoint(eager=True)
     workbook_id = F.col("source").cast("bigint").alias("workbook_id")
     ReferenceStore(spark, tables_dir, store_dir).replace(
-        cells.where("sheet_pos is null").select(workbook_id, "error"), "workbook_quarantine")
-    rows = sheet_rows(cells)
+        sheets.where("sheet_pos is null").select(workbook_id, "error"), "workbook_quarantine")
+    rows = canonical_sheet_rows(sheets)
     return rows.select(workbook_id, *rows.columns[1:])
 
 

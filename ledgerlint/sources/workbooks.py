@@ -287,23 +287,23 @@ def cell_types(cells: DataFrame) -> DataFrame:
     return found.where((F.col("header") != "") | (F.col("filled") > 0)).drop("sheet_pos", "filled")
 
 
-def standard_sheet_rows(cells: DataFrame) -> DataFrame:
+def standard_sheet_rows(rows: DataFrame) -> DataFrame:
     """Rows of the sheets named exactly like the four datasets, one column per canonical field.
 
-    A field takes the first column whose trimmed header equals its name.  Rows
-    run from the first below the header to the last with a value, empty ones
-    between included.  Columns: source, dataset, row_no and the fields of all
+    ``rows``: as :func:`sheet_rows` gives them, so that no cell is shuffled to
+    find its row.  A field takes the first column whose trimmed header equals its
+    name.  Rows run from the first below the header to the last with a value, empty
+    ones between included.  Columns: source, dataset, row_no and the fields of all
     datasets, in lower case.
     """
-    fields = ALL_FIELDS
-    sheets = cells.where(F.col("sheet_name").isin(*DATASETS) & F.col("value").isNotNull())
-    columns = (sheets.where("row_no = -1").withColumn("field", strip_text("value"))
-               .where(F.col("field").isin(*fields))
-               .groupBy("source", "sheet_pos", "field").agg(F.min("col_pos").alias("col_pos")))
-    data = sheets.where("row_no >= 0")
-    filled = data.join(columns, ["source", "sheet_pos", "col_pos"]).groupBy("source", "sheet_pos", "row_no").agg(
-        *(F.max(F.when(F.col("field") == f, F.col("value"))).alias(f.lower()) for f in fields))
-    rows = data.groupBy("source", "sheet_pos", F.col("sheet_name").alias("dataset")).agg(
-        F.max("row_no").alias("last")).withColumn("row_no", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
-    return rows.join(filled, ["source", "sheet_pos", "row_no"], "left").select(
-        "source", "dataset", "row_no", *(f.lower() for f in fields))
+    sheets = rows.where(F.col("sheet_name").isin(*DATASETS))
+    headers = F.array_sort(F.map_entries("cells"))
+
+    def column(field: str):
+        return F.get(F.filter("headers", lambda h: strip_text(h["value"]) == field), 0)["key"]
+
+    columns = (sheets.where("row_no = -1").withColumn("headers", headers)
+               .select("source", "sheet_pos", F.struct(*(column(f).alias(f) for f in ALL_FIELDS)).alias("columns")))
+    return sheets.where("row_no >= 0").join(columns, ["source", "sheet_pos"]).select(
+        "source", F.col("sheet_name").alias("dataset"), "row_no",
+        *(F.element_at("cells", F.col("columns")[f]).alias(f.lower()) for f in ALL_FIELDS))

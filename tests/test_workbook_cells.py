@@ -7,7 +7,8 @@ import zipfile
 
 from ledgerlint.plans.queries import ingest_workbooks, standard_sheet_rows
 from ledgerlint.plans.reference_store import ReferenceStore
-from ledgerlint.sources.workbooks import apply_column_mapping, cell_types, sheet_rows, workbook_cells
+from ledgerlint.sources.workbooks import (apply_column_mapping, cell_types, sheet_rows, standard_sheet_rows as canonical_rows,
+                                          workbook_cells)
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -67,6 +68,16 @@ def test_uploaded_workbooks_are_read(spark, scratch):
     assert sorted(r.workbook_id for r in bad.collect()) == [2, 3]
 
 
+def test_sheet_rows_become_canonical_without_regrouping_cells(spark):
+    # Made-up workbook; the second "country" column must not fill gaps of the first.
+    rows = "<row>" + text("country") + text(" country ") + text("cons_unit") + "</row>" \
+           "<row r='2'><c r='B2' t='inlineStr'><is><t>FR</t></is></c>" + text(" A1 ") + "</row>"
+    files = spark.createDataFrame([("7", bytearray(workbook(rows)))], "path string, content binary")
+    found = canonical_rows(sheet_rows(files)).collect()
+    assert [(r.source, r.dataset, r.row_no, r.cons_unit, r.country, r.site_name) for r in found] == [
+        ("7", "leases", 0, " A1 ", None, None)]
+
+
 def test_phonetic_hints_are_no_text(spark):
     rows = "<row><c t='inlineStr'><is><r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></is></c></row>"
     assert [r.value for r in cells(spark, rows).collect()] == ["東京"]
