@@ -6,6 +6,7 @@ import random
 
 from ledgerlint.operators.compare import diff_matrices
 from ledgerlint.operators.graph import alias_groups, resolve_chains
+from ledgerlint.operators.reports import repeated_rows
 from ledgerlint.operators.similarity import nearest_codes
 
 
@@ -59,6 +60,17 @@ def test_nearest_codes_of_many_blocks(spark):
         assert len(rows) == 400 and {k: rows[k] for k in expected} == expected
 
 
+def test_repeated_lines_are_grouped_by_a_short_digest(spark, capsys):
+    lines = [("ab", "c"), ("a", "bc"), (None, "x"), ("", "x"), ("x", None), ("-", "x"), (None, "x"), ("L" * 5000, "1"), ("L" * 5000, "1")]
+    rows = spark.createDataFrame([(1, i, *line) for i, line in enumerate(lines)] + [(2, 0, "ab", "c")],
+                                 "submission_id long, row_no long, cons_unit string, country string")
+    found = repeated_rows(rows, "leases")
+    assert sorted(map(tuple, found.collect())) == [("leases", 1, 2, 2), ("leases", 1, 7, 2)]
+    found.explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line]
+    assert grouped and not any("cons_unit" in line for line in grouped)
+
+
 def test_repeated_matrix_rows_pair_with_each_other(spark):
     matrix = spark.createDataFrame(
         [(1, "A", True, False, False, 1)] * 3 + [(2, "A", False, False, False, 0)] * 2 + [(2, "B", True, False, False, 1)],
