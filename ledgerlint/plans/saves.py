@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlint.session import folder_names
 
 HEADERS = "run_headers"
+#: Files that a folder of a save has, at most, and rows of a long run that stay together.
+FOLDER_PIECES = 8
+STRETCH_ROWS = 100_000
 
 
 class NumberedSaves:
@@ -44,10 +47,18 @@ class NumberedSaves:
 
     def write(self, df: DataFrame, table: str, number: int) -> None:
         """Add rows to a table; they count once save ``number`` has headers."""
-        # Adaptive execution merges small ranges, so files are few however many runs there are.
+        # Adaptive execution merges small partitions, so files are few however many runs there are.
         parts = [self.part] if self.part and table != HEADERS else []
-        order = [*parts, self.key, *(c for c in ("row_no", "issue_no") if c in df.columns)]
-        (df.repartitionByRange(*order).sortWithinPartitions(*order)
+        places = [c for c in ("row_no", "issue_no") if c in df.columns]
+        order = [*parts, self.key, *places]
+        if parts:
+            # Ranges would cost a second computation of all rows, to sample them.  A run
+            # stays in one piece of its folder unless it is very long.
+            stretch = [F.floor(F.col(c) / STRETCH_ROWS) for c in places]
+            dealt = df.repartition(*parts, F.pmod(F.xxhash64(self.key, *stretch), F.lit(FOLDER_PIECES)))
+        else:
+            dealt = df.repartitionByRange(*order)
+        (dealt.sortWithinPartitions(*order)
          .write.partitionBy(*parts).parquet(f"{self.store_dir}/{table}/save={number}"))
 
     def save(self, headers: DataFrame, tables: Mapping[str, DataFrame]) -> None:

@@ -20,6 +20,7 @@ header, whatever an earlier attempt left behind.
 from __future__ import annotations
 
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ HEADER_SCHEMA = ("submission_id bigint, user_id bigint, uploaded_at timestamp, r
                  "blocked boolean, master_units bigint, issues_count bigint, risk_score double")
 #: Runs that share a folder of a snapshot, on average.
 GROUP_RUNS = 1000
+#: Snapshots that are written at the same time.
+PARALLEL_WRITES = 3
 
 
 class RunStore:
@@ -91,8 +94,10 @@ class RunStore:
         if pending:
             number = self.saves.next_number()
             snaps = SnapshotPlan(ws)
-            for name in SNAPSHOT_TABLES:
-                self._write_snapshot(snaps.table(name), headers, name, number)
+            # Written side by side: the last tasks of one table leave room for the next.
+            with ThreadPool(PARALLEL_WRITES) as pool:
+                pool.map(lambda name: self._write_snapshot(snaps.table(name), headers, name, number),
+                         SNAPSHOT_TABLES, chunksize=1)
             self.saves.write(self._grouped(headers), HEADERS, number)
         return pending
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import queries
+from ledgerlint.plans.saves import NumberedSaves
 from ledgerlint.plans.store import RunStore, check_store
 from ledgerlint.plans.workspace import HEADER_COLUMNS, Workspace
 from tests.conftest import scale_dir
@@ -184,3 +185,18 @@ def test_saving_again_replaces_rows_and_a_stopped_save_stays_invisible(spark, sc
     ws = Workspace(spark, before)
     store._write_snapshot(ws.check.all_issues, ws.run_headers, "issues")
     assert store.run_issues().where(unknown).isEmpty()
+
+
+def test_snapshot_rows_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        computed.add(1)
+        return n
+
+    rows = spark.range(500).select((F.col("id") % 5).alias("submission_id"), (F.col("id") % 2).cast("int").alias("run_group"),
+                                   counted("id").alias("row_no"))
+    NumberedSaves(spark, scratch, "submission_id long, run_group int", part="run_group").write(rows, "leases", 1)
+    assert computed.value == 500
+    assert spark.read.parquet(f"{scratch}/leases/save=1").agg(F.sum("row_no")).first()[0] == 499 * 250
