@@ -96,7 +96,7 @@ def test_a_stopped_save_leaves_nothing_and_a_later_one_replaces(spark, scratch):
     rows = lambda *r: spark.createDataFrame(list(r), "submission_id long, value string")
     headers = lambda *ids: spark.createDataFrame([(i, "checked") for i in ids], "submission_id long, outcome string")
     # The first save stops while it writes its headers: one table is whole, the headers have a staging folder only.
-    store._write(rows((1, "stopped")), "issues", 1)
+    store.write(rows((1, "stopped")), "issues", 1)
     os.makedirs(f"{scratch}/store/run_headers/save=1/_temporary/0")
     assert store.headers().isEmpty() and store.rows("issues").isEmpty()
     store.save(headers(1, 2), {"issues": rows((1, "a"), (2, "b"))})
