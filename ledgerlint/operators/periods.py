@@ -4,9 +4,10 @@ period's end, which leases went missing, and how unit details changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import strip_text
@@ -64,25 +65,45 @@ def scope_by_country(runs: DataFrame, details: DataFrame, facts: DataFrame) -> D
     return totals.join(runs, "submission_id").select("user_id", "reporting_date", "country", "submission_id", *kinds)
 
 
-def dropped_leases(pairs: DataFrame, runs: DataFrame, leases: DataFrame) -> DataFrame:
+def dropped_leases(pairs: DataFrame, runs: DataFrame, leases: DataFrame,
+                   translate: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Leases of the previous run that a run lacks although they had not ended.
 
-    ``pairs``: runs with their previous run; ``leases``: canonical rows with
-    translated codes.  A lease is a code and a contract name; repeated lines are
-    one lease, which ends on the latest day they name.
+    ``pairs``: runs with their previous run; ``leases``: canonical rows.  A lease
+    is a code and a contract name; repeated lines are one lease, which ends on the
+    latest day they name.  ``translate`` adds the translated ``cons_unit`` to rows
+    of submission_id and raw_code; without it codes count as they are.
+
+    Both runs of a pair have the same user and so the same crosswalk: a lease that
+    both list under one raw code needs no translation.  Only the others get one,
+    with the run's own leases of the same contract names.
     """
-    lease = [*CODE, "contract_name"]
-    named = leases.select(*CODE, strip_text("contract_name").alias("contract_name"),
-                          calendar_day("end_date").alias("end_day"))
     checkpoint_root(leases.sparkSession)
-    held = named.groupBy(*lease).agg(F.max("end_day").alias("end_day")).checkpoint(eager=True)
-    reporting = (pairs.join(runs.select("submission_id", "reporting_date"), "submission_id")
-                 .join(held.select("submission_id").distinct(), "submission_id", "left_semi"))
-    before = held.where((F.col("contract_name") != "") & F.col("end_day").isNotNull())
-    running = (before.withColumnRenamed("submission_id", "previous_submission_id")
-               .join(reporting, "previous_submission_id").where(F.col("end_day") >= F.col("reporting_date")))
-    elsewhere = held.select("submission_id", "contract_name").distinct().withColumn("in_other_unit", F.lit(True))
-    return (running.join(held, lease, "left_anti").join(elsewhere, ["submission_id", "contract_name"], "left")
+    contract = ["submission_id", "contract_name"]
+    compared = (pairs.join(runs.select("submission_id", "reporting_date"), "submission_id")
+                .where(F.col("reporting_date").isNotNull())
+                .join(leases.select("submission_id").distinct(), "submission_id", "left_semi").checkpoint(eager=True))
+    # The rows of a run are read for the run itself and for the one that follows it.
+    itself = compared.select(F.col("submission_id").alias("_source"), "submission_id")
+    before = compared.withColumn("_source", F.col("previous_submission_id"))
+    named = leases.select(F.col("submission_id").alias("_source"), F.col("cons_unit").alias("raw_code"),
+                          strip_text("contract_name").alias("contract_name"), calendar_day("end_date").alias("end_day"))
+    rows = (named.where(F.col("contract_name") != "")
+            .join(before.unionByName(itself, allowMissingColumns=True), "_source")
+            .where(F.col("previous_submission_id").isNull() | (F.col("end_day") >= F.col("reporting_date"))))
+    ends = F.when(F.col("previous_submission_id").isNotNull(), F.col("end_day"))
+    found = rows.groupBy(*contract, "raw_code").agg(
+        F.max("previous_submission_id").alias("previous_submission_id"), F.max(ends).alias("end_day"),
+        F.bool_or(F.col("previous_submission_id").isNull()).alias("listed"))
+    # A window holds the different codes that one contract name has in two runs.
+    settled = F.bool_and("listed").over(Window.partitionBy(*contract))
+    unclear = found.withColumn("_settled", settled).where(~F.col("_settled")).drop("_settled").checkpoint(eager=True)
+    units = translate(unclear) if translate else unclear.withColumn("cons_unit", F.col("raw_code"))
+    dropped = units.groupBy(*contract, "cons_unit").agg(
+        F.max("previous_submission_id").alias("previous_submission_id"), F.max("end_day").alias("end_day"),
+        F.bool_or("listed").alias("listed")).where(~F.col("listed"))
+    elsewhere = unclear.where("listed").select(*contract).distinct().withColumn("in_other_unit", F.lit(True))
+    return (dropped.join(elsewhere, contract, "left")
             .select("submission_id", "previous_submission_id", "cons_unit", "contract_name", "end_day",
                     F.coalesce("in_other_unit", F.lit(False)).alias("in_other_unit")))
 

@@ -21,8 +21,12 @@ _ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:
 
 def calendar_day(column: str) -> Column:
     """The day that a cell names as YYYY-MM-DD (a time may follow) or DD/MM/YYYY, else null."""
+    # Most cells are a bare YYYY-MM-DD; these are read without trimming and patterns.
+    day = F.col(column).try_cast("date")
+    bare = (day.cast("string") == F.col(column)) & day.between(F.lit("0001-01-01").cast("date"),
+                                                               F.lit("9999-12-31").cast("date"))
     text = F.regexp_replace(strip_text(column), _DAY_FIRST, "$3-$2-$1")
-    return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(bare, day).when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
 def lease_term_profile(leases: DataFrame) -> DataFrame:

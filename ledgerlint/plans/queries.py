@@ -680,7 +680,7 @@ def leases_dropped_early(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlint.operators.compare import previous_pairs, sequence_runs
     ws = _ws(spark, tables_dir)
     pairs = previous_pairs(sequence_runs(ws.run_ids)).drop("user_id")
-    return periods.dropped_leases(pairs, ws.tables.submissions, ws.check.translate(ws.check.leases, LEASES))
+    return periods.dropped_leases(pairs, ws.tables.submissions, ws.check.leases, ws.check.translate_codes)
 
 
 def unit_detail_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerlint.operators.compare import sequence_runs
 from ledgerlint.operators.crosswalk import propose_entries
 from ledgerlint.operators.periods import (detail_versions, dropped_leases, extract_facts, runs_that_count,
                                           scope_by_country)
+from ledgerlint.operators.scoping import calendar_day
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -43,6 +46,36 @@ def test_dropped_leases(spark):
     assert got == {(2, 1, "A", "gone", dt.date(2024, 12, 31), False), (2, 1, "A", "moved", dt.date(2030, 1, 1), True)}
 
 
+def test_only_leases_that_one_code_does_not_settle_are_translated(spark):
+    runs = spark.createDataFrame([(1, None), (2, dt.date(2024, 12, 31))], "submission_id long, reporting_date date")
+    pairs = spark.createDataFrame([(2, 1)], "submission_id long, previous_submission_id long")
+    # Made-up contracts; the crosswalk turns "old" into "A".
+    leases = spark.createDataFrame([
+        (1, "A", "kept", None, "2030-01-01"), (2, "A", "kept", None, None), (2, "old", "new", None, "2030-01-01"),
+        (1, "old", "renamed", None, "2030-01-01"), (2, "A", "renamed", None, None),
+        (1, "old", "gone", None, "2030-01-01"), (1, "A", "gone", None, "2031-01-01"),
+        (1, "old", "moved", None, "2030-01-01"), (2, "B", "moved", None, None),
+        (1, "old", "split", None, "2030-01-01"), (1, "B", "split", None, "2032-01-01"), (2, "B", "split", None, None)], LEASE)
+    translated = []
+
+    def translate(rows):
+        translated.extend(r.contract_name for r in rows.collect())
+        return rows.withColumn("cons_unit", F.when(F.col("raw_code") == "old", "A").otherwise(F.col("raw_code")))
+
+    got = {tuple(r) for r in dropped_leases(pairs, runs, leases, translate).collect()}
+    assert got == {(2, 1, "A", "gone", dt.date(2031, 1, 1), False), (2, 1, "A", "moved", dt.date(2030, 1, 1), True),
+                   (2, 1, "A", "split", dt.date(2030, 1, 1), True)}
+    assert sorted(translated) == ["gone", "gone", "moved", "moved", "renamed", "renamed", "split", "split"]
+
+
+def test_days_are_read_in_their_stated_forms_only(spark):
+    cells = {"2024-02-29": dt.date(2024, 2, 29), " 2024-02-29\n": dt.date(2024, 2, 29), "31/12/2024": dt.date(2024, 12, 31),
+             "2024-01-02 10:00:00": dt.date(2024, 1, 2), "2024-02-30": None, "2024-1-2": None, "2024-01": None, "2024": None,
+             "0000-01-01": None, "+10000-01-01": None, "-0001-01-01": None, "2024-01-02T10:00:00": None, "": None, "tbd": None}
+    rows = spark.createDataFrame([(c,) for c in cells], "end_date string")
+    assert {r[0]: r[1] for r in rows.select("end_date", calendar_day("end_date")).collect()} == cells
+
+
 def test_scope_counts_the_last_run_of_a_period(spark):
     end = dt.date(2024, 12, 31)
     runs = runs_that_count(spark.createDataFrame([(1, 7, end), (2, 7, end), (3, 7, None)],
